@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from cairn.session import ship_package
+
 STATS_SCHEMA = "grp string, n long, xtx array<double>, xty array<double>, yty double"
 
 
@@ -60,6 +62,7 @@ def sufficient_stats(windows: DataFrame, group_col: str, w: int, p: int) -> dict
     Partials are one row per (input partition, group); they are summed by the
     group key on the cluster, so the driver receives one row per group.
     """
+    ship_package(windows.sparkSession)
     partial = windows.select(F.col(group_col).cast("string").alias("grp"), "features", "label").mapInPandas(
         _stats_partitions(w, p, "grp"), STATS_SCHEMA
     )
