@@ -145,3 +145,8 @@ def persistence_forecast_mae(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = test.withColumn("prediction", timeseries.persistence_prediction("features", HORIZON))
     m = timeseries.regression_metrics(scored, STATION)
     return m.select("station", F.col("windows").alias("test_windows"), "mae", "mse", "rmse")
+
+
+def source_path(tables_dir: str, name: str) -> str:
+    """Path of a table file, for readers that take a path (such as streams)."""
+    return f"{tables_dir.rstrip('/')}/{name}.parquet"
