@@ -99,7 +99,7 @@ def hourly_fill(
     )
 
 
-def _window_chunks(
+def _window_rows(
     grid: DataFrame,
     keys: Sequence[str],
     value_col: str,
@@ -107,12 +107,17 @@ def _window_chunks(
     drop_last: int,
     chunk_hours: int = WINDOW_CHUNK_HOURS,
 ) -> DataFrame:
-    """Chunk rows holding the complete windows that start inside each chunk.
+    """One row per complete window: keys, _chunk, start_time and its ``span`` values.
 
     ``grid`` has keys, time, pos, n_hours and the value column, one row per
     hour.  A window starting at position i covers i .. i + span - 1 and exists
     for 0 <= i <= n - span - drop_last.  Windows holding a NULL are left out.
-    Output: keys, _chunk, wins (array of struct(start_time, v)), _count.
+
+    Hours are gathered into chunks of ``chunk_hours`` consecutive positions,
+    each also holding the first ``span - 1`` hours of the next chunk, so every
+    window lies inside the chunk where it starts.  A chunk's values are sorted
+    into one array once; windows are slices of it, produced by exploding the
+    start offsets, so no per-window lambda runs.
     """
     keys = list(keys)
     if span - 1 > chunk_hours:
@@ -132,36 +137,41 @@ def _window_chunks(
         F.lit(chunk_hours - 1), F.col("n_hours") - span - drop_last - F.col("_chunk") * chunk_hours
     )
     starts = F.when(last_local >= 0, F.sequence(F.lit(0), last_local)).otherwise(F.array().cast("array<int>"))
-    values = F.transform("cells", lambda c: c["v"])
-    wins = F.transform(
-        starts,
-        lambda o: F.struct(
-            F.col("cells")[o]["time"].alias("start_time"),
-            F.slice(values, o + 1, span).alias("v"),
-        ),
+    arrays = chunks.select(
+        *keys,
+        "_chunk",
+        F.col("cells.v").alias("_vals"),
+        F.col("cells.time").alias("_times"),
+        F.explode(starts).alias("_o"),
+    )
+    rows = arrays.select(
+        *keys,
+        "_chunk",
+        F.col("_times")[F.col("_o")].alias("start_time"),
+        F.slice("_vals", F.col("_o") + 1, F.lit(span)).alias("v"),
     )
-    wins = F.filter(wins, lambda w: F.forall(w["v"], lambda x: x.isNotNull()))
-    return chunks.select(*keys, "_chunk", wins.alias("wins")).withColumn("_count", F.size("wins"))
+    return rows.where(F.size(F.array_compact("v")) == span)
 
 
-def _with_positions(chunks: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add each chunk's window offset within its series and the series' window count."""
+def _with_positions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``idx`` (0-based position of the window in its series) and ``n`` (series window count).
+
+    Positions inside a chunk come from a row number over that chunk only;
+    the offset of each chunk is a running sum of chunk counts.
+    """
     keys = list(keys)
-    counts = chunks.select(*keys, "_chunk", "_count")
+    counts = rows.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_count"))
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)
     offsets = counts.select(
         *keys,
         "_chunk",
         F.coalesce(F.sum("_count").over(earlier), F.lit(0)).alias("_offset"),
-        F.sum("_count").over(whole).alias("_n"),
+        F.sum("_count").over(whole).alias("n"),
     )
-    return chunks.join(offsets, keys + ["_chunk"])
-
-
-def _explode_windows(chunks: DataFrame, keys: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
-    keys = list(keys)
-    return chunks.select(*keys, *extra, F.posexplode("wins").alias("_local", "w"))
+    local = F.row_number().over(Window.partitionBy(*keys, "_chunk").orderBy("start_time")) - 1
+    ranked = rows.withColumn("_local", local)
+    return ranked.join(offsets, keys + ["_chunk"]).withColumn("idx", F.col("_offset") + F.col("_local"))
 
 
 def forecast_windows(
@@ -179,13 +189,12 @@ def forecast_windows(
     no window, 97 give one); ``include_last=True`` keeps it.
     """
     keys = list(keys)
-    chunks = _window_chunks(grid, keys, value_col, w + p, 0 if include_last else 1, chunk_hours)
-    rows = _explode_windows(chunks, keys)
+    rows = _window_rows(grid, keys, value_col, w + p, 0 if include_last else 1, chunk_hours)
     return rows.select(
         *keys,
-        F.col("w.start_time").alias("start_time"),
-        F.slice("w.v", 1, w).alias("features"),
-        F.slice("w.v", w + 1, p).alias("label"),
+        "start_time",
+        F.slice("v", 1, w).alias("features"),
+        F.slice("v", w + 1, p).alias("label"),
     )
 
 
@@ -198,13 +207,12 @@ def one_step_windows(
 ) -> DataFrame:
     """One-step windows: ``w`` input hours and the single next hour as label."""
     keys = list(keys)
-    chunks = _window_chunks(grid, keys, value_col, w + 1, 0, chunk_hours)
-    rows = _explode_windows(chunks, keys)
+    rows = _window_rows(grid, keys, value_col, w + 1, 0, chunk_hours)
     return rows.select(
         *keys,
-        F.col("w.start_time").alias("start_time"),
-        F.slice("w.v", 1, w).alias("features"),
-        F.col("w.v")[w].alias("label"),
+        "start_time",
+        F.slice("v", 1, w).alias("features"),
+        F.col("v")[w].alias("label"),
     )
 
 
@@ -246,22 +254,21 @@ def split_windows(
     on.  Output adds ``idx``, ``n`` and ``split`` to the window columns.
     """
     keys = list(keys)
-    chunks = _with_positions(
-        _window_chunks(grid, keys, value_col, w + p, 0 if include_last else 1, chunk_hours), keys
+    rows = _with_positions(
+        _window_rows(grid, keys, value_col, w + p, 0 if include_last else 1, chunk_hours), keys
     )
-    rows = _explode_windows(chunks, keys, ["_offset", "_n"])
-    idx = F.col("_offset") + F.col("_local")
-    cuts = ratio_cuts(F.col("_n"), list(ratios))
+    idx = F.col("idx")
+    cuts = ratio_cuts(F.col("n"), list(ratios))
     label = F.lit(names[-1])
     for cut, name in reversed(list(zip(cuts, names[:-1]))):
         label = F.when(idx < cut, F.lit(name)).otherwise(label)
     return rows.select(
         *keys,
-        F.col("w.start_time").alias("start_time"),
-        F.slice("w.v", 1, w).alias("features"),
-        F.slice("w.v", w + 1, p).alias("label"),
-        idx.alias("idx"),
-        F.col("_n").alias("n"),
+        "start_time",
+        F.slice("v", 1, w).alias("features"),
+        F.slice("v", w + 1, p).alias("label"),
+        "idx",
+        "n",
         label.alias("split"),
     )
 
