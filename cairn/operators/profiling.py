@@ -158,6 +158,23 @@ def check_constraints(
     return found.unionByName(no_base)
 
 
+def value_counts(df: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """(keys..., feature, value, c): occurrences of each non-missing value."""
+    keys = list(keys)
+    return (
+        to_long(df, keys, features)
+        .where(F.col("value").isNotNull())
+        .groupBy(*keys, "feature", "value")
+        .agg(F.count(F.lit(1)).alias("c"))
+    )
+
+
+def add_counts(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sum two value-count tables."""
+    keys = list(keys)
+    return a.unionByName(b).groupBy(*keys, "feature", "value").agg(F.sum("c").alias("c"))
+
+
 def drift_distances(
     batch: DataFrame,
     baseline: DataFrame,
@@ -171,54 +188,72 @@ def drift_distances(
     when min = max); values outside are clamped to the end bins.  One row per
     key of the batch and feature; distance is NULL when a side has no values.
     """
+    # Count distinct values first: history repeats values heavily, so the join
+    # to the per-key ranges runs on far fewer rows.
+    return drift_from_counts(batch, value_counts(baseline, keys, features), keys, features, bins)
+
+
+def drift_from_counts(
+    batch: DataFrame,
+    base_vals: DataFrame,
+    keys: Sequence[str],
+    features: Sequence[str],
+    bins: int = 10,
+) -> DataFrame:
+    """:func:`drift_distances` with the baseline given as value counts, so it can be kept incrementally.
+
+    Baseline counts, batch values and one marker row per batch key and feature
+    are unioned; a window over (keys, feature) gives the baseline range and
+    both sides' totals, and the bin and feature aggregations reuse that
+    partitioning, so the whole computation shuffles once.
+    """
     keys = list(keys)
     grp = keys + ["feature"]
-    # Count distinct values first: history repeats values heavily, so the join
-    # to the per-key ranges below runs on far fewer rows.
-    base_vals = (
-        to_long(baseline, keys, features)
-        .where(F.col("value").isNotNull())
-        .groupBy(*grp, "value")
-        .agg(F.count(F.lit(1)).alias("c"))
+    batch_keys = batch.select(*keys).distinct()
+    base = base_vals.join(batch_keys, keys, "left_semi").select(
+        *grp, "value", F.lit("b").alias("side"), F.col("c").cast("long").alias("c")
     )
-    ranges = base_vals.groupBy(*grp).agg(
-        F.min("value").alias("lo"), F.max("value").alias("hi"), F.sum("c").alias("baseline_n")
+    fresh = to_long(batch, keys, features).where(F.col("value").isNotNull()).select(
+        *grp, "value", F.lit("t").alias("side"), F.lit(1).cast("long").alias("c")
     )
-    batch_long = to_long(batch, keys, features)
-    batch_n = batch_long.groupBy(*grp).agg(F.count("value").alias("batch_n"))
-
-    def bin_of(v):
-        width = F.col("hi") - F.col("lo")
-        raw = F.floor(F.lit(float(bins)) * (v - F.col("lo")) / width)
-        return F.when(width == 0, F.lit(0)).otherwise(F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1))).cast("int")
-
-    base_bins = (
-        base_vals.join(ranges, grp)
-        .groupBy(*grp, bin_of(F.col("value")).alias("bin"))
-        .agg((F.sum("c") / F.first("baseline_n")).alias("pb"))
+    markers = batch_keys.select(
+        *keys,
+        F.explode(F.array(*[F.lit(f) for f in features])).alias("feature"),
+        F.lit(None).cast("double").alias("value"),
+        F.lit("m").alias("side"),
+        F.lit(0).cast("long").alias("c"),
     )
-    batch_bins = (
-        batch_long.where(F.col("value").isNotNull())
-        .join(ranges, grp)
-        .join(batch_n, grp)
-        .groupBy(*grp, bin_of(F.col("value")).alias("bin"))
-        .agg((F.count(F.lit(1)) / F.first("batch_n")).alias("pt"))
+    u = base.unionByName(fresh).unionByName(markers)
+    w = Window.partitionBy(*grp)
+    is_b, is_t = F.col("side") == "b", F.col("side") == "t"
+    u = (
+        u.withColumn("lo", F.min(F.when(is_b, F.col("value"))).over(w))
+        .withColumn("hi", F.max(F.when(is_b, F.col("value"))).over(w))
+        .withColumn("bn", F.sum(F.when(is_b, F.col("c")).otherwise(0)).over(w))
+        .withColumn("tn", F.sum(F.when(is_t, F.col("c")).otherwise(0)).over(w))
     )
-    diffs = (
-        base_bins.join(batch_bins, grp + ["bin"], "full_outer")
-        .groupBy(*grp)
-        .agg(F.max(F.abs(F.coalesce("pb", F.lit(0.0)) - F.coalesce("pt", F.lit(0.0)))).alias("_d"))
+    width = F.col("hi") - F.col("lo")
+    raw = F.floor(F.lit(float(bins)) * (F.col("value") - F.col("lo")) / width)
+    binned = F.when(F.col("value").isNull() | F.col("lo").isNull(), F.lit(None)).when(width == 0, F.lit(0)).otherwise(
+        F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1))
+    ).cast("int")
+    per_bin = u.withColumn("bin", binned).groupBy(*grp, "bin").agg(
+        F.sum(F.when(is_b, F.col("c")).otherwise(0)).alias("cb"),
+        F.sum(F.when(is_t, F.col("c")).otherwise(0)).alias("ct"),
+        F.first("bn").alias("bn"),
+        F.first("tn").alias("tn"),
     )
-    rows = batch.select(*keys).distinct().select(
-        *keys, F.explode(F.array(*[F.lit(f) for f in features])).alias("feature")
+    share = F.abs(F.col("cb") / F.col("bn") - F.col("ct") / F.col("tn"))
+    out = per_bin.groupBy(*grp).agg(
+        F.max("bn").alias("baseline_n"),
+        F.max("tn").alias("batch_n"),
+        F.max(F.when(F.col("bin").isNotNull() & (F.col("bn") > 0) & (F.col("tn") > 0), share)).alias("distance"),
     )
-    out = rows.join(ranges.select(*grp, "baseline_n"), grp, "left").join(batch_n, grp, "left").join(diffs, grp, "left")
-    ok = (F.coalesce("baseline_n", F.lit(0)) > 0) & (F.coalesce("batch_n", F.lit(0)) > 0)
     return out.select(
         *grp,
-        F.coalesce("baseline_n", F.lit(0)).cast("bigint").alias("baseline_n"),
-        F.coalesce("batch_n", F.lit(0)).cast("bigint").alias("batch_n"),
-        F.when(ok, F.col("_d")).alias("distance"),
+        F.col("baseline_n").cast("bigint").alias("baseline_n"),
+        F.col("batch_n").cast("bigint").alias("batch_n"),
+        "distance",
     )
 
 

@@ -98,7 +98,7 @@ def _item_value(item: Column, field: str) -> tuple[Column, Column]:
     return value, bad
 
 
-def page_items(pages: DataFrame) -> DataFrame:
+def page_items(pages: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Every item of every good page as a typed candidate row.
 
     Columns: station, time, the measures, malformed, page_id, fetched_at, pos.
@@ -106,6 +106,7 @@ def page_items(pages: DataFrame) -> DataFrame:
     """
     parsed = parse_pages(pages).where("good")
     exploded = parsed.select(
+        *by,
         "station",
         "page_id",
         "fetched_at",
@@ -114,7 +115,7 @@ def page_items(pages: DataFrame) -> DataFrame:
     item = F.col("item")
     tm = item["tm"]
     time = F.when(tm.rlike(ITEM_TIME_PATTERN), tm.try_cast("timestamp_ntz"))
-    cols = [F.col("station"), time.alias("time")]
+    cols = [*by, F.col("station"), time.alias("time")]
     flags = []
     for field, name in ITEM_FIELDS.items():
         value, bad = _item_value(item, field)
@@ -127,18 +128,19 @@ def page_items(pages: DataFrame) -> DataFrame:
     return exploded.select(*cols).where(F.col("time").isNotNull())
 
 
-def flatten_pages(pages: DataFrame) -> DataFrame:
+def flatten_pages(pages: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per (station, time), from the latest fetched page holding it.
 
     Ties on fetch time go to the larger page_id.  Repeated deliveries of a page
     give identical candidates, so no separate de-duplication pass is needed.
+    ``by`` adds page columns (such as poll_id) that keep separate choices.
     """
-    items = page_items(pages)
+    items = page_items(pages, by)
     payload = F.struct(*FEATURES, "malformed", "page_id")
     order = F.struct("fetched_at", "page_id", (-F.col("pos")).alias("neg_pos"))
-    chosen = items.groupBy("station", "time").agg(F.max_by(payload, order).alias("r"))
+    chosen = items.groupBy(*by, "station", "time").agg(F.max_by(payload, order).alias("r"))
     return chosen.select(
-        "station", "time", *[F.col(f"r.{c}").alias(c) for c in FEATURES + ["malformed", "page_id"]]
+        *by, "station", "time", *[F.col(f"r.{c}").alias(c) for c in FEATURES + ["malformed", "page_id"]]
     )
 
 

@@ -183,31 +183,77 @@ def _history(spark: SparkSession, obs: DataFrame, appended_dir: str) -> DataFram
     return base
 
 
+class _IngestState:
+    """Marks and baseline value counts, kept up to date poll by poll.
+
+    The baseline of a station is every stored row strictly below its mark.
+    When accepted rows move the mark from m0 to m1, the baseline gains the
+    stored copies at m0 and the accepted rows below m1; nothing else changes,
+    so each poll costs work in proportion to its own rows.
+    """
+
+    # Polls between reliable checkpoints of the state.
+    CHECKPOINT_EVERY = 8
+
+    def __init__(self, spark: SparkSession, history: DataFrame):
+        self.spark = spark
+        self.history = history
+        self.steps = 0
+        self.marks = history.groupBy("station").agg(F.max("time").alias("_mark")).checkpoint()
+        below = history.join(self.marks, "station").where(F.col("time") < F.col("_mark"))
+        self.counts = profiling.value_counts(below, ["station"], weather.FEATURES).checkpoint()
+
+    def _keep(self, df: DataFrame, old: DataFrame) -> DataFrame:
+        if self.steps % self.CHECKPOINT_EVERY == 0:
+            kept = df.checkpoint()
+        else:
+            kept = df.persist()
+            kept.count()
+        old.unpersist()
+        return kept
+
+    def advance(self, accepted: DataFrame) -> None:
+        moved = accepted.groupBy("station").agg(F.max("time").alias("_new_mark"))
+        old = self.marks.join(moved, "station")
+        at_old_mark = self.history.join(old, "station").where(F.col("time") == F.col("_mark")).select(
+            "station", *weather.FEATURES
+        )
+        below_new = accepted.join(moved, "station").where(F.col("time") < F.col("_new_mark")).select(
+            "station", *weather.FEATURES
+        )
+        delta = profiling.value_counts(at_old_mark.unionByName(below_new), ["station"], weather.FEATURES)
+        self.steps += 1
+        self.counts = self._keep(profiling.add_counts(self.counts, delta, ["station"]), self.counts)
+        self.marks = self._keep(
+            self.marks.join(moved, "station", "full_outer").select(
+                "station", F.coalesce("_new_mark", "_mark").alias("_mark")
+            ),
+            self.marks,
+        )
+        cols = ["station", "time", *weather.FEATURES]
+        self.history = self.history.unionByName(accepted.select(*cols))
+
+
 def ingest_poll(
     spark: SparkSession,
     pages: DataFrame,
-    obs: DataFrame,
+    flat: DataFrame,
+    state: _IngestState,
     out_dir: str,
     poll_id: int,
     threshold: float,
 ) -> None:
-    """Gate and append one poll's pages against the current history.
+    """Gate and append one poll against the current marks and baseline.
 
     Writes, each under ``poll_id=<id>`` so a replay overwrites them: accepted
     rows, drift distances, and quarantined pages, late rows and rejected rows.
     """
-    appended_dir = f"{out_dir}/appended"
-    history = _history(spark, obs, appended_dir)
-    parsed = weather.parse_pages(pages)
-    flat = weather.flatten_pages(pages)
-    marks = history.groupBy("station").agg(F.max("time").alias("_mark"))
-    tagged = flat.join(marks, "station", "left")
+    tagged = flat.join(state.marks, "station", "left")
     new = tagged.where(F.col("_mark").isNull() | (F.col("time") > F.col("_mark"))).drop("_mark")
     late = tagged.where(F.col("time") <= F.col("_mark")).drop("_mark")
 
-    baseline = profiling.below_mark(history, ["station"])
     distances = profiling.drift_gate(
-        profiling.drift_distances(new, baseline, ["station"], weather.FEATURES), ["station"], threshold
+        profiling.drift_from_counts(new, state.counts, ["station"], weather.FEATURES), ["station"], threshold
     )
     distances.write.mode("overwrite").parquet(f"{out_dir}/drift/poll_id={poll_id}")
     verdict = spark.read.parquet(f"{out_dir}/drift/poll_id={poll_id}").groupBy("station").agg(
@@ -215,19 +261,19 @@ def ingest_poll(
     )
     judged = new.join(verdict, "station", "left").withColumn("_rejected", F.coalesce("_rejected", F.lit(False)))
     fetched = pages.groupBy("page_id").agg(F.max("fetched_at").alias("loaded_at"))
-    accepted = judged.where(~F.col("_rejected")).drop("_rejected").join(fetched, "page_id", "left")
-    accepted.write.mode("overwrite").parquet(f"{appended_dir}/poll_id={poll_id}")
+    accepted_path = f"{out_dir}/appended/poll_id={poll_id}"
+    judged.where(~F.col("_rejected")).drop("_rejected").join(fetched, "page_id", "left").write.mode(
+        "overwrite"
+    ).parquet(accepted_path)
 
-    bad_pages = parsed.where(~F.col("good")).select(
+    bad_pages = weather.parse_pages(pages).where(~F.col("good")).select(
         "station", F.lit(None).cast("timestamp_ntz").alias("time"), "page_id", F.lit("bad_page").alias("reason")
     )
-    quarantine = (
-        bad_pages.unionByName(late.select("station", "time", "page_id", F.lit("late").alias("reason")))
-        .unionByName(
-            judged.where(F.col("_rejected")).select("station", "time", "page_id", F.lit("rejected_batch").alias("reason"))
-        )
+    quarantine = bad_pages.unionByName(late.select("station", "time", "page_id", F.lit("late").alias("reason"))).unionByName(
+        judged.where(F.col("_rejected")).select("station", "time", "page_id", F.lit("rejected_batch").alias("reason"))
     )
     quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine/poll_id={poll_id}")
+    state.advance(spark.read.parquet(accepted_path))
     spark.createDataFrame([(poll_id,)], "done long").write.mode("overwrite").parquet(f"{out_dir}/polls/poll_id={poll_id}")
 
 
@@ -244,20 +290,27 @@ def weather_ingest(
     Inside each micro-batch the polls are handled one at a time in poll_id
     order, because a poll that passes moves the marks the next poll is
     compared with.  Polls already written are skipped, so a replayed batch
-    appends nothing twice.
+    appends nothing twice.  Marks and baseline counts are checkpointed in the
+    session's checkpoint folder after every poll, which cuts their lineage.
     """
     stream = _stream_reader(spark, source, PAGE_SCHEMA, max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         done = set()
         if _exists(f"{out_dir}/polls"):
             done = {r.done for r in spark.read.parquet(f"{out_dir}/polls").select("done").collect()}
         polls = sorted(r.poll_id for r in batch.select("poll_id").distinct().collect())
-        for poll in polls:
-            if poll in done:
-                continue
-            ingest_poll(spark, batch.where(F.col("poll_id") == poll), obs, out_dir, poll, threshold)
+        todo = [p for p in polls if p not in done]
+        if not todo:
+            return
+        batch = batch.persist()
+        flat = weather.flatten_pages(batch, ("poll_id",)).persist()
+        state = _IngestState(spark, _history(spark, obs, f"{out_dir}/appended"))
+        for poll in todo:
+            pages = batch.where(F.col("poll_id") == poll)
+            poll_flat = flat.where(F.col("poll_id") == poll).drop("poll_id")
+            ingest_poll(spark, pages, poll_flat, state, out_dir, poll, threshold)
+        flat.unpersist()
         batch.unpersist()
 
     q = (
