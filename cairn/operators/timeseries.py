@@ -24,7 +24,7 @@ from cairn.functions.columns import missing_to_null
 
 # Hours per bucket of the forward fill and per chunk of the window cutter.
 FILL_BUCKET_HOURS = 24 * 28
-WINDOW_CHUNK_HOURS = 2048
+WINDOW_CHUNK_HOURS = 512
 
 
 def _hours_after(start, n):
@@ -110,14 +110,15 @@ def _window_rows(
     """One row per complete window: keys, _chunk, start_time and its ``span`` values.
 
     ``grid`` has keys, time, pos, n_hours and the value column, one row per
-    hour.  A window starting at position i covers i .. i + span - 1 and exists
-    for 0 <= i <= n - span - drop_last.  Windows holding a NULL are left out.
+    hour of a complete hourly grid.  A window starting at position i covers
+    i .. i + span - 1 and exists for 0 <= i <= n - span - drop_last.  Windows
+    holding a NULL are left out.
 
     Hours are gathered into chunks of ``chunk_hours`` consecutive positions,
     each also holding the first ``span - 1`` hours of the next chunk, so every
     window lies inside the chunk where it starts.  A chunk's values are sorted
-    into one array once; windows are slices of it, produced by exploding the
-    start offsets, so no per-window lambda runs.
+    into one array once; windows are slices of it, one per exploded start
+    offset.  Start times follow from the grid: the first hour plus the position.
     """
     keys = list(keys)
     if span - 1 > chunk_hours:
@@ -127,27 +128,30 @@ def _window_rows(
     targets = F.when(
         (pos >= chunk_hours) & (F.pmod(pos, F.lit(chunk_hours)) < span - 1), F.array(own, own - 1)
     ).otherwise(F.array(own))
+    first = F.timestamp_add("HOUR", -pos, F.col("time"))
     cells = grid.select(
-        *keys, "n_hours", F.struct("pos", "time", F.col(value_col).alias("v")).alias("cell"), F.explode(targets).alias("_chunk")
+        *keys,
+        "n_hours",
+        first.alias("_first"),
+        F.struct("pos", F.col(value_col).alias("v")).alias("cell"),
+        F.explode(targets).alias("_chunk"),
     )
     chunks = cells.groupBy(*keys, "_chunk").agg(
-        F.array_sort(F.collect_list("cell")).alias("cells"), F.max("n_hours").alias("n_hours")
+        F.array_sort(F.collect_list("cell")).alias("cells"),
+        F.max("n_hours").alias("n_hours"),
+        F.min("_first").alias("_first"),
     )
     last_local = F.least(
         F.lit(chunk_hours - 1), F.col("n_hours") - span - drop_last - F.col("_chunk") * chunk_hours
     )
     starts = F.when(last_local >= 0, F.sequence(F.lit(0), last_local)).otherwise(F.array().cast("array<int>"))
     arrays = chunks.select(
-        *keys,
-        "_chunk",
-        F.col("cells.v").alias("_vals"),
-        F.col("cells.time").alias("_times"),
-        F.explode(starts).alias("_o"),
+        *keys, "_chunk", "_first", F.col("cells.v").alias("_vals"), F.explode(starts).alias("_o")
     )
     rows = arrays.select(
         *keys,
         "_chunk",
-        F.col("_times")[F.col("_o")].alias("start_time"),
+        F.timestamp_add("HOUR", F.col("_chunk") * chunk_hours + F.col("_o"), F.col("_first")).alias("start_time"),
         F.slice("_vals", F.col("_o") + 1, F.lit(span)).alias("v"),
     )
     return rows.where(F.size(F.array_compact("v")) == span)
