@@ -24,15 +24,19 @@ from pyspark.sql.functions import pandas_udf
 
 from cairn.session import ship_package
 
-STATS_SCHEMA = "grp string, n long, xtx array<double>, xty array<double>, yty double"
+STATS_SCHEMA = "grp string, sub string, n long, xtx array<double>, xty array<double>, yty double"
 
 
-def _stats_partitions(w: int, p: int, group_col: str):
+def _stats_partitions(w: int, p: int, group_col: str, count_col: str | None):
     def run(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
         acc: dict[str, list] = {}
+        counts: dict[tuple, int] = {}
         for pdf in batches:
             if len(pdf) == 0:
                 continue
+            if count_col is not None:
+                for key, n in pdf.groupby([group_col, count_col]).size().items():
+                    counts[key] = counts.get(key, 0) + int(n)
             for g, part in pdf.groupby(group_col):
                 x = np.stack(part["features"].to_numpy()).astype(np.float64)
                 y = np.stack(part["label"].to_numpy()).astype(np.float64)
@@ -42,35 +46,53 @@ def _stats_partitions(w: int, p: int, group_col: str):
                 a[1] += x1.T @ x1
                 a[2] += x1.T @ y
                 a[3] += float((y * y).sum())
-        if acc:
-            yield pd.DataFrame(
-                {
-                    "grp": list(acc.keys()),
-                    "n": [v[0] for v in acc.values()],
-                    "xtx": [v[1].ravel() for v in acc.values()],
-                    "xty": [v[2].ravel() for v in acc.values()],
-                    "yty": [v[3] for v in acc.values()],
-                }
-            )
+        rows = {"grp": [], "sub": [], "n": [], "xtx": [], "xty": [], "yty": []}
+        for g, v in acc.items():
+            rows["grp"].append(g)
+            rows["sub"].append(None)
+            rows["n"].append(v[0])
+            rows["xtx"].append(v[1].ravel())
+            rows["xty"].append(v[2].ravel())
+            rows["yty"].append(v[3])
+        for (g, k), n in counts.items():
+            rows["grp"].append(g)
+            rows["sub"].append(str(k))
+            rows["n"].append(n)
+            rows["xtx"].append(np.zeros(0))
+            rows["xty"].append(np.zeros(0))
+            rows["yty"].append(0.0)
+        if rows["grp"]:
+            yield pd.DataFrame(rows)
 
     return run
 
 
-def sufficient_stats(windows: DataFrame, group_col: str, w: int, p: int) -> dict[str, dict]:
+def sufficient_stats(windows: DataFrame, group_col: str, w: int, p: int, count_col: str | None = None):
     """Summed statistics per group value, as NumPy arrays on the driver.
 
     Partials are one row per (input partition, group); they are summed by the
-    group key on the cluster, so the driver receives one row per group.
+    group key on the cluster, so the driver receives one row per group.  With
+    ``count_col`` the same pass also counts windows per (group, count_col
+    value), returned under the key ``"counts"``.
     """
     ship_package(windows.sparkSession)
-    partial = windows.select(F.col(group_col).cast("string").alias("grp"), "features", "label").mapInPandas(
-        _stats_partitions(w, p, "grp"), STATS_SCHEMA
+    cols = [F.col(group_col).cast("string").alias("grp"), "features", "label"]
+    if count_col is not None:
+        cols.append(F.col(count_col).cast("string").alias("_sub"))
+    partial = windows.select(*cols).mapInPandas(
+        _stats_partitions(w, p, "grp", "_sub" if count_col else None), STATS_SCHEMA
     )
 
     def add(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        if key[1] is not None:
+            return pd.DataFrame(
+                {"grp": [key[0]], "sub": [key[1]], "n": [int(pdf["n"].sum())],
+                 "xtx": [np.zeros(0)], "xty": [np.zeros(0)], "yty": [0.0]}
+            )
         return pd.DataFrame(
             {
                 "grp": [key[0]],
+                "sub": [None],
                 "n": [int(pdf["n"].sum())],
                 "xtx": [np.sum(np.stack(pdf["xtx"].to_numpy()), axis=0)],
                 "xty": [np.sum(np.stack(pdf["xty"].to_numpy()), axis=0)],
@@ -78,9 +100,12 @@ def sufficient_stats(windows: DataFrame, group_col: str, w: int, p: int) -> dict
             }
         )
 
-    summed = partial.groupBy("grp").applyInPandas(add, STATS_SCHEMA)
-    out = {}
+    summed = partial.groupBy("grp", "sub").applyInPandas(add, STATS_SCHEMA)
+    out: dict = {"counts": {}}
     for r in summed.collect():
+        if r.sub is not None:
+            out["counts"][(r.grp, r.sub)] = r.n
+            continue
         out[r.grp] = {
             "n": r.n,
             "xtx": np.asarray(r.xtx).reshape(w + 1, w + 1),

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +24,11 @@ def windows_by_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fit_shared(windows: DataFrame, penalties=fc.DEFAULT_PENALTIES, lags=fc.DEFAULT_LAGS):
-    """One model for all stations: train statistics fit, valid statistics choose."""
-    stats = fc.sufficient_stats(windows, "split", W, P)
+    """One model for all stations: train statistics fit, valid statistics choose.
+
+    The same pass counts windows per split and station.
+    """
+    stats = fc.sufficient_stats(windows, "split", W, P, count_col="station")
     if "train" not in stats:
         raise ValueError("no training windows")
     valid = stats.get("valid", stats["train"])
@@ -35,15 +36,27 @@ def fit_shared(windows: DataFrame, penalties=fc.DEFAULT_PENALTIES, lags=fc.DEFAU
     return model, trials, stats
 
 
-def test_metrics(windows: DataFrame, model: fc.RidgeForecaster) -> DataFrame:
-    """Per station: train and test window counts, test MAE and RMSE over all 24 steps."""
-    counts = windows.groupBy("station").agg(
-        F.count_if(F.col("split") == "train").alias("train_windows"),
-        F.count_if(F.col("split") == "test").alias("test_windows"),
-    )
+def test_metrics(windows: DataFrame, model: fc.RidgeForecaster, stats: dict | None = None) -> DataFrame:
+    """Per station: train and test window counts, test MAE and RMSE over all 24 steps.
+
+    Counts come from ``stats`` (the fitting pass) when given, so only the test
+    windows are read again.
+    """
     test = windows.where(F.col("split") == "test").withColumn("prediction", model.predict_column("features"))
     m = timeseries.regression_metrics(test, ["station"])
-    out = counts.join(m, "station").where((F.col("train_windows") > 0) & (F.col("test_windows") > 0))
+    if stats is not None:
+        train_n = {k[1]: n for k, n in stats["counts"].items() if k[0] == "train"}
+        spark = windows.sparkSession
+        counts = spark.createDataFrame(
+            [(st, n) for st, n in train_n.items()] or [("", 0)], "station string, train_windows long"
+        ).where(F.col("train_windows") > 0)
+        out = m.join(F.broadcast(counts), "station").withColumn("test_windows", F.col("windows"))
+    else:
+        counts = windows.groupBy("station").agg(
+            F.count_if(F.col("split") == "train").alias("train_windows"),
+            F.count_if(F.col("split") == "test").alias("test_windows"),
+        )
+        out = counts.join(m, "station").where((F.col("train_windows") > 0) & (F.col("test_windows") > 0))
     return out.select("station", "train_windows", "test_windows", F.col("mae").alias("test_mae"), F.col("rmse").alias("test_rmse"))
 
 
@@ -65,7 +78,7 @@ def forecast_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     windows = windows_by_split(spark, tables_dir)
     model, trials, stats = fit_shared(windows)
-    out = test_metrics(windows, model)
+    out = test_metrics(windows, model, stats)
     best = min(trials, key=lambda t: t["valid_mse"])
     save_and_log(spark, model, {"valid_mse": best["valid_mse"], "train_windows": stats["train"]["n"]})
     return out
@@ -147,21 +160,3 @@ def forecast_scoring_with(spark: SparkSession, tables_dir: str, store_root: str)
     names = [r.model_name for r in resolved.select("model_name").distinct().collect() if r.model_name]
     models = load_models(spark, production_uris(champions, names), store_root)
     return score_forecasts(resolved, models)
-
-
-def scoring_log(scored: DataFrame, result_col: str, path: str) -> None:
-    """Append the scored requests to a prediction log keyed by request_id (no duplicates)."""
-    entries = scored.select(
-        "request_id", "endpoint", "received_at", "model_name", "error",
-        F.when(F.col("error").isNull(), F.to_json(F.struct(F.col(result_col).alias(result_col)))).alias("result"),
-    )
-    try:
-        seen = scored.sparkSession.read.parquet(path).select("request_id")
-        entries = entries.join(seen, "request_id", "left_anti")
-    except Exception:
-        pass
-    entries.write.mode("append").parquet(path)
-
-
-def now() -> dt.datetime:
-    return dt.datetime.now().replace(microsecond=0)
