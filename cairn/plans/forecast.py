@@ -111,7 +111,8 @@ def forecast_search(spark: SparkSession, tables_dir: str, trials: int = 10, seed
 def temperature_requests(requests: DataFrame, champions: DataFrame) -> DataFrame:
     """Temperature requests, one per request_id, with validation and model resolution."""
     req = requests.where(F.col("endpoint") == "temperature")
-    v = validation.payload_variant()
+    req = validation.with_payload(req)
+    v = F.col("_v")
     checked = req.select(
         "request_id", "endpoint", "model_name", "received_at",
         validation.request_error(F.col("endpoint"), v).alias("_verr"),

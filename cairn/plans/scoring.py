@@ -69,9 +69,9 @@ def score_requests(
         )
     others = requests.where(~F.col("endpoint").isin("insurance", "temperature", "digits"))
     other_rows = registry.resolve_models(
-        others.select(
+        validation.with_payload(others).select(
             "request_id", "endpoint", "received_at", "model_name",
-            validation.request_error(F.col("endpoint"), validation.payload_variant()).alias("_verr"),
+            validation.request_error(F.col("endpoint"), F.col("_v")).alias("_verr"),
         ).dropDuplicates(["request_id"]),
         champions,
     ).select(
