@@ -53,19 +53,16 @@ def forecast_refresh(spark: SparkSession, tables_dir: str, threshold: float = 0.
     obs = read_table(spark, tables_dir, "weather_obs")
     ingest_dir = fresh_dir(spark, "streams", "forecast_refresh")
     jobs.weather_ingest(spark, weather_plans.source_path(tables_dir, "weather_pages"), obs, ingest_dir, threshold)
-    appended = jobs.ingest_result(spark, ingest_dir)
+    appended = jobs.ingest_appended(spark, ingest_dir)
     n_new = appended.count()
     history_path = fresh_dir(spark, "history") + "/weather_obs"
-    fetched = spark.read.parquet(f"{ingest_dir}/appended").select("station", "time", "loaded_at") if n_new else None
-    new_rows = (
-        appended.join(fetched, ["station", "time"]).select(*obs.columns) if n_new else obs.limit(0)
-    )
+    new_rows = appended.select(*obs.columns)
     obs.unionByName(new_rows).withColumn("day", F.to_date("time")).write.partitionBy("day").parquet(history_path)
     history = spark.read.parquet(history_path).drop("day")
     grid = timeseries.hourly_fill(weather.clean_history(history), ["station"], weather.FEATURES)
     windows = timeseries.split_windows(grid, ["station"], "tmp", forecast.W, forecast.P)
     model, trials, stats = forecast.fit_shared(windows)
-    metrics = forecast.test_metrics(windows, model).agg(
+    metrics = forecast.test_metrics(windows, model, stats).agg(
         (F.sum(F.col("test_mae") * F.col("test_windows")) / F.sum("test_windows")).alias("mae")
     ).first()
     score = float(metrics.mae)

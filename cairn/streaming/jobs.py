@@ -45,10 +45,12 @@ def _local(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-def _exists(path: str) -> bool:
-    if "://" in path and not path.startswith("file:"):
-        return True
-    return os.path.exists(_local(path))
+def _exists(path: str, spark: SparkSession | None = None) -> bool:
+    """Whether ``path`` exists, on any Hadoop-supported file system."""
+    spark = spark or SparkSession.getActiveSession()
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
 def _stream_reader(spark: SparkSession, source: str, schema: T.StructType, max_files: int | None):
@@ -175,12 +177,32 @@ def leaderboard_result(spark: SparkSession, out_dir: str) -> DataFrame:
     return b.where(F.col("batch") == last).select("experiment", F.col("rank").cast("int"), "run_id", "score")
 
 
-def _history(spark: SparkSession, obs: DataFrame, appended_dir: str) -> DataFrame:
+ROW_SCHEMA = T.StructType(
+    [
+        T.StructField("station", T.StringType()),
+        T.StructField("time", T.TimestampNTZType()),
+        *[T.StructField(c, T.DoubleType()) for c in weather.FEATURES],
+        T.StructField("malformed", T.IntegerType()),
+        T.StructField("page_id", T.LongType()),
+        T.StructField("loaded_at", T.TimestampNTZType()),
+        T.StructField("disposition", T.StringType()),
+    ]
+)
+ROWS_BY_POLL_SCHEMA = T.StructType([*ROW_SCHEMA.fields, T.StructField("poll_id", T.LongType())])
+
+
+def _rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every flattened row the ingest judged, with its poll and disposition."""
+    path = f"{out_dir}/rows"
+    if not _exists(path, spark):
+        return spark.createDataFrame([], ROWS_BY_POLL_SCHEMA)
+    return spark.read.schema(ROWS_BY_POLL_SCHEMA).option("basePath", path).parquet(path)
+
+
+def _history(spark: SparkSession, obs: DataFrame, out_dir: str) -> DataFrame:
     cols = ["station", "time", *weather.FEATURES]
-    base = obs.select(*cols)
-    if _exists(appended_dir):
-        base = base.unionByName(spark.read.parquet(appended_dir).select(*cols))
-    return base
+    appended = _rows(spark, out_dir).where(F.col("disposition") == "accepted")
+    return obs.select(*cols).unionByName(appended.select(*cols))
 
 
 class _IngestState:
@@ -189,7 +211,8 @@ class _IngestState:
     The baseline of a station is every stored row strictly below its mark.
     When accepted rows move the mark from m0 to m1, the baseline gains the
     stored copies at m0 and the accepted rows below m1; nothing else changes,
-    so each poll costs work in proportion to its own rows.
+    so each poll costs work in proportion to its own rows.  The state is
+    cached, and checkpointed every few polls to cut its lineage.
     """
 
     # Polls between reliable checkpoints of the state.
@@ -206,11 +229,9 @@ class _IngestState:
     def _keep(self, df: DataFrame, old: DataFrame) -> DataFrame:
         if self.steps % self.CHECKPOINT_EVERY == 0:
             kept = df.checkpoint()
-        else:
-            kept = df.persist()
-            kept.count()
-        old.unpersist()
-        return kept
+            old.unpersist()
+            return kept
+        return df.persist()
 
     def advance(self, accepted: DataFrame) -> None:
         moved = accepted.groupBy("station").agg(F.max("time").alias("_new_mark"))
@@ -236,45 +257,45 @@ class _IngestState:
 
 def ingest_poll(
     spark: SparkSession,
-    pages: DataFrame,
     flat: DataFrame,
+    loaded: DataFrame,
     state: _IngestState,
     out_dir: str,
     poll_id: int,
     threshold: float,
 ) -> None:
-    """Gate and append one poll against the current marks and baseline.
+    """Gate one poll against the current marks and baseline, and record every row's fate.
 
-    Writes, each under ``poll_id=<id>`` so a replay overwrites them: accepted
-    rows, drift distances, and quarantined pages, late rows and rejected rows.
+    Writes, each under ``poll_id=<id>`` so a replay overwrites them, the drift
+    distances and the poll's rows partitioned by disposition: 'accepted',
+    'late' (at or before the mark) or 'rejected_batch'.  The rows' success
+    marker records that the poll is done.
     """
-    tagged = flat.join(state.marks, "station", "left")
-    new = tagged.where(F.col("_mark").isNull() | (F.col("time") > F.col("_mark"))).drop("_mark")
-    late = tagged.where(F.col("time") <= F.col("_mark")).drop("_mark")
-
+    tagged = flat.join(state.marks, "station", "left").withColumn(
+        "_new", F.col("_mark").isNull() | (F.col("time") > F.col("_mark"))
+    )
+    new = tagged.where("_new")
     distances = profiling.drift_gate(
         profiling.drift_from_counts(new, state.counts, ["station"], weather.FEATURES), ["station"], threshold
-    )
+    ).persist()
     distances.write.mode("overwrite").parquet(f"{out_dir}/drift/poll_id={poll_id}")
-    verdict = spark.read.parquet(f"{out_dir}/drift/poll_id={poll_id}").groupBy("station").agg(
-        F.bool_or("rejected").alias("_rejected")
-    )
-    judged = new.join(verdict, "station", "left").withColumn("_rejected", F.coalesce("_rejected", F.lit(False)))
-    fetched = pages.groupBy("page_id").agg(F.max("fetched_at").alias("loaded_at"))
-    accepted_path = f"{out_dir}/appended/poll_id={poll_id}"
-    judged.where(~F.col("_rejected")).drop("_rejected").join(fetched, "page_id", "left").write.mode(
-        "overwrite"
-    ).parquet(accepted_path)
-
-    bad_pages = weather.parse_pages(pages).where(~F.col("good")).select(
-        "station", F.lit(None).cast("timestamp_ntz").alias("time"), "page_id", F.lit("bad_page").alias("reason")
+    verdict = distances.groupBy("station").agg(F.bool_or("rejected").alias("_rejected"))
+    disposition = (
+        F.when(~F.col("_new"), F.lit("late"))
+        .when(F.coalesce(F.col("_rejected"), F.lit(False)), F.lit("rejected_batch"))
+        .otherwise(F.lit("accepted"))
     )
-    quarantine = bad_pages.unionByName(late.select("station", "time", "page_id", F.lit("late").alias("reason"))).unionByName(
-        judged.where(F.col("_rejected")).select("station", "time", "page_id", F.lit("rejected_batch").alias("reason"))
+    rows = tagged.join(verdict, "station", "left").join(loaded, "page_id", "left").select(
+        "station", "time", *weather.FEATURES, "malformed", "page_id", "loaded_at", disposition.alias("disposition")
     )
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine/poll_id={poll_id}")
-    state.advance(spark.read.parquet(accepted_path))
-    spark.createDataFrame([(poll_id,)], "done long").write.mode("overwrite").parquet(f"{out_dir}/polls/poll_id={poll_id}")
+    path = f"{out_dir}/rows/poll_id={poll_id}"
+    rows.write.mode("overwrite").partitionBy("disposition").parquet(path)
+    distances.unpersist()
+    accepted = spark.read.schema(ROW_SCHEMA).option("basePath", path).parquet(path).where(
+        F.col("disposition") == "accepted"
+    ) if _exists(f"{path}/disposition=accepted", spark) else None
+    if accepted is not None:
+        state.advance(accepted)
 
 
 def weather_ingest(
@@ -289,29 +310,28 @@ def weather_ingest(
 
     Inside each micro-batch the polls are handled one at a time in poll_id
     order, because a poll that passes moves the marks the next poll is
-    compared with.  Polls already written are skipped, so a replayed batch
-    appends nothing twice.  Marks and baseline counts are checkpointed in the
-    session's checkpoint folder after every poll, which cuts their lineage.
+    compared with.  Polls already recorded are skipped, so a replayed batch
+    appends nothing twice.  Bad pages are quarantined once per micro-batch.
     """
     stream = _stream_reader(spark, source, PAGE_SCHEMA, max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        done = set()
-        if _exists(f"{out_dir}/polls"):
-            done = {r.done for r in spark.read.parquet(f"{out_dir}/polls").select("done").collect()}
         polls = sorted(r.poll_id for r in batch.select("poll_id").distinct().collect())
-        todo = [p for p in polls if p not in done]
+        todo = [p for p in polls if not _exists(f"{out_dir}/rows/poll_id={p}/_SUCCESS", spark)]
         if not todo:
             return
         batch = batch.persist()
+        weather.parse_pages(batch).where(~F.col("good")).select(
+            "poll_id", "station", "page_id", "req_date", "http_status", F.lit("bad_page").alias("reason")
+        ).write.mode("overwrite").parquet(f"{out_dir}/quarantine/bad_pages/batch={batch_id}")
         flat = weather.flatten_pages(batch, ("poll_id",)).persist()
-        state = _IngestState(spark, _history(spark, obs, f"{out_dir}/appended"))
+        loaded = batch.groupBy("page_id").agg(F.max("fetched_at").alias("loaded_at")).persist()
+        state = _IngestState(spark, _history(spark, obs, out_dir))
         for poll in todo:
-            pages = batch.where(F.col("poll_id") == poll)
             poll_flat = flat.where(F.col("poll_id") == poll).drop("poll_id")
-            ingest_poll(spark, pages, poll_flat, state, out_dir, poll, threshold)
-        flat.unpersist()
-        batch.unpersist()
+            ingest_poll(spark, poll_flat, loaded, state, out_dir, poll, threshold)
+        for df in (flat, loaded, batch):
+            df.unpersist()
 
     q = (
         stream.writeStream.foreachBatch(handle)
@@ -322,14 +342,20 @@ def weather_ingest(
     _run(q)
 
 
+def ingest_appended(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Accepted rows with their poll and load time, as appended to history."""
+    return _rows(spark, out_dir).where(F.col("disposition") == "accepted").drop("disposition")
+
+
+def ingest_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Rows set aside by the ingest: late rows and rows of rejected batches, with the reason."""
+    return _rows(spark, out_dir).where(F.col("disposition") != "accepted").withColumnRenamed("disposition", "reason")
+
+
 def ingest_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """Rows the ingest appended: the flatten columns plus page and poll ids."""
-    path = f"{out_dir}/appended"
     cols = ["station", "time", *weather.FEATURES, "malformed", "page_id", "poll_id"]
-    if not _exists(path):
-        return spark.createDataFrame([], "station string, time timestamp_ntz, tmp double, precip double, wd double, "
-                                     "ws double, p double, mslp double, rh double, malformed int, page_id bigint, poll_id bigint")
-    return spark.read.parquet(path).select(*cols)
+    return ingest_appended(spark, out_dir).select(*cols)
 
 
 def stream_scoring(
