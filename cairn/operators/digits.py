@@ -22,7 +22,10 @@ NORM_STD = 0.3081
 def image_reason(pixels: int = PIXELS, classes: int = CLASSES) -> F.Column:
     """The first failing check of an image row, else NULL."""
     label = F.col("label")
-    bad_pixel = F.exists("pixels", lambda x: x.isNull() | (x < 0) | (x > PIXEL_MAX))
+    px = F.col("pixels")
+    # Built-in array functions instead of a per-element lambda: a NULL pixel
+    # shortens the compacted array, and the extremes bound every value.
+    bad_pixel = (F.size(F.array_compact(px)) != F.size(px)) | (F.array_min(px) < 0) | (F.array_max(px) > PIXEL_MAX)
     return first_error(
         (label.isNull(), "missing_label"),
         ((label < 0) | (label >= classes), "bad_label"),

@@ -79,8 +79,11 @@ def digit_knn_accuracy(
 def parsed_digit_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digit requests whose pixel text parses, one per request_id."""
     req = read_table(spark, tables_dir, "score_requests").where(F.col("endpoint") == "digits")
-    parsed = validation.parse_digit_requests(req).where(F.col("error").isNull())
-    return parsed.select("request_id", "pixels").dropDuplicates(["request_id"])
+    parsed = validation.parse_digit_requests(req)
+    # Collapse copies first: a filter on the error above the aggregate is not
+    # pushed into the parsing projection, so every check runs once per row.
+    one = parsed.groupBy("request_id").agg(F.first("pixels").alias("pixels"), F.first("error").alias("error"))
+    return one.where(F.col("error").isNull()).select("request_id", "pixels")
 
 
 def digit_exemplar_lookup(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:

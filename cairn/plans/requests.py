@@ -26,7 +26,8 @@ def request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rejected_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The quarantine: rejected requests with their payload and reason."""
     req = read_table(spark, tables_dir, "score_requests")
-    return validation.validate_requests(req).where(~F.col("valid")).dropDuplicates(["request_id"])
+    checked = validation.validate_requests(req).dropDuplicates(["request_id"])
+    return checked.where(~F.col("valid"))
 
 
 def request_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
