@@ -64,9 +64,17 @@ def test_blocked_search_equals_brute_force(spark):
             assert got_map[(qi, rank)][1] == pytest.approx(float(np.sqrt(d2[ci])))
 
 
-def test_vote_rule():
-    # Nearest ids in order [9, 2, 5]: the reference rule takes the smallest id.
-    assert min([9, 2, 5]) == 2
+def test_vote_takes_the_smallest_of_the_three_ids(spark, tables_dir):
+    rows = digits.digit_exemplar_lookup(spark, tables_dir).collect()
+    by_request = {}
+    for r in rows:
+        by_request.setdefault(r.request_id, []).append(r)
+    assert by_request
+    for request_rows in by_request.values():
+        assert sorted(r.rank for r in request_rows) == [1, 2, 3]
+        assert {r.vote_image_id for r in request_rows} == {min(r.image_id for r in request_rows)}
+        ranked = sorted(request_rows, key=lambda r: r.rank)
+        assert all(a.distance <= b.distance for a, b in zip(ranked, ranked[1:]))
 
 
 def test_approximate_exemplar_is_close_to_exact(spark, tables_dir):
