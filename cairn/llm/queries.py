@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.llm.simhash_dedup import near_duplicates
 from cairn.llm.suffix_dedup import remove_repeated_strings
 from cairn.llm.window_dedup import remove_repeated_windows
 from cairn.session import ship_package
@@ -32,3 +33,9 @@ def repeated_strings_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("dedup.spans").cast("long").alias("n_spans"),
         F.sha2("dedup.kept", 256).alias("kept_sha256"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its SimHash and the smallest document id of its near-duplicate group."""
+    found = near_duplicates(_documents(spark, tables_dir))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
