@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.llm import toxicity
 from cairn.llm.simhash_dedup import near_duplicates
 from cairn.llm.suffix_dedup import remove_repeated_strings
 from cairn.llm.window_dedup import remove_repeated_windows
@@ -39,3 +40,12 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, its SimHash and the smallest document id of its near-duplicate group."""
     found = near_duplicates(_documents(spark, tables_dir))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its toxicity score; documents whose id hashes to 1 of 3 are held out of the fit."""
+    docs = _documents(spark, tables_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.fit(docs, read_table(spark, tables_dir, "labels").where(~held_out))
+    found = toxicity.score_toxicity(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
