@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Symbols handled at a time; keeps working arrays small enough for the cache.
-SLICE = 1 << 20
+SLICE = 1 << 16
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 _LEFT, _RIGHT = np.uint64(0xC2B2AE3D27D4EB4F), np.uint64(0x165667B19E3779F9)
@@ -81,7 +81,7 @@ def stretches(offsets: np.ndarray, overlap: int = 0, size: int = SLICE) -> Itera
         i = j
 
 
-def portions(batches: Iterable[pa.RecordBatch], column: int, size: int = 8 * SLICE) -> Iterator[pa.RecordBatch]:
+def portions(batches: Iterable[pa.RecordBatch], column: int, size: int = 1 << 23) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``size`` bytes in ``column``, or one row."""
     for batch in batches:
         offsets = flat(batch.column(column))[1]

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.llm import toxicity
+from cairn.llm.decontamination import find_leaks
+from cairn.llm.sentencepiece_fst import encode_texts
 from cairn.llm.simhash_dedup import near_duplicates
 from cairn.llm.suffix_dedup import remove_repeated_strings
 from cairn.llm.window_dedup import remove_repeated_windows
@@ -49,3 +53,20 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.fit(docs, read_table(spark, tables_dir, "labels").where(~held_out))
     found = toxicity.score_toxicity(docs, model)
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that contain benchmark items, with the place and similarity of the best match."""
+    return find_leaks(_documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
+
+
+def sentencepiece_model(folder: str | None = None) -> bytes:
+    """The merge model's file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
+def sentencepiece_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Piece ids of every document, and whether decoding them gives the text again."""
+    found = encode_texts(_documents(spark, tables_dir), sentencepiece_model(tokenizer_dir))
+    return found.select("doc_id", "n_pieces", "piece_ids", "round_trip")
