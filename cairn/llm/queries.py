@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import toxicity
+from cairn.llm import language_id, quality, toxicity
 from cairn.llm.decontamination import find_leaks
 from cairn.llm.sentencepiece_fst import encode_texts
 from cairn.llm.simhash_dedup import near_duplicates
@@ -70,3 +70,17 @@ def sentencepiece_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     """Piece ids of every document, and whether decoding them gives the text again."""
     found = encode_texts(_documents(spark, tables_dir), sentencepiece_model(tokenizer_dir))
     return found.select("doc_id", "n_pieces", "piece_ids", "round_trip")
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its quality counts and whether it passes the rules of its language and source."""
+    found = quality.judge(_documents(spark, tables_dir))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def language_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its predicted language; documents whose id hashes to 0 of 5 are held out of the fit."""
+    docs = _documents(spark, tables_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = language_id.identify(docs, language_id.fit(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
