@@ -7,14 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import language_id, quality, toxicity
+from cairn.llm import chat, language_id, quality, toxicity, warc
 from cairn.llm.decontamination import find_leaks
 from cairn.llm.sentencepiece_fst import encode_texts
 from cairn.llm.simhash_dedup import near_duplicates
 from cairn.llm.suffix_dedup import remove_repeated_strings
 from cairn.llm.window_dedup import remove_repeated_windows
 from cairn.session import ship_package
-from cairn.sources.tables import read_table
+from cairn.sources.tables import fresh_dir, read_table
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,3 +84,27 @@ def language_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     found = language_id.identify(docs, language_id.fit(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every page to Zstandard WARC archives, equal ones as revisits, and list the records read back."""
+    ship_package(spark)
+    payload = F.coalesce(F.encode("html", "UTF-8"), F.lit(b""))
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", payload.alias("payload"))
+    path = f"{fresh_dir(spark, 'llm')}/archives"
+    warc.write_archives(warc.with_revisits(pages), path, warc.train(pages))
+    found = warc.read_archives(spark, path, payloads=False)
+    return found.select(
+        F.regexp_extract("record_id", r"(-?\d+)$", 1).cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.when(F.col("refers_to").isNotNull(), F.regexp_extract("refers_to", r"(-?\d+)$", 1).cast("long")).alias("refers_to"),
+        "error",
+    )
+
+
+def chat_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation with its roles repaired, rendered for training."""
+    ship_package(spark)
+    return chat.format_conversations(read_table(spark, tables_dir, "conversations"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairn.llm.arrays import flat, mix, pair
@@ -80,3 +80,12 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, id_column: str =
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     spans = repeated_spans(texts, byte_reader(length, core), length, core, within=True)
     return with_spans(docs, spans, id_column, "dedup", F.arrow_udf(_without_bytes, RESULT), text_column)
+
+
+def as_text(kept: Column | str) -> Column:
+    """Remaining bytes as text, without characters that were cut in part."""
+
+    def read(column: pa.Array) -> pa.Array:
+        return pa.array([b if b is None else b.decode("utf-8", "ignore") for b in column.to_pylist()], pa.string())
+
+    return F.arrow_udf(read, "string")(kept)

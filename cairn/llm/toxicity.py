@@ -212,3 +212,12 @@ def score_toxicity(docs: DataFrame, model: Model, id_column: str = "doc_id", tex
             yield pa.record_batch([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
     return docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")).mapInArrow(rows, f"doc_id {docs.schema[id_column].dataType.simpleString()}, score double")
+
+
+def without_toxic(docs: DataFrame, model: Model, threshold: float = 0.7, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` that score under ``threshold``, with all their columns."""
+
+    def clean(text: pa.Array) -> pa.Array:
+        return pa.array([model.score(t.as_py()) < threshold for t in text], pa.bool_())
+
+    return docs.where(F.arrow_udf(clean, "boolean")(F.col(text_column)))
