@@ -92,7 +92,8 @@ def _windows(read: Reader, length: int):
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             offsets, names = read(*flat(batch.column(1)))
             for i, runs in enumerate(batch.column(2)):
-                start = np.sort(np.concatenate([np.arange(r["start"], r["start"] + r["windows"]) for r in runs.as_py()]))
+                first, count = (runs.values.field(k).to_numpy(zero_copy_only=False) for k in range(2))
+                start = np.sort(np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum()))
                 for _, begin, end in stretches(offsets[i : i + 2], length - 1):
                     lo, hi = int(begin[0]), int(end[-1])
                     here = start[(start >= lo - offsets[i]) & (start <= hi - length - offsets[i])]
@@ -135,10 +136,10 @@ def repeated_spans(docs: DataFrame, read: Reader, length: int, core: int, within
     return copied.unionByName(single)
 
 
-def covered(spans: list[dict], size: int) -> np.ndarray:
+def covered(spans: pa.StructArray, size: int) -> np.ndarray:
     """Which of ``size`` symbols lie in one of the spans."""
-    bounds = np.array([(s["start"], s["stop"]) for s in spans]).clip(0, size)
-    steps = np.bincount(bounds[:, 0], minlength=size + 1) - np.bincount(bounds[:, 1], minlength=size + 1)
+    start, stop = (spans.field(k).to_numpy(zero_copy_only=False).clip(0, size) for k in range(2))
+    steps = np.bincount(start, minlength=size + 1) - np.bincount(stop, minlength=size + 1)
     return np.cumsum(steps)[:-1] > 0
 
 

@@ -46,11 +46,11 @@ def byte_reader(length: int, core: int):
 def _without_bytes(text: pa.Array, spans: pa.Array) -> pa.Array:
     data, offsets = flat(text)
     out = []
-    for i, found in enumerate(spans.to_pylist()):
+    for i, found in enumerate(spans):
         kept = data[offsets[i] : offsets[i + 1]]
         n, removed = len(kept), []
-        if found:
-            mask = covered(found, n)
+        if found.is_valid:
+            mask = covered(found.values, n)
             removed, kept = maximal(mask).tolist(), kept[~mask]
         out.append((kept.tobytes(), n, n - len(kept), [{"start": a, "stop": b} for a, b in removed]))
     names = ["kept", "n_bytes", "n_removed", "spans"]
@@ -76,7 +76,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, id_column: str =
     """
     if length < 16:
         raise ValueError("length must be 16 or more")
-    core = 1 << (length // 2).bit_length() - 1
+    core = 1 << (length * 2 // 3).bit_length() - 1
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     spans = repeated_spans(texts, byte_reader(length, core), length, core, within=True)
     return with_spans(docs, spans, id_column, "dedup", F.arrow_udf(_without_bytes, RESULT), text_column)

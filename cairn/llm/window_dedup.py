@@ -31,11 +31,11 @@ def word_reader(length: int, core: int):
 def _without_words(text: pa.Array, spans: pa.Array) -> pa.Array:
     data, offsets = flat(text)
     whole, out = data.tobytes(), []
-    for i, found in enumerate(spans.to_pylist()):
+    for i, found in enumerate(spans):
         kept = whole[offsets[i] : offsets[i + 1]].split()
         n, removed = len(kept), []
-        if found:
-            mask = covered(found, n)
+        if found.is_valid:
+            mask = covered(found.values, n)
             removed = maximal(mask).tolist()
             kept = [kept[k] for k in np.flatnonzero(~mask)]
         out.append((b" ".join(kept).decode(), n, n - len(kept), [{"start": a, "stop": b} for a, b in removed]))
