@@ -33,14 +33,23 @@ Names = Callable[[int, int], tuple[np.ndarray, Callable[[np.ndarray], np.ndarray
 #: From a column's bytes and offsets to its symbols' offsets and names.
 Reader = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, Names]]
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LOW = np.uint64(0xFFFFFFFF)
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back, cutting its lineage."""
-    path = fresh_dir(df.sparkSession, "llm")
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write ``df`` to the shared work folder and read it back, cutting its lineage.
+
+    Its shuffle files are no longer needed then, and Spark is told to remove them.
+    """
+    spark, path = df.sparkSession, fresh_dir(df.sparkSession, "llm")
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.mode("overwrite").parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _lowest(cores: np.ndarray, width: int) -> np.ndarray:
