@@ -74,3 +74,8 @@ def round_half_even(c: Column, digits: int) -> Column:
     """Round like NumPy: half to even at the given number of decimals."""
     scale = float(10**digits)
     return F.rint(c * F.lit(scale)) / F.lit(scale)
+
+
+def strip(text: Column) -> Column:
+    """``text`` without white space of any kind at either end."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cairn.functions.columns import first_error, seeded_hash, seeded_uniform
+from cairn.functions.columns import first_error, seeded_hash, seeded_uniform, strip
 
 KEY = "policy_id"
 NUMERIC = ["age", "bmi", "children"]
@@ -28,9 +28,9 @@ SEED = 42
 
 
 def normalise_text(df: DataFrame, cols: Sequence[str] = CATEGORICAL) -> DataFrame:
-    """Trim surrounding spaces and lower-case the categorical columns."""
+    """Trim surrounding white space and lower-case the categorical columns."""
     for c in cols:
-        df = df.withColumn(c, F.lower(F.trim(F.col(c))))
+        df = df.withColumn(c, F.lower(strip(F.col(c))))
     return df
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Column
 from pyspark.sql import functions as F
 
-from cairn.functions.columns import missing_to_null
+from cairn.functions.columns import missing_to_null, strip
 
 # Stored measure columns, in table order.
 FEATURES = ["tmp", "precip", "wd", "ws", "p", "mslp", "rh"]
@@ -45,13 +45,19 @@ OK_RESULT_CODE = "00"
 ITEM_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}$"
 
 
+# Plain decimal numbers; words such as NaN and suffixes such as 1d are not numbers.
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``good`` and ``items`` (the item array of good pages) to each page row.
 
     A page is good when the HTTP status is 200 and the body is JSON whose
     result code is '00' and whose item list is an array.
     """
-    doc = F.from_json(F.col("body"), PAGE_SCHEMA)
+    # As the only element of an array, so that text after the page's JSON makes it bad.
+    docs = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<{PAGE_SCHEMA}>")
+    doc = F.when(F.size(docs) == 1, docs[0])
     items = doc["response"]["body"]["items"]["item"]
     good = (
         (F.col("http_status") == OK_STATUS)
@@ -90,8 +96,8 @@ def fetch_status(pages: DataFrame) -> DataFrame:
 def _item_value(item: Column, field: str) -> tuple[Column, Column]:
     """Typed value and a 0/1 malformed flag for one item field."""
     raw = item[field]
-    text = F.trim(raw)
-    number = text.try_cast("double")
+    text = strip(raw)
+    number = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
     blank = F.lit(0.0) if field == BLANK_IS_ZERO else F.lit(None).cast("double")
     value = F.when(raw.isNull(), F.lit(None).cast("double")).when(text == "", blank).otherwise(number)
     bad = (raw.isNotNull() & (text != "") & number.isNull()).cast("int")

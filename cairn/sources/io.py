@@ -67,7 +67,7 @@ def upsert(
     """
     keys = list(keys)
     cols = current.columns
-    c = current.alias("c")
+    c = current.withColumn("_stored", F.lit(True)).alias("c")
     n = changes.alias("n")
     cond = [F.col(f"c.{k}").eqNullSafe(F.col(f"n.{k}")) for k in keys]
     j = c.join(n, cond, "full_outer")
@@ -81,7 +81,7 @@ def upsert(
         elif col in update_cols and col in changes.columns:
             out.append(F.when(has_new, F.col(f"n.{col}")).otherwise(F.col(f"c.{col}")).alias(col))
         elif col in changes.columns:
-            out.append(F.coalesce(F.col(f"c.{col}"), F.col(f"n.{col}")).alias(col))
+            out.append(F.when(F.col("c._stored"), F.col(f"c.{col}")).otherwise(F.col(f"n.{col}")).alias(col))
         else:
             out.append(F.col(f"c.{col}").alias(col))
     return j.select(*out)

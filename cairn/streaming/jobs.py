@@ -196,7 +196,7 @@ def _rows(spark: SparkSession, out_dir: str) -> DataFrame:
     path = f"{out_dir}/rows"
     if not _exists(path, spark):
         return spark.createDataFrame([], ROWS_BY_POLL_SCHEMA)
-    return spark.read.schema(ROWS_BY_POLL_SCHEMA).option("basePath", path).parquet(path)
+    return spark.read.schema(ROWS_BY_POLL_SCHEMA).option("basePath", path).parquet(path).drop("gate")
 
 
 def _history(spark: SparkSession, obs: DataFrame, out_dir: str) -> DataFrame:
@@ -261,12 +261,13 @@ def ingest_poll(
     loaded: DataFrame,
     state: _IngestState,
     out_dir: str,
+    gate: int,
     poll_id: int,
     threshold: float,
 ) -> None:
     """Gate one poll against the current marks and baseline, and record every row's fate.
 
-    Writes, each under ``poll_id=<id>`` so a replay overwrites them, the drift
+    Writes, each under ``gate=<n>/poll_id=<id>`` so a replay overwrites them, the drift
     distances and the poll's rows partitioned by disposition: 'accepted',
     'late' (at or before the mark) or 'rejected_batch'.  The rows' success
     marker records that the poll is done.
@@ -278,7 +279,7 @@ def ingest_poll(
     distances = profiling.drift_gate(
         profiling.drift_from_counts(new, state.counts, ["station"], weather.FEATURES), ["station"], threshold
     ).persist()
-    distances.write.mode("overwrite").parquet(f"{out_dir}/drift/poll_id={poll_id}")
+    distances.write.mode("overwrite").parquet(f"{out_dir}/drift/gate={gate}/poll_id={poll_id}")
     verdict = distances.groupBy("station").agg(F.bool_or("rejected").alias("_rejected"))
     disposition = (
         F.when(~F.col("_new"), F.lit("late"))
@@ -288,7 +289,7 @@ def ingest_poll(
     rows = tagged.join(verdict, "station", "left").join(loaded, "page_id", "left").select(
         "station", "time", *weather.FEATURES, "malformed", "page_id", "loaded_at", disposition.alias("disposition")
     )
-    path = f"{out_dir}/rows/poll_id={poll_id}"
+    path = f"{out_dir}/rows/gate={gate}/poll_id={poll_id}"
     rows.write.mode("overwrite").partitionBy("disposition").parquet(path)
     distances.unpersist()
     accepted = spark.read.schema(ROW_SCHEMA).option("basePath", path).parquet(path).where(
@@ -308,38 +309,68 @@ def weather_ingest(
 ) -> None:
     """Run the gated ingest stream over landing pages until drained.
 
-    Inside each micro-batch the polls are handled one at a time in poll_id
-    order, because a poll that passes moves the marks the next poll is
-    compared with.  Polls already recorded are skipped, so a replayed batch
-    appends nothing twice.  Bad pages are quarantined once per micro-batch.
+    The stream only stages pages.  Once it is drained, the staged polls are
+    gated one at a time in poll_id order, because a poll that passes moves the
+    marks the next poll is compared with.  A poll's pages may therefore come in
+    any number of files and micro-batches; pages that arrive after their poll
+    was gated are judged in the next run.
     """
     stream = _stream_reader(spark, source, PAGE_SCHEMA, max_files)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        polls = sorted(r.poll_id for r in batch.select("poll_id").distinct().collect())
-        todo = [p for p in polls if not _exists(f"{out_dir}/rows/poll_id={p}/_SUCCESS", spark)]
-        if not todo:
-            return
-        batch = batch.persist()
-        weather.parse_pages(batch).where(~F.col("good")).select(
-            "poll_id", "station", "page_id", "req_date", "http_status", F.lit("bad_page").alias("reason")
-        ).write.mode("overwrite").parquet(f"{out_dir}/quarantine/bad_pages/batch={batch_id}")
-        flat = weather.flatten_pages(batch, ("poll_id",)).persist()
-        loaded = batch.groupBy("page_id").agg(F.max("fetched_at").alias("loaded_at")).persist()
-        state = _IngestState(spark, _history(spark, obs, out_dir))
-        for poll in todo:
-            poll_flat = flat.where(F.col("poll_id") == poll).drop("poll_id")
-            ingest_poll(spark, poll_flat, loaded, state, out_dir, poll, threshold)
-        for df in (flat, loaded, batch):
-            df.unpersist()
+    def stage(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/pages/batch={batch_id}")
 
     q = (
-        stream.writeStream.foreachBatch(handle)
+        stream.writeStream.foreachBatch(stage)
         .option("checkpointLocation", f"{out_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     _run(q)
+    _gate_staged(spark, obs, out_dir, threshold)
+
+
+def _gate_staged(spark: SparkSession, obs: DataFrame, out_dir: str, threshold: float) -> None:
+    """Gate all staged pages that no earlier run has gated.
+
+    Each run fixes its micro-batches in ``gates/gate=<n>`` first, so a run that
+    was cut off is finished with the same pages before new ones are judged.
+    """
+    if not _exists(f"{out_dir}/pages", spark):
+        return
+    schema = T.StructType([*PAGE_SCHEMA.fields, T.StructField("batch", T.LongType())])
+    pages = spark.read.schema(schema).parquet(f"{out_dir}/pages")
+    gate = 0
+    while _exists(f"{out_dir}/gates/gate={gate}/_SUCCESS", spark):
+        if not _exists(f"{out_dir}/gated/gate={gate}/_SUCCESS", spark):
+            _gate(spark, pages, obs, out_dir, gate, threshold)
+        gate += 1
+    new = pages.select("batch").distinct()
+    if gate:
+        new = new.join(spark.read.parquet(f"{out_dir}/gates").select("batch"), "batch", "left_anti")
+    if not new.isEmpty():
+        new.write.mode("overwrite").parquet(f"{out_dir}/gates/gate={gate}")
+        _gate(spark, pages, obs, out_dir, gate, threshold)
+
+
+def _gate(spark: SparkSession, pages: DataFrame, obs: DataFrame, out_dir: str, gate: int, threshold: float) -> None:
+    """Gate the polls of one fixed set of micro-batches and set bad pages aside."""
+    batches = spark.read.parquet(f"{out_dir}/gates/gate={gate}")
+    batch = pages.join(batches, "batch", "left_semi").drop("batch").persist()
+    polls = sorted(r.poll_id for r in batch.select("poll_id").distinct().collect())
+    weather.parse_pages(batch).where(~F.col("good")).select(
+        "poll_id", "station", "page_id", "req_date", "http_status", F.lit("bad_page").alias("reason")
+    ).write.mode("overwrite").parquet(f"{out_dir}/quarantine/bad_pages/gate={gate}")
+    flat = weather.flatten_pages(batch, ("poll_id",)).persist()
+    loaded = batch.groupBy("page_id").agg(F.max("fetched_at").alias("loaded_at")).persist()
+    todo = [p for p in polls if not _exists(f"{out_dir}/rows/gate={gate}/poll_id={p}/_SUCCESS", spark)]
+    state = _IngestState(spark, _history(spark, obs, out_dir)) if todo else None
+    for poll in todo:
+        poll_flat = flat.where(F.col("poll_id") == poll).drop("poll_id")
+        ingest_poll(spark, poll_flat, loaded, state, out_dir, gate, poll, threshold)
+    for df in (flat, loaded, batch):
+        df.unpersist()
+    batches.write.mode("overwrite").parquet(f"{out_dir}/gated/gate={gate}")
 
 
 def ingest_appended(spark: SparkSession, out_dir: str) -> DataFrame:
