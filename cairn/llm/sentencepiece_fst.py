@@ -166,7 +166,7 @@ class Transducer:
             if found is None:
                 found = array("i", self._only(unit) if self.merges else self._cheapest(unit)).tobytes()
                 if len(unit) <= 40:
-                    if len(known) > 500_000:
+                    if len(known) > 100_000:
                         known.clear()
                     known[unit] = found
             out.append(found)
@@ -178,7 +178,7 @@ class Transducer:
         return text[1:] if self.prefix and text.startswith(" ") else text
 
 
-@lru_cache(2)
+@lru_cache(1)
 def _machine(model: bytes) -> Transducer:
     """One transducer per Python worker, so that later tasks find its known units."""
     return Transducer(model)

@@ -78,7 +78,7 @@ class Model:
         """The likeliest plain spelling of a disguised word."""
         found = self._known.get(word)
         if found is None:
-            if len(self._known) > 200_000:
+            if len(self._known) > 50_000:
                 self._known.clear()
             found = self._known[word] = self._decode(word)
         return found
