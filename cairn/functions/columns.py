@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # 2**32, the range of the 8-hex-digit seeded hash.
 HASH_RANGE = 4294967296.0
 
+# Plain decimal numbers; words such as NaN and suffixes such as 1d are not numbers.
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
 
 def missing_to_null(c: Column | str) -> Column:
     """NaN becomes NULL, so that one test finds every missing value."""
@@ -79,3 +82,9 @@ def round_half_even(c: Column, digits: int) -> Column:
 def strip(text: Column) -> Column:
     """``text`` without white space of any kind at either end."""
     return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
+def hour_of(ts: str) -> Column:
+    """The wall-clock hour of a naive timestamp, still naive."""
+    c = F.col(ts)
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))

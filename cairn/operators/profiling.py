@@ -159,14 +159,8 @@ def check_constraints(
 
 
 def value_counts(df: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """(keys..., feature, value, c): occurrences of each non-missing value."""
-    keys = list(keys)
-    return (
-        to_long(df, keys, features)
-        .where(F.col("value").isNotNull())
-        .groupBy(*keys, "feature", "value")
-        .agg(F.count(F.lit(1)).alias("c"))
-    )
+    """(keys..., feature, value, c): occurrences of each value; a missing value counts 0."""
+    return to_long(df, keys, features).groupBy(*keys, "feature", "value").agg(F.count("value").alias("c"))
 
 
 def add_counts(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -182,15 +176,16 @@ def drift_distances(
     features: Sequence[str],
     bins: int = 10,
 ) -> DataFrame:
-    """L-infinity distance between baseline and batch value shares per key and feature.
+    """How far a batch's value shares lie from the baseline's, per key and feature.
 
     Bins are ``bins`` equal-width intervals on the baseline [min, max] (one bin
-    when min = max); values outside are clamped to the end bins.  One row per
-    key of the batch and feature; distance is NULL when a side has no values.
+    when min = max); values outside are clamped to the end bins.  ``distance``
+    is the largest absolute difference between the shares of a bin, NULL when a
+    side has no values.  ``usual`` is the largest such difference between the
+    baseline and one ``day`` of it, leaving out its first and last day; it is 0
+    without such days.  One row per key of the batch and feature.
     """
-    # Count distinct values first: history repeats values heavily, so the join
-    # to the per-key ranges runs on far fewer rows.
-    return drift_from_counts(batch, value_counts(baseline, keys, features), keys, features, bins)
+    return drift_from_counts(batch, value_counts(baseline, [*keys, "day"], features), keys, features, bins)
 
 
 def drift_from_counts(
@@ -200,67 +195,49 @@ def drift_from_counts(
     features: Sequence[str],
     bins: int = 10,
 ) -> DataFrame:
-    """:func:`drift_distances` with the baseline given as value counts, so it can be kept incrementally.
+    """:func:`drift_distances` with the baseline given as value counts per day, so it can be kept incrementally.
 
-    Baseline counts, batch values and one marker row per batch key and feature
-    are unioned; a window over (keys, feature) gives the baseline range and
-    both sides' totals, and the bin and feature aggregations reuse that
-    partitioning, so the whole computation shuffles once.
+    Both sides become one histogram per day before anything is compared, so the
+    final window sees a row per key, feature and day, however many values there are.
     """
     keys = list(keys)
     grp = keys + ["feature"]
-    batch_keys = batch.select(*keys).distinct()
-    base = base_vals.join(batch_keys, keys, "left_semi").select(
-        *grp, "value", F.lit("b").alias("side"), F.col("c").cast("long").alias("c")
-    )
-    fresh = to_long(batch, keys, features).where(F.col("value").isNotNull()).select(
-        *grp, "value", F.lit("t").alias("side"), F.lit(1).cast("long").alias("c")
-    )
-    markers = batch_keys.select(
-        *keys,
-        F.explode(F.array(*[F.lit(f) for f in features])).alias("feature"),
-        F.lit(None).cast("double").alias("value"),
-        F.lit("m").alias("side"),
-        F.lit(0).cast("long").alias("c"),
-    )
-    u = base.unionByName(fresh).unionByName(markers)
-    w = Window.partitionBy(*grp)
-    is_b, is_t = F.col("side") == "b", F.col("side") == "t"
-    u = (
-        u.withColumn("lo", F.min(F.when(is_b, F.col("value"))).over(w))
-        .withColumn("hi", F.max(F.when(is_b, F.col("value"))).over(w))
-        .withColumn("bn", F.sum(F.when(is_b, F.col("c")).otherwise(0)).over(w))
-        .withColumn("tn", F.sum(F.when(is_t, F.col("c")).otherwise(0)).over(w))
-    )
+    base = base_vals.join(batch.select(*keys).distinct(), keys, "left_semi")
+    ranges = base.groupBy(*grp).agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    fresh = value_counts(batch, keys, features).withColumn("day", F.lit(None).cast("date"))
+    sides = base.withColumn("fresh", F.lit(False)).unionByName(fresh.withColumn("fresh", F.lit(True)))
     width = F.col("hi") - F.col("lo")
-    raw = F.floor(F.lit(float(bins)) * (F.col("value") - F.col("lo")) / width)
-    binned = F.when(F.col("value").isNull() | F.col("lo").isNull(), F.lit(None)).when(width == 0, F.lit(0)).otherwise(
-        F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1))
-    ).cast("int")
-    per_bin = u.withColumn("bin", binned).groupBy(*grp, "bin").agg(
-        F.sum(F.when(is_b, F.col("c")).otherwise(0)).alias("cb"),
-        F.sum(F.when(is_t, F.col("c")).otherwise(0)).alias("ct"),
-        F.first("bn").alias("bn"),
-        F.first("tn").alias("tn"),
+    raw = F.floor(F.lit(float(bins)) * (F.col("value") - F.col("lo")) / F.nullif(width, F.lit(0.0)))
+    place = F.when(width == 0, F.lit(0)).otherwise(F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1)))
+    placed = sides.join(ranges, grp, "left").withColumn("bin", F.when(F.col("value").isNotNull() & width.isNotNull(), place))
+    days = placed.groupBy(*grp, "fresh", "day").agg(
+        F.sum("c").alias("n"),
+        *[F.sum(F.when(F.col("bin") == i, F.col("c")).otherwise(0)).alias(f"b{i}") for i in range(bins)],
     )
-    share = F.abs(F.col("cb") / F.col("bn") - F.col("ct") / F.col("tn"))
-    out = per_bin.groupBy(*grp).agg(
-        F.max("bn").alias("baseline_n"),
-        F.max("tn").alias("batch_n"),
-        F.max(F.when(F.col("bin").isNotNull() & (F.col("bn") > 0) & (F.col("tn") > 0), share)).alias("distance"),
+    whole = Window.partitionBy(*grp)
+    stored = lambda c: F.sum(F.when(~F.col("fresh"), F.col(c)).otherwise(0)).over(whole)
+    days = days.select(
+        "*",
+        stored("n").alias("baseline_n"),
+        *[stored(f"b{i}").alias(f"all{i}") for i in range(bins)],
+        F.min("day").over(whole).alias("first_day"),
+        F.max("day").over(whole).alias("last_day"),
     )
-    return out.select(
-        *grp,
-        F.col("baseline_n").cast("bigint").alias("baseline_n"),
-        F.col("batch_n").cast("bigint").alias("batch_n"),
-        "distance",
+    share = lambda c, n: F.col(c) / F.nullif(F.col(n), F.lit(0))
+    gaps = [F.abs(share(f"b{i}", "n") - share(f"all{i}", "baseline_n")) for i in range(bins)]
+    inner = ~F.col("fresh") & (F.col("day") > F.col("first_day")) & (F.col("day") < F.col("last_day"))
+    return days.withColumn("gap", F.array_max(F.array(*gaps))).groupBy(*grp).agg(
+        F.max("baseline_n").cast("bigint").alias("baseline_n"),
+        F.max(F.when(F.col("fresh"), F.col("n"))).cast("bigint").alias("batch_n"),
+        F.max(F.when(F.col("fresh"), F.col("gap"))).alias("distance"),
+        F.coalesce(F.max(F.when(inner, F.col("gap"))), F.lit(0.0)).alias("usual"),
     )
 
 
 def drift_gate(distances: DataFrame, keys: Sequence[str], threshold: float = 0.01) -> DataFrame:
-    """Add ``rejected``: true on every row of a key when any of its distances exceeds threshold."""
+    """Add ``rejected``: true on every row of a key when a distance exceeds the usual one by over ``threshold``."""
     keys = list(keys)
     verdict = distances.groupBy(*keys).agg(
-        F.coalesce(F.bool_or(F.col("distance") > F.lit(threshold)), F.lit(False)).alias("rejected")
+        F.coalesce(F.bool_or(F.col("distance") > F.col("usual") + F.lit(threshold)), F.lit(False)).alias("rejected")
     )
     return distances.join(verdict, keys)

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cairn.operators.runs import best_run
+from cairn.operators.runs import best_run, metric_value
 
 PRODUCTION = "production"
 
@@ -54,12 +54,54 @@ def resolve_models(requests: DataFrame, champions: DataFrame, defaults=ENDPOINT_
     named = requests.withColumn(
         "model_name", F.coalesce(F.col("model_name"), default_model_name(F.col("endpoint"), defaults))
     )
-    j = named.join(F.broadcast(prod), "model_name", "left")
+    j = named.join(prod, "model_name", "left")
     return j.withColumn("error", F.when(F.col("_run_id").isNull(), F.lit("unknown_model"))).withColumnRenamed(
         "_run_id", "run_id"
     ).withColumnRenamed("_model_uri", "model_uri")
 
 
+def with_champion_metric(runs: DataFrame, champions: DataFrame, default_metric: str = "mae") -> DataFrame:
+    """Runs with ``_m``, the metric their experiment's production champion is judged by."""
+    metric = production_rows(champions).select(F.col("model_name").alias("experiment"), F.col("metric").alias("_metric"))
+    return runs.join(metric, "experiment", "left").withColumn("_m", F.coalesce("_metric", F.lit(default_metric)))
+
+
+def champion_timeline(
+    runs: DataFrame, champions: DataFrame, requests: DataFrame, default_metric: str = "mae"
+) -> DataFrame:
+    """The runs that promotion would have made live, in time order, with the requests each one served.
+
+    A run is promoted when no earlier usable run of its experiment scores
+    lower.  The best score of earlier days is carried into each day, so a long
+    experiment is not ranked in one piece.  ``requests`` has one row per request
+    with its resolved ``model_name``.
+    """
+    scored = with_champion_metric(runs, champions, default_metric).select(
+        "experiment", "run_id", "started_at", F.to_date("started_at").alias("_day"), metric_value(F.col("_m")).alias("score")
+    ).where(F.col("score").isNotNull())
+    before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    days = scored.groupBy("experiment", "_day").agg(F.min("score").alias("_low"))
+    carried = F.min("_low").over(before(Window.partitionBy("experiment").orderBy("_day")))
+    days = days.select("experiment", "_day", carried.alias("_carried"))
+    today = F.min("score").over(before(Window.partitionBy("experiment", "_day").orderBy("started_at", "run_id")))
+    lowest = F.least("_carried", today)
+    live = scored.join(days, ["experiment", "_day"]).withColumn("_lowest", lowest).where(
+        F.col("_lowest").isNull() | (F.col("score") <= F.col("_lowest"))
+    )
+    order = Window.partitionBy("experiment").orderBy("started_at", "run_id")
+    live = live.select(
+        "experiment", "run_id", "score", F.col("started_at").alias("live_from"), F.lead("started_at").over(order).alias("live_to")
+    )
+    arrivals = requests.groupBy(F.col("model_name").alias("experiment"), "received_at").agg(F.count("*").alias("_n"))
+    served = live.join(arrivals, "experiment").where(
+        (F.col("received_at") >= F.col("live_from")) & (F.col("live_to").isNull() | (F.col("received_at") < F.col("live_to")))
+    )
+    counts = served.groupBy("run_id").agg(F.sum("_n").alias("requests"))
+    return live.join(counts, "run_id", "left").select(
+        "experiment", "run_id", "score", "live_from", "live_to", F.coalesce("requests", F.lit(0)).alias("requests")
+    )
+
+
 def promotion_decisions(
     runs: DataFrame, champions: DataFrame, strict: bool = False, default_metric: str = "mae"
 ) -> DataFrame:
@@ -72,18 +114,15 @@ def promotion_decisions(
     """
     prod = production_rows(champions).select(
         F.col("model_name").alias("experiment"),
-        F.col("metric").alias("_metric"),
         F.col("run_id").alias("_stored_run"),
         F.col("metric_score").alias("_stored_score"),
         F.col("model_uri").alias("_stored_uri"),
     )
-    scored = runs.join(F.broadcast(prod.select("experiment", "_metric")), "experiment", "left").withColumn(
-        "_m", F.coalesce(F.col("_metric"), F.lit(default_metric))
-    )
+    scored = with_champion_metric(runs, champions, default_metric)
     best = best_run(scored, F.col("_m")).join(
         scored.select("experiment", "_m").dropDuplicates(["experiment"]), "experiment"
     )
-    j = best.join(F.broadcast(prod.drop("_metric")), "experiment", "left")
+    j = best.join(prod, "experiment", "left")
     better = (F.col("_stored_score") > F.col("score")) if strict else (F.col("_stored_score") >= F.col("score"))
     action = F.when(F.col("_stored_run").isNull(), F.lit("insert")).when(better, F.lit("update")).otherwise(F.lit("keep"))
     j = j.withColumn("action", action)
@@ -152,28 +191,46 @@ def pruned_staging(staged: DataFrame, k: int = 3) -> DataFrame:
     return staged.join(kept, "id", "left_semi").unionByName(staged.where(F.col("val_mae").isNull()))
 
 
-def checkpoint_metrics(staged: DataFrame) -> DataFrame:
-    """Metrics, experiment and save time parsed from checkpoint names, ranked by mae."""
-    name = F.col("checkpoint")
+def checkpoint_parts(name: Column) -> Column:
+    """(mae, mse, experiment, saved_at) read from a checkpoint name, NULL when it has another form."""
     part = lambda i: F.regexp_extract(name, CHECKPOINT_PATTERN, i)
-    matches = F.coalesce(name.rlike(CHECKPOINT_PATTERN), F.lit(False))
     day, clock = part(4), part(5)
     stamp = F.concat(
         F.lit("20"), day.substr(1, 2), F.lit("-"), day.substr(3, 2), F.lit("-"), day.substr(5, 2),
         F.lit(" "), clock.substr(1, 2), F.lit(":"), clock.substr(3, 2), F.lit(":"), clock.substr(5, 2),
     )
-    saved = F.when(matches, stamp.try_cast("timestamp_ntz"))
-    parsed = matches & saved.isNotNull()
-    out = staged.select(
-        "id",
-        parsed.alias("parsed"),
-        F.when(parsed, part(1).try_cast("double")).alias("mae"),
-        F.when(parsed, part(2).try_cast("double")).alias("mse"),
-        F.when(parsed, part(3)).alias("experiment"),
-        F.when(parsed, saved).alias("saved_at"),
+    saved = F.when(name.rlike(CHECKPOINT_PATTERN), stamp.try_cast("timestamp_ntz"))
+    parts = F.struct(
+        part(1).try_cast("double").alias("mae"),
+        part(2).try_cast("double").alias("mse"),
+        part(3).alias("experiment"),
+        saved.alias("saved_at"),
     )
+    return F.when(saved.isNotNull(), parts)
+
+
+def checkpoint_metrics(staged: DataFrame) -> DataFrame:
+    """Metrics, experiment and save time parsed from checkpoint names, ranked by mae."""
+    read = staged.select("id", checkpoint_parts(F.col("checkpoint")).alias("_parts"))
+    parsed = read.where(F.col("_parts").isNotNull()).select("id", F.lit(True).alias("parsed"), "_parts.*")
     w = Window.partitionBy("experiment").orderBy("mae", "id")
-    return out.withColumn("rank", F.when(F.col("parsed"), F.row_number().over(w)).cast("int"))
+    others = read.where(F.col("_parts").isNull()).select("id", F.lit(False).alias("parsed"))
+    return parsed.withColumn("rank", F.row_number().over(w)).unionByName(others, allowMissingColumns=True)
+
+
+def orphaned_checkpoints(staged: DataFrame, files: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Staged trials and stored files whose checkpoint names an experiment without any record.
+
+    A file that no staged trial holds has a NULL id.
+    """
+    trials = staged.where(F.col("checkpoint").isNotNull()).select("id", "checkpoint")
+    stored = files.groupBy(F.col("name").alias("checkpoint")).agg(F.max("size_bytes").alias("size_bytes"))
+    known = staged.select("experiment_name").union(metadata.select("experiment_name")).distinct()
+    named = trials.join(stored, "checkpoint", "full_outer").withColumn("_parts", checkpoint_parts(F.col("checkpoint")))
+    found = named.where(F.col("_parts").isNotNull()).select(
+        "checkpoint", "id", F.col("_parts.experiment").alias("experiment"), F.col("_parts.saved_at").alias("saved_at"), "size_bytes"
+    )
+    return found.join(known, found["experiment"] == known["experiment_name"], "left_anti")
 
 
 def finalize_decisions(staged: DataFrame, metadata: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cairn.functions.columns import NUMBER_PATTERN, strip
+
 RUN_STATUS_FINISHED = "FINISHED"
 RUN_STATUS_FAILED = "FAILED"
 
@@ -251,3 +253,36 @@ def top_k_runs(runs: DataFrame, k: int = 3, metric: str = "mae") -> DataFrame:
     w = Window.partitionBy("experiment").orderBy("score", "run_id")
     ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("experiment", "rank", "run_id", "score")
+
+
+def param_effects(runs: DataFrame) -> DataFrame:
+    """Spearman rank correlation of each numeric parameter with each metric, over an experiment's trials.
+
+    Only parameters tried with at least two values are listed.  ``effect`` is
+    NULL when all values of the metric are equal.
+    """
+    text = strip(F.col("text"))
+    trials = (
+        runs.where(F.col("trial_id").isNotNull())
+        .select("experiment", "metrics", F.explode("params").alias("param", "text"))
+        .withColumn("x", F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double")))
+        .where(F.abs("x") < float("inf"))
+        .select("experiment", "param", "x", F.explode("metrics").alias("metric", "y"))
+        .where(F.col("y").isNotNull() & ~F.isnan("y"))
+    )
+    grp = ["experiment", "param", "metric"]
+
+    def mean_rank(c: str) -> Column:
+        ties = F.count("*").over(Window.partitionBy(*grp, c))
+        return F.rank().over(Window.partitionBy(*grp).orderBy(c)) + (ties - 1) / 2
+
+    ranked = trials.select(*grp, "x", mean_rank("x").alias("rx"), mean_rank("y").alias("ry"))
+    spread = F.nullif(F.stddev_pop("rx") * F.stddev_pop("ry"), F.lit(0.0))
+    effect = F.covar_pop("rx", "ry") / spread
+    out = ranked.groupBy(*grp).agg(
+        F.count("*").alias("runs"),
+        F.when(effect.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), effect))).alias("effect"),
+        F.min("x").alias("_least"),
+        F.max("x").alias("_most"),
+    )
+    return out.where("_least < _most").drop("_least", "_most")

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cairn.functions.columns import missing_to_null
+from cairn.functions.columns import hour_of, missing_to_null
 
 # Hours per bucket of the forward fill and per chunk of the window cutter.
 FILL_BUCKET_HOURS = 24 * 28
@@ -31,6 +31,23 @@ def _hours_after(start, n):
     return F.timestamp_add("HOUR", n, start)
 
 
+def missing_hours(rows: DataFrame, keys: Sequence[str], time_col: str = "time") -> DataFrame:
+    """Each series' unbroken runs of hours without any row, between its first and last hour.
+
+    Only distinct hours reach the window, so copies add nothing to it.
+    """
+    keys = list(keys)
+    hours = rows.select(*keys, hour_of(time_col).alias("_hour")).distinct()
+    later = F.lead("_hour").over(Window.partitionBy(*keys).orderBy("_hour"))
+    missing = F.timestamp_diff("HOUR", F.col("_hour"), F.col("_later")) - 1
+    return hours.withColumn("_later", later).where(missing > 0).select(
+        *keys,
+        (F.col("_hour") + F.expr("INTERVAL 1 HOUR")).alias("gap_start"),
+        (F.col("_later") - F.expr("INTERVAL 1 HOUR")).alias("gap_end"),
+        missing.alias("hours"),
+    )
+
+
 def hourly_fill(
     clean: DataFrame,
     keys: Sequence[str],

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Column
 from pyspark.sql import functions as F
 
-from cairn.functions.columns import missing_to_null, strip
+from cairn.functions.columns import NUMBER_PATTERN, missing_to_null, strip
 
 # Stored measure columns, in table order.
 FEATURES = ["tmp", "precip", "wd", "ws", "p", "mslp", "rh"]
@@ -45,8 +45,6 @@ OK_RESULT_CODE = "00"
 ITEM_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}$"
 
 
-# Plain decimal numbers; words such as NaN and suffixes such as 1d are not numbers.
-NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:

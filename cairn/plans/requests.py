@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.operators import validation
+from cairn.operators import registry, serving, validation
 from cairn.sources.tables import read_table
 
 
@@ -43,3 +43,13 @@ def digit_request_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     req = read_table(spark, tables_dir, "score_requests").where(F.col("endpoint") == "digits")
     parsed = validation.parse_digit_requests(req).select("request_id", "pixels", "error")
     return _one_per_request(parsed, ["pixels", "error"]).select("request_id", "pixels", "error")
+
+
+def request_latency_by_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests scored, rejected and sent to unknown models per model and day, and how long answers took."""
+    checked = validation.validate_requests(read_table(spark, tables_dir, "score_requests"))
+    cols = ["endpoint", "received_at", "model_name", "error"]
+    found = _one_per_request(checked.select("request_id", *cols), cols).withColumnRenamed("error", "_invalid")
+    named = registry.resolve_models(found, read_table(spark, tables_dir, "champions"))
+    outcome = named.withColumn("error", F.coalesce("_invalid", "error"))
+    return serving.latency_by_model(outcome, read_table(spark, tables_dir, "score_responses"))

@@ -1,5 +1,7 @@
 """Reference SQL (DuckDB dialect) for the request validation queries."""
 
+from cairn.plans.runs_sql import CHAMPION_RESOLUTION_SQL
+
 _NUMBER = "('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')"
 
 _DEDUP = """
@@ -76,3 +78,22 @@ REQUEST_ERROR_SUMMARY_SQL = f"""
 SELECT endpoint, received_at::DATE AS day, coalesce(error, 'ok') AS outcome, count(*) AS requests
 FROM ({REQUEST_VALIDATION_SQL}) GROUP BY ALL
 """
+
+REQUEST_LATENCY_BY_MODEL_SQL = f"""
+WITH v AS ({REQUEST_VALIDATION_SQL}), c AS ({CHAMPION_RESOLUTION_SQL}),
+t AS (
+  SELECT v.request_id, min(epoch_us(a.answered_at) - epoch_us(v.received_at)) / 1000 AS latency
+  FROM v JOIN score_responses a ON a.request_id = v.request_id AND a.answered_at >= v.received_at GROUP BY ALL
+),
+o AS (
+  SELECT c.model_name, v.received_at::DATE AS day, coalesce(v.error, c.error) AS error, t.latency
+  FROM v JOIN c USING (request_id) LEFT JOIN t USING (request_id)
+)
+SELECT model_name, day, count(*) AS requests, count(*) FILTER (error IS NULL) AS scored,
+       count(*) FILTER (error <> 'unknown_model') AS rejected, count(*) FILTER (error = 'unknown_model') AS unknown_model,
+       count(*) FILTER (error <> 'unknown_model') / count(*) AS rejected_rate,
+       count(*) FILTER (error = 'unknown_model') / count(*) AS unknown_model_rate,
+       count(latency) AS answered, avg(latency) AS mean_latency_ms,
+       quantile_disc(latency, 0.95) AS p95_latency_ms
+FROM o GROUP BY model_name, day
+"""

@@ -99,3 +99,27 @@ def champion_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     req = distinct_requests(spark, tables_dir, "request_id", "endpoint", "model_name")
     out = registry.resolve_models(req, read_table(spark, tables_dir, "champions"))
     return out.select("request_id", "model_name", "run_id", "model_uri", "error")
+
+
+def champion_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which run of each experiment was live when, and how many scoring requests came in meanwhile."""
+    champions = read_table(spark, tables_dir, "champions")
+    req = distinct_requests(spark, tables_dir, "request_id", "endpoint", "model_name", "received_at")
+    named = req.select(
+        F.coalesce("model_name", registry.default_model_name(F.col("endpoint"))).alias("model_name"), "received_at"
+    )
+    return registry.champion_timeline(read_table(spark, tables_dir, "runs"), champions, named)
+
+
+def search_param_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly, and in which direction, each hyperparameter of a search moved each metric."""
+    return run_ops.param_effects(read_table(spark, tables_dir, "runs"))
+
+
+def staged_checkpoint_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checkpoints of experiments that have neither a staged nor a finalised record."""
+    return registry.orphaned_checkpoints(
+        read_table(spark, tables_dir, "staged_trials"),
+        read_table(spark, tables_dir, "checkpoint_files"),
+        read_table(spark, tables_dir, "model_metadata"),
+    )

@@ -224,3 +224,70 @@ SELECT n.request_id, n.model_name, p.run_id, p.model_uri,
        CASE WHEN p.run_id IS NULL THEN 'unknown_model' END AS error
 FROM n LEFT JOIN prod p ON p.model_name = n.model_name
 """
+
+CHAMPION_TIMELINE_SQL = f"""
+WITH p AS (SELECT DISTINCT ON (model_name) model_name, metric FROM champions WHERE alias = 'production'),
+s AS (
+  SELECT r.experiment, r.run_id, r.started_at, r.metrics[coalesce(p.metric, 'mae')] AS score
+  FROM runs r LEFT JOIN p ON p.model_name = r.experiment
+),
+m AS (
+  SELECT *, min(score) OVER (PARTITION BY experiment ORDER BY started_at, run_id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS lowest
+  FROM s WHERE score IS NOT NULL AND NOT isnan(score)
+),
+l AS (
+  SELECT experiment, run_id, score, started_at AS live_from,
+         lead(started_at) OVER (PARTITION BY experiment ORDER BY started_at, run_id) AS live_to
+  FROM m WHERE lowest IS NULL OR score <= lowest
+),
+q AS (
+  SELECT c.model_name, t.received_at FROM ({CHAMPION_RESOLUTION_SQL}) c
+  JOIN (SELECT DISTINCT request_id, received_at FROM score_requests) t USING (request_id)
+)
+SELECT l.*, (SELECT count(*) FROM q WHERE q.model_name = l.experiment AND q.received_at >= l.live_from
+                                      AND (l.live_to IS NULL OR q.received_at < l.live_to)) AS requests
+FROM l
+"""
+
+SEARCH_PARAM_EFFECT_SQL = r"""
+WITH p AS (
+  SELECT run_id, experiment, unnest(map_entries(params)) AS e FROM runs WHERE trial_id IS NOT NULL
+),
+x AS (
+  SELECT run_id, experiment, e.key AS param, try_cast(trim(e.value) AS DOUBLE) AS x FROM p
+  WHERE regexp_full_match(trim(e.value), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+),
+y AS (SELECT run_id, unnest(map_entries(metrics)) AS e FROM runs),
+v AS (
+  SELECT experiment, param, e.key AS metric, x, e.value AS y FROM x JOIN y USING (run_id)
+  WHERE isfinite(x) AND e.value IS NOT NULL AND NOT isnan(e.value)
+),
+k AS (
+  SELECT *, rank() OVER (PARTITION BY experiment, param, metric ORDER BY x)
+            + (count(*) OVER (PARTITION BY experiment, param, metric, x) - 1) / 2 AS rx,
+         rank() OVER (PARTITION BY experiment, param, metric ORDER BY y)
+            + (count(*) OVER (PARTITION BY experiment, param, metric, y) - 1) / 2 AS ry
+  FROM v
+)
+SELECT experiment, param, metric, count(*) AS runs,
+       CASE WHEN count(DISTINCT y) > 1 THEN covar_pop(rx, ry) / (stddev_pop(rx) * stddev_pop(ry)) END AS effect
+FROM k GROUP BY ALL HAVING count(DISTINCT x) > 1
+"""
+
+STAGED_CHECKPOINT_ORPHANS_SQL = r"""
+WITH f AS (SELECT name, max(size_bytes) AS size_bytes FROM checkpoint_files GROUP BY name),
+n AS (
+  SELECT coalesce(s.checkpoint, f.name) AS checkpoint, s.id, f.size_bytes
+  FROM (SELECT id, checkpoint FROM staged_trials WHERE checkpoint IS NOT NULL) s FULL JOIN f ON f.name = s.checkpoint
+),
+g AS (
+  SELECT *, regexp_extract(checkpoint, '^\d+\.\d{3}_\d+\.\d{3}_(.+)_\d{6}_\d{6}$', 1) AS experiment,
+         try_strptime(regexp_extract(checkpoint, '_(\d{6}_\d{6})$', 1), '%y%m%d_%H%M%S') AS saved_at
+  FROM n
+)
+SELECT checkpoint, id, experiment, saved_at, size_bytes FROM g
+WHERE experiment <> '' AND saved_at IS NOT NULL
+  AND experiment NOT IN (SELECT experiment_name FROM staged_trials)
+  AND experiment NOT IN (SELECT experiment_name FROM model_metadata)
+"""

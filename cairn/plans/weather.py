@@ -75,6 +75,11 @@ def weather_duplicate_conflicts(spark: SparkSession, tables_dir: str) -> DataFra
     return weather.duplicate_conflicts(observations(spark, tables_dir))
 
 
+def weather_station_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of missing hours in each station's stored history."""
+    return timeseries.missing_hours(observations(spark, tables_dir), STATION)
+
+
 def station_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily statistics per station from cleaned history."""
     return weather.daily_summary(weather_history_clean(spark, tables_dir))
@@ -103,8 +108,8 @@ def weather_constraint_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weather_drift_gate(spark: SparkSession, tables_dir: str, threshold: float = 0.01) -> DataFrame:
-    """Per station and feature, the L-infinity drift of the new batch and the batch verdict."""
-    baseline = profiling.below_mark(observations(spark, tables_dir), STATION)
+    """Per station and feature, the drift of the new batch, that of a usual day, and the batch verdict."""
+    baseline = profiling.below_mark(observations(spark, tables_dir), STATION).withColumn("day", F.to_date("time"))
     distances = profiling.drift_distances(new_batch(spark, tables_dir), baseline, STATION, FEATURES)
     return profiling.drift_gate(distances, STATION, threshold)
 

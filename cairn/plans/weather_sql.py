@@ -190,9 +190,9 @@ FROM b WHERE station NOT IN (SELECT station FROM known) GROUP BY station
 WEATHER_DRIFT_GATE_SQL = f"""
 WITH b AS ({_BATCH}),
 bl AS (
-  SELECT o.station, feature, CASE WHEN isnan(value) THEN NULL ELSE value END AS v
+  SELECT o.station, feature, day, CASE WHEN isnan(value) THEN NULL ELSE value END AS v
   FROM ((
-          SELECT o.station, tmp, precip, wd, ws, p, mslp, rh FROM weather_obs o
+          SELECT o.station, o.time::DATE AS day, tmp, precip, wd, ws, p, mslp, rh FROM weather_obs o
           JOIN (SELECT station, max(time) AS mark FROM weather_obs GROUP BY station) m USING (station)
           WHERE o.time < m.mark) UNPIVOT INCLUDE NULLS (value FOR feature IN (tmp, precip, wd, ws, p, mslp, rh))) o
 ),
@@ -220,17 +220,44 @@ d AS (
   FROM binned_b x FULL OUTER JOIN binned_t y ON x.station = y.station AND x.feature = y.feature AND x.bin = y.bin
   GROUP BY ALL
 ),
+days AS (
+  SELECT bl.station, bl.feature, bl.day, count(v) AS n, any_value(e.first_day) AS first_day, any_value(e.last_day) AS last_day
+  FROM bl JOIN (SELECT station, min(day) AS first_day, max(day) AS last_day FROM bl GROUP BY station) e USING (station)
+  GROUP BY ALL
+),
+binned_d AS (
+  SELECT bl.station, bl.feature, bl.day,
+         CASE WHEN r.hi = r.lo THEN 0 ELSE least(greatest(floor(10 * (bl.v - r.lo) / (r.hi - r.lo)), 0), 9) END AS bin,
+         count(*)::DOUBLE AS c
+  FROM bl JOIN r USING (station, feature) WHERE bl.v IS NOT NULL GROUP BY ALL
+),
+u AS (
+  SELECT x.station, x.feature, max(abs(x.share - coalesce(z.c, 0) / y.n)) AS usual
+  FROM binned_b x JOIN days y ON x.station = y.station AND x.feature = y.feature AND y.n > 0
+                             AND y.day > y.first_day AND y.day < y.last_day
+  LEFT JOIN binned_d z ON z.station = y.station AND z.feature = y.feature AND z.day = y.day AND z.bin = x.bin
+  GROUP BY ALL
+),
 rows AS (
   SELECT s.station, f.feature FROM (SELECT DISTINCT station FROM b) s
   CROSS JOIN (VALUES ('tmp'), ('precip'), ('wd'), ('ws'), ('p'), ('mslp'), ('rh')) f(feature)
 ),
 res AS (
   SELECT rows.station, rows.feature, coalesce(r.n, 0) AS baseline_n, coalesce(btn.n, 0) AS batch_n,
-         CASE WHEN coalesce(r.n, 0) > 0 AND coalesce(btn.n, 0) > 0 THEN d.distance END AS distance
+         CASE WHEN coalesce(r.n, 0) > 0 AND coalesce(btn.n, 0) > 0 THEN d.distance END AS distance,
+         coalesce(u.usual, 0) AS usual
   FROM rows LEFT JOIN r USING (station, feature) LEFT JOIN btn USING (station, feature)
-  LEFT JOIN d USING (station, feature)
+  LEFT JOIN d USING (station, feature) LEFT JOIN u USING (station, feature)
 )
-SELECT res.*, coalesce(bool_or(distance > 0.01) OVER (PARTITION BY station), false) AS rejected FROM res
+SELECT res.*, coalesce(bool_or(distance > usual + 0.01) OVER (PARTITION BY station), false) AS rejected FROM res
+"""
+
+WEATHER_STATION_GAPS_SQL = """
+WITH h AS (SELECT DISTINCT station, date_trunc('hour', time) AS hour FROM weather_obs),
+n AS (SELECT station, hour, lead(hour) OVER (PARTITION BY station ORDER BY hour) AS later FROM h)
+SELECT station, hour + INTERVAL 1 HOUR AS gap_start, later - INTERVAL 1 HOUR AS gap_end,
+       date_diff('hour', hour, later) - 1 AS hours
+FROM n WHERE later > hour + INTERVAL 1 HOUR
 """
 
 FILL = f"""

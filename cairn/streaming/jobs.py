@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cairn.functions.columns import hour_of
 from cairn.operators import profiling, runs as run_ops, weather
 
 REQUEST_SCHEMA = T.StructType(
@@ -72,12 +73,6 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def hour_of(ts: str) -> F.Column:
-    """The wall-clock hour of a naive timestamp, still naive."""
-    c = F.col(ts)
-    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
-
-
 def request_volume(
     spark: SparkSession,
     source: str,
@@ -95,7 +90,7 @@ def request_volume(
     stream = _stream_reader(spark, source, schema, max_files)
     events = stream.select(
         "endpoint", "request_id", hour_of("received_at").alias("hour"),
-        F.col("received_at").cast("timestamp").alias("event_time"),
+        hour_of("received_at").cast("timestamp").alias("event_time"),  # one window for each local hour in any zone
     ).withWatermark("event_time", lateness)
     counts = events.groupBy(
         "endpoint", "request_id", "hour", F.window("event_time", "1 hour").alias("w")
@@ -206,13 +201,12 @@ def _history(spark: SparkSession, obs: DataFrame, out_dir: str) -> DataFrame:
 
 
 class _IngestState:
-    """Marks and baseline value counts, kept up to date poll by poll.
+    """Marks and the baseline's value counts per day, kept up to date poll by poll.
 
     The baseline of a station is every stored row strictly below its mark.
     When accepted rows move the mark from m0 to m1, the baseline gains the
-    stored copies at m0 and the accepted rows below m1; nothing else changes,
-    so each poll costs work in proportion to its own rows.  The state is
-    cached, and checkpointed every few polls to cut its lineage.
+    stored copies at m0 and the accepted rows below m1; nothing else changes.
+    The state is cached, and checkpointed every few polls to cut its lineage.
     """
 
     # Polls between reliable checkpoints of the state.
@@ -224,7 +218,11 @@ class _IngestState:
         self.steps = 0
         self.marks = history.groupBy("station").agg(F.max("time").alias("_mark")).checkpoint()
         below = history.join(self.marks, "station").where(F.col("time") < F.col("_mark"))
-        self.counts = profiling.value_counts(below, ["station"], weather.FEATURES).checkpoint()
+        self.counts = self._counted(below).checkpoint()
+
+    @staticmethod
+    def _counted(rows: DataFrame) -> DataFrame:
+        return profiling.value_counts(rows.withColumn("day", F.to_date("time")), ["station", "day"], weather.FEATURES)
 
     def _keep(self, df: DataFrame, old: DataFrame) -> DataFrame:
         if self.steps % self.CHECKPOINT_EVERY == 0:
@@ -237,14 +235,14 @@ class _IngestState:
         moved = accepted.groupBy("station").agg(F.max("time").alias("_new_mark"))
         old = self.marks.join(moved, "station")
         at_old_mark = self.history.join(old, "station").where(F.col("time") == F.col("_mark")).select(
-            "station", *weather.FEATURES
+            "station", "time", *weather.FEATURES
         )
         below_new = accepted.join(moved, "station").where(F.col("time") < F.col("_new_mark")).select(
-            "station", *weather.FEATURES
+            "station", "time", *weather.FEATURES
         )
-        delta = profiling.value_counts(at_old_mark.unionByName(below_new), ["station"], weather.FEATURES)
+        delta = self._counted(at_old_mark.unionByName(below_new))
         self.steps += 1
-        self.counts = self._keep(profiling.add_counts(self.counts, delta, ["station"]), self.counts)
+        self.counts = self._keep(profiling.add_counts(self.counts, delta, ["station", "day"]), self.counts)
         self.marks = self._keep(
             self.marks.join(moved, "station", "full_outer").select(
                 "station", F.coalesce("_new_mark", "_mark").alias("_mark")

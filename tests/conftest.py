@@ -28,6 +28,8 @@ TABLES = [
     "model_metadata",
     "champions",
     "score_requests",
+    "score_responses",
+    "checkpoint_files",
 ]
 
 

@@ -119,13 +119,24 @@ def test_blank_rain_is_zero_and_blank_temperature_is_missing(spark):
 def test_drift_distance_example(spark):
     # Baseline [0, 0, 1, 1] puts half in the first and half in the last bin; the
     # batch [0, 0, 0, 0.5] has three quarters in the first, a quarter in bin 5.
-    base = spark.createDataFrame([("s", 0.0), ("s", 0.0), ("s", 1.0), ("s", 1.0)], "station string, x double")
+    day = dt.date(2025, 1, 1)
+    base = spark.createDataFrame([("s", day, x) for x in (0.0, 0.0, 1.0, 1.0)], "station string, day date, x double")
     batch = spark.createDataFrame([("s", 0.0), ("s", 0.0), ("s", 0.0), ("s", 0.5)], "station string, x double")
     d = profiling.drift_gate(profiling.drift_distances(batch, base, ["station"], ["x"]), ["station"], 0.01).first()
-    assert d.distance == pytest.approx(0.5)
+    assert d.distance == pytest.approx(0.5) and d.usual == 0.0
     assert d.rejected
 
 
+def test_usual_drift_example(spark):
+    # The middle day has only zeros, half of the baseline's values: a batch that differs as much is no drift.
+    rows = [("s", dt.date(2025, 1, d), x) for d, x in ((1, 1.0), (1, 1.0), (2, 0.0), (2, 0.0), (3, 1.0), (3, 0.0), (3, 1.0), (3, 0.0))]
+    base = spark.createDataFrame(rows, "station string, day date, x double")
+    batch = spark.createDataFrame([("s", 0.0), ("s", None)], "station string, x double")
+    d = profiling.drift_gate(profiling.drift_distances(batch, base, ["station"], ["x"]), ["station"], 0.01).first()
+    assert d.usual == pytest.approx(0.5) and d.distance == pytest.approx(0.5) and not d.rejected
+    assert (d.baseline_n, d.batch_n) == (8, 1)
+
+
 def test_improvement_gate_example(spark):
     rows = [("e", f"r{i}", T0 + dt.timedelta(hours=i), {"mae": v}) for i, v in enumerate([3.0, 4.0, 3.0, 0.0, 1.0])]
     df = spark.createDataFrame(rows, "experiment string, run_id string, started_at timestamp_ntz, metrics map<string,double>")

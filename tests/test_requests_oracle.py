@@ -11,6 +11,7 @@ CASES = [
     ("request_validation", ["request_id"]),
     ("request_error_summary", ["endpoint", "day", "outcome"]),
     ("digit_request_parse", ["request_id"]),
+    ("request_latency_by_model", ["model_name", "day"]),
 ]
 
 

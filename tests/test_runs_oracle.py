@@ -20,6 +20,9 @@ CASES = [
     ("experiment_finalize", ["experiment_name"]),
     ("champion_promotion", ["model_name"]),
     ("champion_resolution", ["request_id"]),
+    ("champion_timeline", ["run_id"]),
+    ("search_param_effect", ["experiment", "param", "metric"]),
+    ("staged_checkpoint_orphans", ["checkpoint", "id"]),
 ]
 
 

@@ -92,10 +92,14 @@ def _replay(pages: pd.DataFrame, obs: pd.DataFrame, threshold: float) -> set:
                         return pd.Series(0, index=v.index)
                     return ((10 * (v - lo) / (hi - lo)).apply(lambda x: int(x // 1))).clip(0, 9)
 
-                pb = bins(b).value_counts(normalize=True)
-                pt = bins(t).value_counts(normalize=True)
-                d = (pb.reindex(range(10), fill_value=0) - pt.reindex(range(10), fill_value=0)).abs().max()
-                if d > threshold:
+                def shares(v):
+                    return bins(v).value_counts(normalize=True).reindex(range(10), fill_value=0)
+
+                days = base.time.dt.date
+                inner = base[(days > days.min()) & (days < days.max())].dropna(subset=[f])
+                by_day = inner.groupby(inner.time.dt.date)[f]
+                usual = max([(shares(v) - shares(b)).abs().max() for _, v in by_day], default=0)
+                if (shares(b) - shares(t)).abs().max() > usual + threshold:
                     reject = True
             if not reject:
                 appended |= {(st, t) for t in new.time}
