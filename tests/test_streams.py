@@ -90,15 +90,15 @@ def _replay(pages: pd.DataFrame, obs: pd.DataFrame, threshold: float) -> set:
                 def bins(v):
                     if hi == lo:
                         return pd.Series(0, index=v.index)
-                    return ((10 * (v - lo) / (hi - lo)).apply(lambda x: int(x // 1))).clip(0, 9)
+                    return (10 * (v - lo) / (hi - lo) // 1).astype(int).clip(0, 9)
 
                 def shares(v):
                     return bins(v).value_counts(normalize=True).reindex(range(10), fill_value=0)
 
-                days = base.time.dt.date
+                days = base.time.dt.floor("D")
                 inner = base[(days > days.min()) & (days < days.max())].dropna(subset=[f])
-                by_day = inner.groupby(inner.time.dt.date)[f]
-                usual = max([(shares(v) - shares(b)).abs().max() for _, v in by_day], default=0)
+                by_day = pd.crosstab(inner.time.dt.floor("D").to_numpy(), bins(inner[f]).to_numpy(), normalize="index")
+                usual = (by_day.reindex(columns=range(10), fill_value=0) - shares(b)).abs().max().max() if len(inner) else 0
                 if (shares(b) - shares(t)).abs().max() > usual + threshold:
                     reject = True
             if not reject:
