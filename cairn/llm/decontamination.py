@@ -12,10 +12,12 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from itertools import combinations
+from math import log
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,19 +44,37 @@ def window_prints(hashes: np.ndarray, length: int) -> np.ndarray:
     return np.packbits((total[length:] - total[:-length]) * 2 > length, axis=1).view(np.uint64).ravel()
 
 
+def shingle_weights(items: DataFrame, shingle: int) -> tuple[dict[int, float], float]:
+    """Weights of the shingles that several of all items have, and the weight of any other.
+
+    A shingle outside the benchmark weighs as much as one found in a single
+    item, so a changed word costs the same however many items there are.
+    """
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches, 0, 1 << 21):
+            hashes, bounds = word_hashes(batch.column(0))
+            own = [np.unique(rolling(hashes[a:b], min(shingle, b - a))) for a, b in zip(bounds[:-1], bounds[1:], strict=True) if b > a]
+            if own:
+                # a row without a shingle counts the item itself
+                yield pa.record_batch({"shingle": pa.concat_arrays([pa.nulls(len(own), pa.int64()), pa.array(np.concatenate(own).view(np.int64))])})
+
+    spread = {r[0]: r[1] for r in items.select("text").mapInArrow(rows, "shingle long").groupBy("shingle").count().where("count > 1 or shingle is null").collect()}
+    n = spread.pop(None, 0)
+    return {s % (1 << 64): 1 + log((1 + n) / (1 + k)) for s, k in spread.items()}, 1 + log((1 + n) / 2)
+
+
 class Index:
     """A block of benchmark items, ready for lookups."""
 
-    def __init__(self, ids: list[int], texts: list[str], shingle: int) -> None:
+    def __init__(self, ids: list[int], texts: list[str], shingle: int, weights: Broadcast[tuple[dict[int, float], float]]) -> None:
         hashes, rows = word_hashes(pa.array(texts, pa.string()))
         used = [(i, hashes[a:b]) for i, a, b in zip(ids, rows[:-1], rows[1:], strict=True) if b > a]
         self.ids = np.array([i for i, _ in used], np.int64)
         self.lengths = np.array([len(h) for _, h in used], np.int64)
         self.sizes = np.minimum(self.lengths, shingle)
         self.shingles = [Counter(rolling(h, k).tolist()) for (_, h), k in zip(used, self.sizes, strict=True)]
-        spread = Counter(s for own in self.shingles for s in own)
-        self.weights = {s: 1 + np.log((1 + len(used)) / (1 + n)) for s, n in spread.items()}
-        self.rare = 1 + np.log(1 + len(used))
+        self.weights = weights
         self.prints = np.array([window_prints(h, len(h))[0] for _, h in used], np.uint64)
         self.reach: dict[int, set[int]] = {}  # lengths of the items with a shingle
         for own, n in zip(self.shingles, self.lengths.tolist(), strict=True):
@@ -90,8 +110,9 @@ class Index:
     def similarity(self, window: np.ndarray, item: int) -> float:
         """Weighted Jaccard similarity of the shingles of a window and an item; rarer shingles weigh more."""
         own, other = Counter(rolling(window, int(self.sizes[item])).tolist()), self.shingles[item]
-        both = sum(self.weights[s] * min(n, other[s]) for s, n in own.items() if s in other)
-        total = sum(self.weights.get(s, self.rare) * n for s, n in own.items()) + sum(self.weights[s] * n for s, n in other.items())
+        weights, rare = self.weights.value
+        both = sum(weights.get(s, rare) * min(n, other[s]) for s, n in own.items() if s in other)
+        total = sum(weights.get(s, rare) * n for s, n in (*own.items(), *other.items()))
         return both / (total - both)
 
     def leaks(self, hashes: np.ndarray, hits: np.ndarray, shared: np.ndarray, least: float) -> dict[int, tuple[int, float]]:
@@ -164,13 +185,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = 0.8, s
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null and text is not null")
     result, block = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, start long, n_words long, similarity double"), []
-    items = benchmark.where("item_id is not null and text is not null").select("item_id", "text").toLocalIterator()
+    items = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
+    weights = docs.sparkSession.sparkContext.broadcast(shingle_weights(items, shingle))
 
     def scan(result: DataFrame, block: list) -> DataFrame:
-        index = Index([r[0] for r in block], [r[1] for r in block], shingle)
+        index = Index([r[0] for r in block], [r[1] for r in block], shingle, weights)
         return result.unionByName(docs.mapInArrow(_scan(index, similarity), result.schema))
 
-    for item in items:
+    for item in items.toLocalIterator():
         block.append(item)
         if len(block) == items_at_once:
             result, block = scan(result, block), []

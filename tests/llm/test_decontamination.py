@@ -34,3 +34,18 @@ def test_leaks(spark):
         assert {(g["doc_id"], g["item_id"]) for g in got} == want
     assert find_leaks(frame, items_frame.limit(0)).count() == 0
     assert find_leaks(frame.limit(0), items_frame).count() == 0
+
+
+def test_near_copies_do_not_depend_on_the_number_of_items(spark):
+    r = random.Random(5)
+    items = [[f"{r.choice('bcdfgklm')}{r.randrange(10**6)}" for _ in range(60)] for _ in range(6)]
+    docs = []
+    for i, words in enumerate(items):
+        changed = list(words)
+        changed[30] = "other"  # 51 of 61 different five-word runs stay: a similarity of 0.836
+        docs.append((i, " ".join(changed)))
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    for n, at_once in ((1, 2000), (6, 1), (6, 5), (6, 2000)):
+        got = find_leaks(frame, bench.where(f"item_id < {n}"), items_at_once=at_once).collect()
+        assert {(g["doc_id"], g["item_id"], round(g["similarity"], 3)) for g in got} == {(i, i, 0.836) for i in range(n)}
