@@ -28,11 +28,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return toxicity.without_toxic(docs, toxicity.fit(docs, read_table(spark, tables_dir, "labels")))
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``row_key``, written so that every read sees the same keys.
+
+    Document ids can be missing or shared, so they don't tell rows apart.
+    """
+    return saved(docs.withColumn("row_key", F.monotonically_increasing_id()))
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, and those without an id."""
+    """The document with the smallest id of each near-duplicate group; one without an id stays only if none has any."""
     ship_package(spark)
-    copies = near_duplicates(docs).where("doc_id > component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti")
+    rows = with_row_key(docs)
+    groups = near_duplicates(rows, id_column="row_key").select(F.col("doc_id").alias("row_key"), "component_id")
+    groups = saved(groups.join(rows.select("row_key", "doc_id"), "row_key"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    kept = groups.groupBy("component_id").agg(first.alias("row_key"))
+    copies = groups.join(kept, "row_key", "left_anti").select("row_key")
+    return rows.join(copies, "row_key", "left_anti").select(*docs.columns)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -46,8 +59,10 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without a benchmark item."""
     ship_package(spark)
-    leaks = find_leaks(docs, read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    rows = with_row_key(docs)
+    leaks = find_leaks(rows.select(F.col("row_key").alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
+    leaks = leaks.select(F.col("doc_id").alias("row_key")).distinct()
+    return rows.join(leaks, "row_key", "left_anti").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
