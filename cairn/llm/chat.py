@@ -16,7 +16,7 @@ from functools import lru_cache
 from math import inf
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.llm.repeats import saved
@@ -108,18 +108,37 @@ def render(turns: list[dict], start: int, end: int, last: bool) -> tuple[str, in
     return "".join(out) + (CLOSE if last else ""), *counts
 
 
+def with_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Add ``part``: a turn's place in its conversation, in parts of ``part_turns`` turns.
+
+    All turns are sorted into ranges, which may split a conversation anywhere.
+    The places of a long one follow from its counts in the ranges before.
+    """
+    order = ["conv_id", "turn", "role", "text", "copy"]
+    rows = turns.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id())
+    rows = saved(rows.withColumn("range", F.shiftright("place", 33)))
+    counts = rows.groupBy("conv_id", "range").agg(F.count("*").alias("n"), F.min("place").alias("first"))
+    own = Window.partitionBy("conv_id")
+    counts = counts.withColumns({"total": F.sum("n").over(own), "before": F.sum("n").over(own.orderBy("range")) - F.col("n")})
+    long = saved(counts.where(F.col("total") > part_turns).select("conv_id", "range", (F.col("before") - F.col("first")).alias("shift")))
+    same = F.col("r.conv_id").eqNullSafe(F.col("l.conv_id")) & (F.col("r.range") == F.col("l.range"))
+    part = F.coalesce(F.floor((F.col("place") + F.col("shift")) / part_turns), F.lit(0))
+    return rows.alias("r").join(long.alias("l"), same, "left").select("r.conv_id", "turn", "role", "text", part.alias("part"))
+
+
 def format_conversations(turns: DataFrame, part_turns: int = 1000) -> DataFrame:
     """Repaired and rendered conversations of (conv_id, turn, role, text).
 
     One row per conversation and part, with ``rendered`` and counts of the
     repairs; the parts of a conversation, in order, join to its whole text.  A
-    part spans ``part_turns`` turn numbers.  Turns are ordered by number, those
-    without one first, then by role and text; equal rows count once.  Unknown
-    and NULL roles are relabelled, and a NULL text is empty.
+    part holds up to ``part_turns`` turns.  Turns are ordered by number, those
+    without one first, then by role and text.  Equal rows count once if they have
+    a conversation and a number; others may be an answer given twice and all
+    stay.  Unknown and NULL roles are relabelled, and a NULL text is empty.
     """
-    part = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(-1)).alias("part")
-    rows = turns.select("conv_id", "turn", "role", "text").distinct()
-    rows = rows.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
+    copy = F.when(F.col("conv_id").isNull() | F.col("turn").isNull(), F.monotonically_increasing_id())
+    rows = with_parts(turns.select("conv_id", "turn", "role", "text", copy.alias("copy")).distinct(), part_turns)
+    rows = rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"))
 
     def costs(column: pa.Array) -> pa.Array:
         return pa.array([border_costs(r) for r in column.to_pylist()], pa.list_(pa.float64()))

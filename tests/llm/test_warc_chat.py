@@ -76,3 +76,19 @@ def test_chat(spark):
     assert whole[60]["rendered"] == "<|im_start|>user\ntext 0<|im_end|>\n<|im_start|>assistant\ntext 1<|im_end|>\n"
     odd = spark.createDataFrame([(None, None, None, None), (1, None, "user", None)], frame.schema)
     assert chat.format_conversations(odd).count() == 2 and chat.format_conversations(frame.limit(0)).count() == 0
+
+
+def test_turns_without_number_or_conversation(spark):
+    # conversations made up for the test
+    rows = [(1, None, "user", "yes")] * 2 + [(1, 5, "assistant", "fine")] * 2 + [(None, i % 3, "user", "hello") for i in range(40)]
+    rows += [(2, None, "user", f"turn {i:03}") for i in range(95)]
+    frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(4)
+    got = chat.format_conversations(frame, part_turns=10).orderBy("conv_id", "part").collect()
+    sizes, texts = {}, {}
+    for r in got:
+        sizes.setdefault(r["conv_id"], []).append(r["n_turns"] - r["n_inserted"] + r["n_merged"])
+        texts[r["conv_id"]] = texts.get(r["conv_id"], "") + r["rendered"]
+    assert sizes == {None: [10] * 4, 1: [3], 2: [10] * 9 + [5]}
+    assert texts[1].count("yes") == 2 and texts[1].count("fine") == 1 and texts[None].count("hello") == 40
+    places = [texts[2].index(f"turn {i:03}") for i in range(95)]
+    assert places == sorted(places)
