@@ -21,7 +21,9 @@ SYMBOLS = np.zeros(256, np.int64)
 SYMBOLS[list(b"#*$%&|<>")] = 1
 #: Measures that are judged, each a share or a mean that doesn't depend on length,
 #: with the room that each has at least on both sides of the usual range.
-MEASURES = {"word_length": 0.8, "symbol_share": 0.05, "dup_line_share": 0.35, "repeat_share": 0.2}
+MEASURES = {"word_length": 0.8, "symbol_share": 0.05, "dup_line_share": 0.05, "repeat_share": 0.05}
+#: Measures that are zero in most texts: their middle half says nothing, so the usual range leaves out a hundredth on each side.
+MOSTLY_ZERO = {"dup_line_share", "repeat_share"}
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
 
 
@@ -67,8 +69,9 @@ def judge(docs: DataFrame, spread: float = 3.0, least: int = 200) -> DataFrame:
     ``base_failed`` marks texts of under 10 words, or with over a fifth of their
     words in repeated five-word windows.  Among the others, a measure fails if
     it lies further outside the middle half of its language and source than
-    ``spread`` times that half's width and the measure's own least room.  Short
-    texts vary more and get more room.  Groups of under ``least`` texts use their language's quantiles,
+    ``spread`` times that half's width and the measure's own least room.  Repeated
+    lines and words are rare, so those two fail if they lie further above 99 % of
+    the texts than their least room.  Short texts vary more and get more room.  Groups of under ``least`` texts use their language's quantiles,
     and languages of under ``least`` those of all texts.  NULL languages and
     sources are groups of their own; a NULL text has no words; repeated rows
     keep a row each.
@@ -90,8 +93,8 @@ def judge(docs: DataFrame, spread: float = 3.0, least: int = 200) -> DataFrame:
         own = sketches.groupBy(*keys).agg(F.sum("n").alias("n"), *(F.kll_merge_agg_double(m).alias(m) for m in MEASURES))
         fences = []
         for m, least_room in MEASURES.items():
-            low, high = (F.kll_sketch_get_quantile_double(m, F.lit(q)) for q in (0.25, 0.75))
-            room = F.greatest(spread * (high - low), F.lit(least_room))
+            low, high = (F.kll_sketch_get_quantile_double(m, F.lit(q)) for q in ((0.01, 0.99) if m in MOSTLY_ZERO else (0.25, 0.75)))
+            room = F.lit(least_room) if m in MOSTLY_ZERO else F.greatest(spread * (high - low), F.lit(least_room))
             fences.append(F.struct(low.alias("low"), high.alias("high"), room.alias("room")).alias(m))
         return own.select(*keys, F.when(F.col("n") >= least, F.struct(*fences)).alias(f"by_{len(keys)}"))
 

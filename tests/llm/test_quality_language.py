@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -43,6 +44,20 @@ def test_verdicts_follow_quality(spark, tables_dir):
     assert kept[1] > 0.98 and kept[0] < 0.3, kept
 
 
+def test_repetition_is_judged_by_its_group(spark):
+    r = random.Random(1)
+    say = lambda n: [f"w{r.randrange(10**5):05}" for _ in range(n)]
+    # texts made up for the test; the last two repeat more than the others, but pass the fixed rules
+    texts = ["\n".join(" ".join(say(4)) for _ in range(50)) for _ in range(300)]
+    same, passage = " ".join(say(4)), say(15)
+    texts.append("\n".join(same if i % 5 == 0 else " ".join(say(4)) for i in range(50)))
+    texts.append(" ".join(say(70) + passage + say(70) + passage + say(30)))
+    docs = spark.createDataFrame([(i, t, "en", "a") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    got = quality.judge(docs)
+    assert got.where("base_failed").count() == 0
+    assert {x["doc_id"] for x in got.where("not kept").collect()} == {300, 301}
+
+
 def test_languages(spark, tables_dir):
     folder = tables_dir.replace("sf0.01", "sf0.1")
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
