@@ -63,10 +63,10 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100, id_column: str =
     """Drop each byte covered by a ``length``-byte string that also starts earlier.
 
     Earlier is a smaller id or an earlier place in the same text; strings never
-    cross documents and are judged on the input.  Rank pairs at growing offsets
-    name ever longer strings, and places whose name is unique leave at once:
-    first names of the leading bytes at sampled places, then pairs of whole
-    strings around them, then single strings where those differ.
+    cross documents and are judged on the input.  Strings are named by hashes
+    that double in length, and found by :func:`repeated_spans`: runs of strings
+    are filed under a shorter string inside them, and those whose shorter string
+    is unique leave at once.
 
     Adds a struct column ``dedup`` (replacing one of that name) with ``kept``
     (the remaining bytes, which may cut a character), ``n_bytes``, ``n_removed``
