@@ -92,15 +92,16 @@ def portions(batches: Iterable[pa.RecordBatch], column: int, size: int = 1 << 23
             i = j
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def words(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First and one-past-last byte of every word, and where each row's words begin.
 
-    Words are runs of bytes other than space and the control characters from
-    tab to carriage return; no word crosses from one row into the next.
+    Words are runs of bytes outside ``gaps``, by default other than space and
+    the control characters from tab to carriage return; no word crosses from one
+    row into the next.
     """
     lo, hi = offsets[0], offsets[-1]
     full = np.zeros(hi - lo + 2, bool)
-    np.logical_not(IS_SPACE[data[lo:hi]], out=full[1:-1])
+    np.logical_not(gaps[data[lo:hi]], out=full[1:-1])
     edge = np.zeros(hi - lo + 1, bool)
     edge[offsets - lo] = True
     first = np.flatnonzero(full[1:] & (edge | ~full[:-1])) + lo

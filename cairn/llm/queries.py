@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cairn.llm import chat, language_id, quality, toxicity, warc
 from cairn.llm.decontamination import find_leaks
+from cairn.llm.lexical_search import search
 from cairn.llm.sentencepiece_fst import encode_texts
 from cairn.llm.simhash_dedup import near_duplicates
 from cairn.llm.suffix_dedup import remove_repeated_strings
@@ -108,3 +109,8 @@ def chat_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation with its roles repaired, rendered for training."""
     ship_package(spark)
     return chat.format_conversations(read_table(spark, tables_dir, "conversations"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, by weighted terms."""
+    return search(_documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
