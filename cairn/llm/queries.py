@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import chat, language_id, quality, toxicity, warc
+from cairn.llm import chat, language_id, minhash_dedup, quality, toxicity, warc
 from cairn.llm.decontamination import find_leaks
 from cairn.llm.lexical_search import search
 from cairn.llm.sentencepiece_fst import encode_texts
@@ -114,3 +114,9 @@ def chat_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50 documents that match each benchmark item best, by weighted terms."""
     return search(_documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
+
+
+def similar_text_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the group of texts that share at least 85 % of their 5-word shingles, and whether it stands for it."""
+    found = minhash_dedup.near_duplicates(_documents(spark, tables_dir), percent=85)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))

@@ -97,7 +97,7 @@ def deal(prints: np.ndarray, tree: list, radius: int) -> tuple[np.ndarray, np.nd
     return np.concatenate(rows), np.concatenate(leaves)
 
 
-def _merge(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     """Give linked rows the lowest label of either, in place."""
     while True:
         a, b = labels[left], labels[right]
@@ -123,7 +123,7 @@ def components(prints: np.ndarray, radius: int, block: int = 256) -> np.ndarray:
             part = own[at : at + block]
             i, j = np.nonzero(np.bitwise_count(prints[part][:, None] ^ prints[own[at:]][None, :]) <= radius)
             apart = i < j
-            _merge(labels, part[i[apart]], own[at:][j[apart]])
+            merge_labels(labels, part[i[apart]], own[at:][j[apart]])
     return labels
 
 
