@@ -33,12 +33,13 @@ from cairn.llm.simhash_dedup import connected, merge_labels
 class Signatures:
     """Shape of the signatures: ``chunks`` of ``width`` 16-bit symbols, with ``errors`` allowed in each.
 
-    With the defaults, texts of similarity 0.85 differ in 14 of 96 symbols on
-    average; more than the 31 that are found without fail happen less than once
-    in 20,000 pairs, and most of those still share a key.
+    With the defaults, texts of similarity 0.85 differ in 9 of 60 symbols on
+    average.  All pairs that differ in up to ``radius`` symbols share a key, and
+    so do most of those beyond: the chance that a pair of that similarity shares
+    none is about 3 in 10 million.
     """
 
-    chunks: int = 16
+    chunks: int = 10
     width: int = 6
     errors: int = 1
 
@@ -47,15 +48,20 @@ class Signatures:
         """Differing symbols up to which all pairs are found."""
         return (self.errors + 1) * self.chunks - 1
 
+    @property
+    def reach(self) -> int:
+        """Differing symbols up to which texts that share a key are compared in full."""
+        return max(self.radius, self.chunks * self.width * 2 // 5)
+
     @cached_property
     def _factors(self) -> np.ndarray:
-        return mix(np.arange(1, self.chunks * self.width + 1, dtype=np.uint64)) | np.uint64(1)
+        return (mix(np.arange(1, self.chunks * self.width + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
     def sign(self, hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """One signature for each non-empty set of shingle hashes."""
-        out = np.empty((len(starts), self.chunks * self.width), np.uint16)
+        out, short = np.empty((len(starts), self.chunks * self.width), np.uint16), (hashes >> np.uint64(32)).astype(np.uint32)
         for k, factor in enumerate(self._factors):
-            out[:, k] = mix(np.minimum.reduceat(hashes * factor, starts)) & np.uint64(0xFFFF)
+            out[:, k] = mix(np.minimum.reduceat(short * factor, starts).astype(np.uint64)) & np.uint64(0xFFFF)
         return out
 
     def keys(self, signatures: np.ndarray) -> np.ndarray:
@@ -87,8 +93,9 @@ def shingles(column: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     for k in range(length):
         inside = at + k < rows[row + 1]
         names = np.where(inside, pair(names, symbols[np.where(inside, at + k, 0)]), names) if len(symbols) else names
-    order = np.lexsort((names, row))
-    row, names = row[order], names[order]
+    bounds = np.append(0, np.cumsum(count)).tolist()
+    for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+        names[a:b].sort()
     new = np.ones(len(row), bool)
     new[1:] = (row[1:] != row[:-1]) | (names[1:] != names[:-1])
     return names[new], np.searchsorted(row[new], np.arange(len(n) + 1))
@@ -229,11 +236,11 @@ def near_duplicates(
     rows = saved(signed(texts, shape, shingle))
     nodes = saved(rows.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("head"), F.any_value("signature").alias("signature")))
     close = saved(shared_keys(nodes, shape)).join(nodes.select("node", "signature"), "node")
-    loose = connected(links_within(close, "key", by_signature(shape.radius), 4 * most))
+    loose = connected(links_within(close, "key", by_signature(shape.reach), 4 * most))
     loose = loose.select(F.col("id").alias("node"), F.col("component").alias("loose"))
     loose = saved(loose.unionByName(loose.select(F.col("loose").alias("node"), "loose").distinct()))
 
-    wanted = loose.join(nodes.select("node", F.col("head").alias("doc_id")), "node")
+    wanted = saved(loose.join(nodes.select("node", F.col("head").alias("doc_id")), "node"))
     named = texts.join(wanted, "doc_id").where(_set_name(shingle)(F.col("text")) == F.col("node")).dropDuplicates(["node"])
     named = saved(named.select("loose", "node", "text"))
     links = connected(links_within(named, "loose", by_shingles(percent, shingle), most, 1 + F.octet_length("text") / 8192))
