@@ -31,3 +31,16 @@ def ship_package(spark: SparkSession) -> None:
     )
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def prepare_for_texts(spark: SparkSession) -> None:
+    """Make a session ready for Python functions over long texts.
+
+    Ships the package, and keeps Arrow batches small, since a batch of many long
+    texts fills the memory that executors share with their Python workers.  A
+    batch size that the session sets already stays.
+    """
+    ship_package(spark)
+    size = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if size not in spark.conf.getAll:
+        spark.conf.set(size, 4 << 20)
