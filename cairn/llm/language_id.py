@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cairn.llm.arrays import IS_SPACE, flat, portions
+from cairn.llm.repeats import sampled
 
 BUCKETS = 1 << 16
 
@@ -82,7 +83,7 @@ def fit(docs: DataFrame, max_texts: int = 6000, draws: int = 256, width: int = 1
             packed = [row.tobytes() for row in buckets[at].astype(np.int32)]
             yield pa.record_batch([batch.column(1).take(pa.array(full)), pa.array(packed, pa.binary())], ["lang", "buckets"])
 
-    taken = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20))).limit(2 * max_texts)
+    taken = docs.where(sampled("text", share)).limit(2 * max_texts)
     rows = taken.mapInArrow(draw, "lang string, buckets binary").toPandas().sort_values(["lang", "buckets"])
     if rows.empty:
         return Model(["und"], np.zeros((1, BUCKETS)))

@@ -243,7 +243,7 @@ def near_duplicates(
     wanted = saved(loose.join(nodes.select("node", F.col("head").alias("doc_id")), "node"))
     named = texts.join(wanted, "doc_id").where(_set_name(shingle)(F.col("text")) == F.col("node")).dropDuplicates(["node"])
     named = saved(named.select("loose", "node", "text"))
-    links = connected(links_within(named, "loose", by_shingles(percent, shingle), most, 1 + F.octet_length("text") / 8192))
+    links = connected(links_within(named, "loose", by_shingles(percent, shingle), most, 1 + F.octet_length("text") / 4096))
     groups = nodes.join(links, nodes["node"] == links["id"], "left").select("node", "head", F.coalesce("component", "node").alias("group"))
     groups = saved(groups)
     heads = groups.groupBy("group").agg(F.min("head").alias("component_id"))
@@ -254,6 +254,7 @@ def near_duplicates(
 
 def _set_name(shingle: int):
     def name(text: pa.Array) -> pa.Array:
-        return pa.array(set_names(*shingles(text, shingle)).view(np.int64))
+        parts = portions([pa.record_batch([text], ["text"])], 0, 1 << 21)
+        return pa.array(np.concatenate([np.empty(0, np.uint64), *[set_names(*shingles(p.column(0), shingle)) for p in parts]]).view(np.int64))
 
     return F.arrow_udf(name, "long")

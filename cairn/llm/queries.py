@@ -14,12 +14,12 @@ from cairn.llm.sentencepiece_fst import encode_texts
 from cairn.llm.simhash_dedup import near_duplicates
 from cairn.llm.suffix_dedup import remove_repeated_strings
 from cairn.llm.window_dedup import remove_repeated_windows
-from cairn.session import ship_package
+from cairn.session import prepare_for_texts
 from cairn.sources.tables import fresh_dir, read_table
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ship_package(spark)
+    prepare_for_texts(spark)
     return read_table(spark, tables_dir, "documents")
 
 
@@ -89,25 +89,25 @@ def language_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every page to Zstandard WARC archives, equal ones as revisits, and list the records read back."""
-    ship_package(spark)
+    prepare_for_texts(spark)
     payload = F.coalesce(F.encode("html", "UTF-8"), F.lit(b""))
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url", payload.alias("payload"))
     path = f"{fresh_dir(spark, 'llm')}/archives"
     warc.write_archives(warc.with_revisits(pages), path, warc.train(pages))
     found = warc.read_archives(spark, path, payloads=False)
     return found.select(
-        F.regexp_extract("record_id", r"(-?\d+)$", 1).cast("long").alias("page_id"),
+        F.regexp_extract("record_id", r"(-?\d+)$", 1).try_cast("long").alias("page_id"),
         "payload_bytes",
         "payload_digest",
         "record_type",
-        F.when(F.col("refers_to").isNotNull(), F.regexp_extract("refers_to", r"(-?\d+)$", 1).cast("long")).alias("refers_to"),
+        F.when(F.col("refers_to").isNotNull(), F.regexp_extract("refers_to", r"(-?\d+)$", 1).try_cast("long")).alias("refers_to"),
         "error",
     )
 
 
 def chat_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation with its roles repaired, rendered for training."""
-    ship_package(spark)
+    prepare_for_texts(spark)
     return chat.format_conversations(read_table(spark, tables_dir, "conversations"))
 
 

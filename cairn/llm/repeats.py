@@ -52,6 +52,11 @@ def saved(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def sampled(key: Column | str, share: float) -> Column:
+    """True for about ``share`` of all values of ``key``, however small the share is."""
+    return F.xxhash64(key).cast("double") / 2.0**64 < share - 0.5
+
+
 def _lowest(cores: np.ndarray, width: int) -> np.ndarray:
     """Place of the lowest of every ``width`` neighbouring cores, the first on ties."""
     low = (cores & ~_LOW) | np.arange(len(cores), dtype=np.uint64)
@@ -129,7 +134,7 @@ def repeated_spans(docs: DataFrame, read: Reader, length: int, core: int, within
         return own > head if within else F.col("doc_id") > head["doc_id"]
 
     runs = docs.mapInArrow(_runs(read, length, core), "doc_id long, core long, content long, start long, windows int")
-    shared = runs.groupBy("core").count().where("count > 1").select("core")
+    shared = saved(runs.groupBy("core").count().where("count > 1").select("core"))
     runs = saved(runs.join(shared, "core", "left_semi"))
     heads = runs.groupBy("core", "content").agg(F.min(F.struct("doc_id", "start")).alias("head"))
     mixed = heads.groupBy("core").agg((F.count("*") > 1).alias("mixed"))

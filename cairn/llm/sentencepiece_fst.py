@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from functools import lru_cache
+from collections.abc import Iterator
 from math import inf
 
 import numpy as np
@@ -96,6 +96,8 @@ class Transducer:
                     i += 1
                 else:
                     k += 1
+        if len(self._fits) > 200_000:
+            self._fits.clear()
         self._fits[left, right] = found
         return found
 
@@ -166,7 +168,7 @@ class Transducer:
             if found is None:
                 found = array("i", self._only(unit) if self.merges else self._cheapest(unit)).tobytes()
                 if len(unit) <= 40:
-                    if len(known) > 100_000:
+                    if len(known) > 50_000:
                         known.clear()
                     known[unit] = found
             out.append(found)
@@ -178,12 +180,6 @@ class Transducer:
         return text[1:] if self.prefix and text.startswith(" ") else text
 
 
-@lru_cache(1)
-def _machine(model: bytes) -> Transducer:
-    """One transducer per Python worker, so that later tasks find its known units."""
-    return Transducer(model)
-
-
 def encode_texts(docs: DataFrame, model: bytes, text_column: str = "text") -> DataFrame:
     """Add to each row ``piece_ids``, ``n_pieces`` and whether decoding gives the text again (``round_trip``).
 
@@ -193,8 +189,13 @@ def encode_texts(docs: DataFrame, model: bytes, text_column: str = "text") -> Da
     """
     names = [c for c in docs.columns if c not in ("piece_ids", "n_pieces", "round_trip")]
 
-    def per_batch(text: pa.Array) -> pa.Array:
-        machine, ids, same = _machine(model), [], []
+    def per_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        machine = Transducer(model)  # goes with the task, since workers live on
+        for text in batches:
+            yield coded(machine, text)
+
+    def coded(machine: Transducer, text: pa.Array) -> pa.Array:
+        ids, same = [], []
         for t in text:
             own = machine.encode(t.as_py())
             ids.append(own)
@@ -203,6 +204,6 @@ def encode_texts(docs: DataFrame, model: bytes, text_column: str = "text") -> Da
         lists = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(ids) if ids else np.empty(0, np.int32)))
         return pa.StructArray.from_arrays([lists, pa.array(same, pa.bool_())], ["ids", "same"])
 
-    coded = F.arrow_udf(per_batch, "ids array<int>, same boolean")(F.col(text_column))
-    rows = docs.select(*names, coded.alias("_coded"))
+    found = F.arrow_udf(per_task, "ids array<int>, same boolean")(F.col(text_column))
+    rows = docs.select(*names, found.alias("_coded"))
     return rows.select(*names, F.col("_coded.ids").alias("piece_ids"), F.size("_coded.ids").alias("n_pieces"), F.col("_coded.same").alias("round_trip"))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cairn.llm.arrays import portions
+from cairn.llm.repeats import sampled
 
 #: Letters that a sign may stand for.
 SIGNS = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "£": "l"}
@@ -178,7 +179,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 12_000, max_word
     model = Model(-np.log(counts / counts.sum(axis=2, keepdims=True)))
     labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     share = min(1.0, max_labelled / max(1, labels.count()))
-    taken = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    taken = labels.where(sampled("doc_id", share))
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, 0):
@@ -187,7 +188,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 12_000, max_word
             yield pa.record_batch([batch.column(1), pa.array(keys, pa.string()), pa.array(rows, pa.list_(pa.string()))], ["toxic", "copy", "words"])
 
     rows = docs.join(F.broadcast(taken), "doc_id").select("text", F.col("toxic").cast("int")).mapInArrow(words, "toxic int, copy string, words array<string>")
-    rows = rows.groupBy("copy").agg(F.max_by("words", F.size("words")).alias("words"), F.max("toxic").alias("toxic"))
+    rows = rows.groupBy("copy").agg(F.max(F.struct(F.size("words"), F.array_sort("words").alias("words")))["words"].alias("words"), F.max("toxic").alias("toxic"))
     rows = rows.persist()
     half = F.crc32("copy") % 2 == 0
     model.weights = {r["word"]: r["weight"] for r in _lexicon(rows, max_words).collect()}

@@ -39,3 +39,12 @@ def test_rows_with_missing_or_shared_ids(spark, tmp_path):
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
     assert sorted(map(tuple, clean.collect()), key=str) == sorted([x for x in rows if item not in x[1]], key=str)
+
+
+def test_shared_ids_keep_their_own_text(spark, tmp_path):
+    r = random.Random(4)
+    once, twice = (" ".join(f"{r.choice('bcdfgklm')}{r.randrange(10**6)}" for _ in range(60)) for _ in range(2))
+    rows = [(1, twice), (2, once), (2, twice), (None, once[::-1])]  # made-up texts; two rows share an id
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long").coalesce(1)
+    kept = corpus_pipeline.cut_repeated_strings(spark, docs, str(tmp_path)).collect()
+    assert {r["text"] for r in kept} == {twice, once, "", once[::-1]}

@@ -85,3 +85,12 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_windows(docs).count() == 0
     assert remove_repeated_strings(docs).count() == 0
+
+
+def test_small_shares_still_sample(spark):
+    from cairn.llm.repeats import sampled
+
+    rows = spark.range(2_000_000)
+    for share in (1e-5, 0.25, 1.0):
+        n = rows.where(sampled("id", share)).count()
+        assert abs(n - 2_000_000 * share) <= 4 * (2_000_000 * share) ** 0.5
