@@ -18,27 +18,31 @@ from cairn.llm.repeats import saved
 from cairn.llm.sentencepiece_fst import encode_texts
 from cairn.llm.simhash_dedup import near_duplicates
 from cairn.llm.suffix_dedup import as_text, remove_repeated_strings
-from cairn.session import ship_package
+from cairn.session import prepare_for_texts
 from cairn.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that score under 0.7 for toxicity."""
-    ship_package(spark)
+    prepare_for_texts(spark)
     return toxicity.without_toxic(docs, toxicity.fit(docs, read_table(spark, tables_dir, "labels")))
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique ``row_key``, written so that every read sees the same keys.
+    """``docs`` with a unique ``row_key``.
 
-    Document ids can be missing or shared, so they don't tell rows apart.
+    It is the document id where every row has one of its own.  Otherwise rows are
+    numbered, and written so that every read sees the same numbers.
     """
+    unclear = docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1 or doc_id is null")
+    if unclear.isEmpty():
+        return docs.withColumn("row_key", F.col("doc_id").cast("long"))
     return saved(docs.withColumn("row_key", F.monotonically_increasing_id()))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group; one without an id stays only if none has any."""
-    ship_package(spark)
+    prepare_for_texts(spark)
     rows = with_row_key(docs)
     groups = near_duplicates(rows, id_column="row_key").select(F.col("doc_id").alias("row_key"), "component_id")
     groups = saved(groups.join(rows.select("row_key", "doc_id"), "row_key"))
@@ -50,15 +54,15 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents without the 100-byte strings that occur earlier."""
-    ship_package(spark)
-    found = remove_repeated_strings(docs).withColumn("text", F.when(F.col("text").isNotNull(), as_text("dedup.kept")))
+    prepare_for_texts(spark)
+    found = remove_repeated_strings(with_row_key(docs), id_column="row_key").withColumn("text", F.when(F.col("text").isNotNull(), as_text("dedup.kept")))
     size = F.length("text").cast(docs.schema["n_chars"].dataType)
     return found.withColumn("n_chars", size).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without a benchmark item."""
-    ship_package(spark)
+    prepare_for_texts(spark)
     rows = with_row_key(docs)
     leaks = find_leaks(rows.select(F.col("row_key").alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
     leaks = leaks.select(F.col("doc_id").alias("row_key")).distinct()
@@ -67,7 +71,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Piece ids of every document."""
-    ship_package(spark)
+    prepare_for_texts(spark)
     return encode_texts(docs, sentencepiece_model()).drop("text")
 
 
