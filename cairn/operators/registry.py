@@ -261,26 +261,12 @@ def finalize_decisions(staged: DataFrame, metadata: DataFrame) -> DataFrame:
     )
 
 
-def finalized_metadata(decisions: DataFrame, metadata: DataFrame, now: dt.datetime | None = None) -> DataFrame:
-    """The next metadata snapshot: inserted and improved experiments take the best staged row."""
+def metadata_changes(decisions: DataFrame, now: dt.datetime | None = None) -> DataFrame:
+    """The metadata rows of inserted and improved experiments, from their best staged row."""
     now = now or dt.datetime(1970, 1, 1)
-    cols = metadata.columns
-    changed = decisions.where(F.col("action") != "keep")
-    fresh = changed.select(
+    return decisions.where(F.col("action") != "keep").select(
         "experiment_name",
         F.col("b.model_name").alias("model_core_name"),
-        F.col("b.experimenter").alias("experimenter"),
-        F.col("b.version").alias("version"),
-        F.col("b.train_mae").alias("train_mae"),
-        F.col("b.val_mae").alias("val_mae"),
-        F.col("b.train_mse").alias("train_mse"),
-        F.col("b.val_mse").alias("val_mse"),
+        *[F.col(f"b.{c}").alias(c) for c in ("experimenter", "version", "train_mae", "val_mae", "train_mse", "val_mse")],
         F.lit(now).cast("timestamp").alias("created_at"),
     )
-    kept = metadata.join(changed.select("experiment_name"), "experiment_name", "left_anti")
-    return kept.select(*cols).unionByName(fresh.select(*cols))
-
-
-def purged_staging(staged: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The staging area without the rows of finalised experiments."""
-    return staged.join(decisions.select("experiment_name"), "experiment_name", "left_anti")

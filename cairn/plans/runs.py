@@ -2,11 +2,24 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators import registry, runs as run_ops
-from cairn.sources.tables import read_table, work_dir
+from cairn.sources import io
+from cairn.sources.state import State, state_of
+from cairn.sources.tables import fresh_dir, read_table, work_dir
+
+# The tables that promotion, retention and finalisation change.
+REGISTRY_TABLES = ("champions", "staged_trials", "model_metadata")
+
+
+def registry_state(spark: SparkSession, tables_dir: str, root: str | None = None) -> State:
+    """The registry and staging area kept at ``root``, or new ones that start as the given tables."""
+    root = root or fresh_dir(spark, "registry")
+    return state_of(spark, root, {t: f"{tables_dir.rstrip('/')}/{t}.parquet" for t in REGISTRY_TABLES})
 
 
 def run_metrics_long(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,9 +72,22 @@ def experiment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def staged_top_k(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
-    """The best k staged trials of each experiment, the ones retention keeps."""
-    return registry.staged_top_k(read_table(spark, tables_dir, "staged_trials"), k)
+def staged_top_k(spark: SparkSession, tables_dir: str, k: int = 3, state: State | None = None) -> DataFrame:
+    """Prune the staging area to the best k trials of each experiment, and return those.
+
+    Trials without a validation error can't be ranked and stay.
+    """
+    state = state or registry_state(spark, tables_dir)
+    staged = state.read("staged_trials")
+    kept = registry.staged_top_k(staged, k)
+
+    def prune(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        now = tables["staged_trials"]
+        left = registry.pruned_staging(now, k)
+        return {"staged_trials": left} if left.count() < now.count() else {}
+
+    state.change(prune)
+    return kept
 
 
 def checkpoint_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,21 +95,54 @@ def checkpoint_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry.checkpoint_metrics(read_table(spark, tables_dir, "staged_trials"))
 
 
-def experiment_finalize(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Finalisation decisions for every staged experiment with a scored trial."""
-    d = registry.finalize_decisions(
-        read_table(spark, tables_dir, "staged_trials"), read_table(spark, tables_dir, "model_metadata")
-    )
-    return d.drop("b")
+def experiment_finalize(
+    spark: SparkSession, tables_dir: str, state: State | None = None, now: dt.datetime | None = None
+) -> DataFrame:
+    """Move each staged experiment's best trial to the stored records, purge its staged rows, and return the decisions.
+
+    Records and staging area change together, so no experiment is ever missing
+    from both.
+    """
+    state = state or registry_state(spark, tables_dir)
+    decisions = registry.finalize_decisions(state.read("staged_trials"), state.read("model_metadata"))
+
+    def finalize(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        staged, metadata = tables["staged_trials"], tables["model_metadata"]
+        decided = registry.finalize_decisions(staged, metadata)
+        if decided.isEmpty():
+            return {}
+        changes = registry.metadata_changes(decided, now or dt.datetime.now())
+        keys = ["experiment_name"]
+        return {
+            "model_metadata": io.upsert(metadata, changes, keys, [c for c in metadata.columns if c not in keys]),
+            "staged_trials": io.purge(staged, decided, keys),
+        }
+
+    state.change(finalize)
+    return decisions.drop("b")
 
 
 def champion_promotion(
-    spark: SparkSession, tables_dir: str, strict: bool = False, default_metric: str = "mae"
+    spark: SparkSession,
+    tables_dir: str,
+    strict: bool = False,
+    default_metric: str = "mae",
+    state: State | None = None,
+    now: dt.datetime | None = None,
 ) -> DataFrame:
-    """Insert, update or keep decisions of every experiment's best run against its champion."""
-    return registry.promotion_decisions(
-        read_table(spark, tables_dir, "runs"), read_table(spark, tables_dir, "champions"), strict, default_metric
-    )
+    """Promote every experiment's best run that beats its champion, and return the decisions."""
+    state = state or registry_state(spark, tables_dir)
+    runs = read_table(spark, tables_dir, "runs")
+    decisions = registry.promotion_decisions(runs, state.read("champions"), strict, default_metric)
+
+    def promote(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        champions = tables["champions"]
+        decided = registry.promotion_decisions(runs, champions, strict, default_metric)
+        after = registry.promoted_registry(champions, decided, now=now or dt.datetime.now())
+        return {} if after.subtract(champions).isEmpty() else {"champions": after}
+
+    state.change(promote)
+    return decisions
 
 
 def distinct_requests(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
