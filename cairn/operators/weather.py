@@ -31,10 +31,10 @@ ITEM_FIELDS = {
 # Item field whose blank value means "no rain" rather than "missing".
 BLANK_IS_ZERO = "rn"
 
-# The part of the page envelope we read; other fields are ignored.
+# The part of the page envelope we read, and the mark set behind it; other fields are ignored.
 PAGE_SCHEMA = (
     "struct<response: struct<header: struct<resultCode: string>, "
-    "body: struct<items: struct<item: array<map<string, string>>>>>>"
+    "body: struct<items: struct<item: array<map<string, string>>>>>, end_mark: string>"
 )
 
 # Status and result code of a usable page.
@@ -53,9 +53,12 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     A page is good when the HTTP status is 200 and the body is JSON whose
     result code is '00' and whose item list is an array.
     """
-    # As the only element of an array, so that text after the page's JSON makes it bad.
-    docs = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<{PAGE_SCHEMA}>")
-    doc = F.when(F.size(docs) == 1, docs[0])
+    # As the first of two array elements, with its own hash as the second, so
+    # that any text after the page's JSON makes it bad.
+    mark = F.sha2("body", 256)
+    text = F.concat(F.lit("["), "body", F.lit(',{"end_mark":"'), mark, F.lit('"}]'))
+    docs = F.from_json(text, f"array<{PAGE_SCHEMA}>")
+    doc = F.when(F.get(docs, F.lit(1))["end_mark"] == mark, F.get(docs, F.lit(0)))
     items = doc["response"]["body"]["items"]["item"]
     good = (
         (F.col("http_status") == OK_STATUS)

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.operators import digits, neighbors, validation
+from cairn.sources import files, io
 from cairn.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # The dataset version the classifier and its explanations are pinned to.
 EXP_NAME = "digits"
 VERSION = 3
@@ -21,8 +26,9 @@ def catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "dataset_versions")
 
 
-def digit_image_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One verdict per image: a usable label and exactly 784 pixels in range."""
+def digit_image_validate(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """One verdict per image; rows without a usable label and exactly 784 pixels in range go to the ``quarantine`` folder."""
+    io.set_aside(digits.quarantined_images(images(spark, tables_dir)), "digit_images", quarantine)
     return digits.image_verdicts(images(spark, tables_dir))
 
 
@@ -37,22 +43,46 @@ def class_mean_intensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return digits.class_mean_intensity(digits.valid_images(images(spark, tables_dir)), catalog(spark, tables_dir))
 
 
+def dataset_version_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered versions that lack a train or a valid file."""
+    return digits.catalog_gaps(catalog(spark, tables_dir))
+
+
+def report_gaps(catalogue: DataFrame) -> None:
+    """Log every registered version that lacks a train or a valid file."""
+    for row in digits.catalog_gaps(catalogue).orderBy("exp_name", "version").toLocalIterator():
+        log.warning("%s version %s has no %s file and is not loaded", *row)
+
+
 def dataset_version_load(
     spark: SparkSession, tables_dir: str, exp_name: str = EXP_NAME, version: int = VERSION
 ) -> DataFrame:
-    """All image rows of a registered version, tagged with split; empty if a split is missing."""
+    """All image rows of a registered version, tagged with split; reported and empty if a split is missing."""
+    wanted = (F.col("exp_name") == exp_name) & (F.col("version") == version)
+    report_gaps(catalog(spark, tables_dir).where(wanted))
     return digits.load_version(images(spark, tables_dir), catalog(spark, tables_dir), exp_name, version)
 
 
-def dataset_version_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Registered versions that lack a train or a valid file."""
-    return digits.catalog_gaps(catalog(spark, tables_dir))
+def load_registered_files(catalogue: DataFrame, root: str | None = None) -> DataFrame:
+    """Image rows of every complete dataset version, read from its registered CSV files.
+
+    All files are read in one scan, and each row learns its version from the
+    file that it came from.  Versions that lack a split are reported and left
+    out.  With ``root``, files are looked up below it (see ``files.place``)
+    instead of at their registered addresses.
+    """
+    report_gaps(catalogue)
+    rows = digits.complete_versions(catalogue).select("path", "exp_name", "version", "split")
+    places = {row["path"]: files.place(row["path"], root) for row in rows.select("path").distinct().toLocalIterator()}
+    return digits.tag_versions(files.scan_images(catalogue.sparkSession, places), rows).select(
+        "exp_name", "version", "split", "label", "pixels"
+    )
 
 
 def version_split(spark: SparkSession, tables_dir: str, split: str, exp_name: str = EXP_NAME, version: int = VERSION):
     """Valid images of one split of a complete version, one per image_id."""
-    loaded = dataset_version_load(spark, tables_dir, exp_name, version).where(F.col("split") == split)
-    return digits.valid_images(loaded)
+    loaded = digits.load_version(images(spark, tables_dir), catalog(spark, tables_dir), exp_name, version)
+    return digits.valid_images(loaded.where(F.col("split") == split))
 
 
 def digit_knn_accuracy(

@@ -8,27 +8,29 @@ from pyspark.sql import functions as F
 from cairn.models import tabular
 from cairn.models.preprocessing import PopulationStandardScaler
 from cairn.operators import insurance as ins
+from cairn.sources import io
 from cairn.sources.tables import fresh_dir, read_table
 
 
-def insurance_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+def clean_policies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One clean, normalised row per policy: the training population."""
     return ins.clean(read_table(spark, tables_dir, "insurance"))
 
 
-def insurance_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Insurance rows set aside from training, with the reason."""
-    return ins.quarantine(read_table(spark, tables_dir, "insurance"))
+def insurance_clean(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """The training population; rows that can't be used go to the ``quarantine`` folder with the reason."""
+    io.set_aside(ins.quarantine(read_table(spark, tables_dir, "insurance")), "insurance", quarantine)
+    return clean_policies(spark, tables_dir)
 
 
 def insurance_label_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Codes of the categorical columns: sorted distinct values numbered from 0."""
-    return ins.label_encoding(insurance_clean(spark, tables_dir))
+    return ins.label_encoding(clean_policies(spark, tables_dir))
 
 
 def insurance_standard_scaling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """age, bmi and children standardised by the clean table's mean and population deviation."""
-    clean = insurance_clean(spark, tables_dir)
+    clean = clean_policies(spark, tables_dir)
     cols = ins.NUMERIC
     scaler = PopulationStandardScaler(inputCols=cols, outputCols=[f"{c}_z" for c in cols]).fit(clean)
     return scaler.transform(clean).select(ins.KEY, *[f"{c}_z" for c in cols])
@@ -36,22 +38,22 @@ def insurance_standard_scaling(spark: SparkSession, tables_dir: str) -> DataFram
 
 def insurance_holdout_split(spark: SparkSession, tables_dir: str, seed: int = 42, fraction: float = 0.2) -> DataFrame:
     """Seeded 80/20 train/valid split of clean policies by a hash of the key."""
-    return ins.holdout_split(insurance_clean(spark, tables_dir), seed, fraction).select(ins.KEY, "split")
+    return ins.holdout_split(clean_policies(spark, tables_dir), seed, fraction).select(ins.KEY, "split")
 
 
 def insurance_kfold_assign(spark: SparkSession, tables_dir: str, seed: int = 42, k: int = 5) -> DataFrame:
     """Five cross-validation folds of clean policies by a seeded hash."""
-    return ins.kfold_assign(insurance_clean(spark, tables_dir), seed, k).select(ins.KEY, "fold")
+    return ins.kfold_assign(clean_policies(spark, tables_dir), seed, k).select(ins.KEY, "fold")
 
 
 def insurance_fold_transform(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Per fold, codes and scaling fitted on the other folds and applied to all rows."""
-    folded = ins.kfold_assign(insurance_clean(spark, tables_dir), k=k)
+    folded = ins.kfold_assign(clean_policies(spark, tables_dir), k=k)
     return ins.fold_transform(folded, k)
 
 
 def split_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ins.holdout_split(insurance_clean(spark, tables_dir))
+    return ins.holdout_split(clean_policies(spark, tables_dir))
 
 
 def fitted_features(spark: SparkSession, tables_dir: str, save: bool = True):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators import registry, serving, validation
+from cairn.sources import io
 from cairn.sources.tables import read_table
 
 
@@ -14,7 +15,7 @@ def _one_per_request(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.groupBy("request_id").agg(*[F.first(c).alias(c) for c in cols if c != "request_id"])
 
 
-def request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def checked_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every request checked against its endpoint's contract, valid or rejected with a reason."""
     req = read_table(spark, tables_dir, "score_requests")
     checked = validation.validate_requests(req).select("request_id", "endpoint", "received_at", "valid", "error")
@@ -23,16 +24,16 @@ def request_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def rejected_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quarantine: rejected requests with their payload and reason."""
-    req = read_table(spark, tables_dir, "score_requests")
-    checked = validation.validate_requests(req).dropDuplicates(["request_id"])
-    return checked.where(~F.col("valid"))
+def request_validation(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Every request with its verdict; rejected ones go to the ``quarantine`` folder with payload and reason."""
+    rejected = validation.validate_requests(read_table(spark, tables_dir, "score_requests")).where("not valid")
+    io.set_aside(rejected.drop("valid").dropDuplicates(["request_id"]), "requests", quarantine)
+    return checked_requests(spark, tables_dir)
 
 
 def request_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily request counts per endpoint and validation outcome."""
-    v = request_validation(spark, tables_dir)
+    v = checked_requests(spark, tables_dir)
     return v.groupBy(
         "endpoint", F.to_date("received_at").alias("day"), F.coalesce("error", F.lit("ok")).alias("outcome")
     ).agg(F.count(F.lit(1)).alias("requests"))

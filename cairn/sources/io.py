@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cairn.sources.tables import fresh_dir
+
 
 def jdbc_scan(
     spark: SparkSession,
@@ -41,7 +43,7 @@ def jdbc_scan(
     return reader.load()
 
 
-def csv_scan(spark: SparkSession, uri: str, schema: T.StructType | str, header: bool = True) -> DataFrame:
+def csv_scan(spark: SparkSession, uri: str | list[str], schema: T.StructType | str, header: bool = True) -> DataFrame:
     """CSV with a declared schema; the URI scheme picks the file system (local, HDFS, object stores)."""
     return (
         spark.read.schema(schema)
@@ -96,3 +98,8 @@ def write_snapshot(df: DataFrame, path: str) -> str:
     """Write a snapshot to a path that must not exist yet; returns the path."""
     df.write.mode("errorifexists").parquet(path)
     return path
+
+
+def set_aside(rows: DataFrame, name: str, path: str | None = None) -> str:
+    """Write rows that a job can't use, with their reason, and return where: ``path``, or a new quarantine folder."""
+    return write_snapshot(rows, path or f"{fresh_dir(rows.sparkSession, 'quarantine')}/{name}")
