@@ -7,9 +7,12 @@ needs once and score all rows that resolve to it.
 
 from __future__ import annotations
 
-import os
 import re
 
+from pyspark.sql import SparkSession
+
+from cairn.sources.tables import path_exists
+
 
 class ModelStore:
     def __init__(self, root: str):
@@ -19,10 +22,5 @@ class ModelStore:
         safe = re.sub(r"[^A-Za-z0-9._-]+", "_", model_uri).strip("_")
         return f"{self.root}/{safe}"
 
-    def has(self, model_uri: str) -> bool:
-        p = self.path_for(model_uri)
-        if p.startswith("file:"):
-            p = p[len("file:"):]
-        if "://" in p:
-            return True
-        return os.path.exists(p)
+    def has(self, spark: SparkSession, model_uri: str) -> bool:
+        return path_exists(spark, self.path_for(model_uri))

@@ -36,6 +36,11 @@ def production_rows(champions: DataFrame) -> DataFrame:
     return champions.where(F.col("alias") == PRODUCTION).dropDuplicates(["model_name"])
 
 
+def production_uris(champions: DataFrame) -> list[str]:
+    """Artifact URIs of all production champions."""
+    return [r[0] for r in production_rows(champions).select("model_uri").distinct().orderBy("model_uri").toLocalIterator()]
+
+
 def default_model_name(endpoint: Column, defaults: dict[str, str] = ENDPOINT_DEFAULT_MODEL) -> Column:
     expr = None
     for ep, name in defaults.items():

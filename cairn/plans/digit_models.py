@@ -15,6 +15,7 @@ from cairn.operators import digits as dops
 from cairn.operators import neighbors, registry, validation
 from cairn.plans import digits as dplans
 from cairn.sources import runlog
+from cairn.sources.predictionlog import logged
 from cairn.sources.tables import read_table, work_dir
 
 EXPERIMENT = "digits_main"
@@ -105,12 +106,12 @@ def digit_search(
         scores.sort()
         keep = {tid for _, tid, _ in scores[: math.ceil(len(scores) / 2)]}
         for loss, tid, acc in scores:
-            rows.append((tid, budget, alive[tid]["l1"], float(loss), float(acc), tid in keep))
+            rows.append((tid, budget, alive[tid]["l1"], alive[tid]["seed"], float(loss), float(acc), tid in keep))
         alive = {tid: st for tid, st in alive.items() if tid in keep} if len(alive) > 1 else {}
         budget *= 2
     train.unpersist()
     valid.unpersist()
-    return spark.createDataFrame(rows, "trial_id long, rung int, l1 int, loss double, accuracy double, kept boolean")
+    return spark.createDataFrame(rows, "trial_id long, rung int, l1 int, seed int, loss double, accuracy double, kept boolean")
 
 
 def digit_requests(requests: DataFrame, champions: DataFrame) -> DataFrame:
@@ -148,8 +149,9 @@ def classify_explain(resolved: DataFrame, models: dict, train_pixels: DataFrame)
         )
         parts.append(withx)
     cols = ["request_id", "error", "percentage", "answer", "xai_result", "model_name", "endpoint", "received_at", "pixels"]
-    rest = resolved.where(~ok | F.col("model_uri").isNull() | ~F.col("model_uri").isin(list(models))).select(
-        "request_id", "error",
+    missing = F.col("model_uri").isNull() | ~F.col("model_uri").isin(list(models))
+    rest = resolved.where(~ok | missing).select(
+        "request_id", F.when(ok, F.lit("missing_artifact")).otherwise(F.col("error")).alias("error"),
         F.lit(None).cast("array<double>").alias("percentage"),
         F.lit(None).cast("int").alias("answer"),
         F.lit(None).cast("array<smallint>").alias("xai_result"),
@@ -165,7 +167,7 @@ def load_digit_models(spark: SparkSession, uris, store_root: str) -> dict:
     store = ModelStore(store_root)
     out = {}
     for u in uris:
-        if store.has(u):
+        if store.has(spark, u):
             base = store.path_for(u)
             out[u] = (
                 MultilayerPerceptronClassificationModel.load(f"{base}/{CLASSIFIER_DIR}"),
@@ -174,11 +176,13 @@ def load_digit_models(spark: SparkSession, uris, store_root: str) -> dict:
     return out
 
 
-def digit_classify_explain_with(spark: SparkSession, tables_dir: str, store_root: str) -> DataFrame:
-    """Classify digit requests with the champions' classifiers found in a model store."""
+def digit_classify_explain_with(spark: SparkSession, tables_dir: str, store_root: str, log: str | None = None) -> DataFrame:
+    """Classify digit requests with the champions' classifiers found in a model store, and log each once."""
     champions = read_table(spark, tables_dir, "champions")
     resolved = digit_requests(read_table(spark, tables_dir, "score_requests"), champions)
-    uris = [r.model_uri for r in registry.production_rows(champions).select("model_uri").distinct().collect()]
-    models = load_digit_models(spark, uris, store_root)
+    models = load_digit_models(spark, registry.production_uris(champions), store_root)
     train = dplans.version_split(spark, tables_dir, "train").select("image_id", "pixels")
-    return classify_explain(resolved, models, train)
+    pinned = (F.col("exp_name") == dplans.EXP_NAME) & (F.col("version") == dplans.VERSION) & (F.col("split") == "train")
+    means = dplans.class_mean_intensity(spark, tables_dir).where(pinned)
+    means = means.select(F.col("label").alias("answer"), F.col("mean_intensity").alias("class_intensity"))
+    return logged(classify_explain(resolved, models, train), ["answer", "percentage"], log, means)

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.models import forecast as fc
+from cairn.models import served
 from cairn.models.search import Choice, LogUniform, draw_trials
 from cairn.models.store import ModelStore
 from cairn.operators import registry, timeseries, validation
 from cairn.plans import weather
 from cairn.sources import runlog
+from cairn.sources.predictionlog import logged
 from cairn.sources.tables import read_table, work_dir
 
 EXPERIMENT = "forecast_main"
@@ -65,7 +69,7 @@ def save_and_log(spark: SparkSession, model: fc.RidgeForecaster, metrics: dict,
     rec = runlog.run_record(experiment, params, metrics, trial_id=trial_id)
     store = ModelStore(work_dir(spark, "models"))
     uri = f"runs:/{rec['run_id']}/model"
-    model.save(store.path_for(uri))
+    served.publish(spark, store, uri, model)
     rec["model_uri"] = uri
     runlog.log_runs(spark, [rec], work_dir(spark, "runlog"))
     return rec
@@ -122,42 +126,15 @@ def temperature_requests(requests: DataFrame, champions: DataFrame) -> DataFrame
     return resolved.withColumn("error", F.coalesce(F.col("_verr"), F.col("error"))).drop("_verr")
 
 
-def score_forecasts(resolved: DataFrame, models: dict[str, fc.RidgeForecaster]) -> DataFrame:
-    """Forecast valid requests with the model of their resolved URI.
-
-    Each distinct URI's model scores only its own rows; the union covers all.
-    Rows with an error get a NULL forecast.
-    """
-    parts = []
-    ok = F.col("error").isNull()
-    for uri, model in models.items():
-        sel = resolved.where(ok & (F.col("model_uri") == uri))
-        parts.append(sel.withColumn("forecast", model.predict_column("series")))
-    known = list(models)
-    rest = resolved.where(~ok | ~F.col("model_uri").isin(known) | F.col("model_uri").isNull()).withColumn(
-        "forecast", F.lit(None).cast("array<double>")
-    )
-    out = rest
-    for p in parts:
-        out = out.unionByName(p)
+def score_forecasts(resolved: DataFrame, models: Iterable[dict[str, served.Artifact]]) -> DataFrame:
+    """Forecast valid requests with the model of their resolved URI; rows with an error get a NULL forecast."""
+    out = served.predict(resolved, models, "series", "forecast")
     return out.select("request_id", "model_name", "error", "forecast", "endpoint", "received_at")
 
 
-def production_uris(champions: DataFrame, endpoint_models: list[str]) -> list[str]:
-    """Artifact URIs of the production champions of the given model names (registry rows only)."""
-    prod = registry.production_rows(champions).where(F.col("model_name").isin(endpoint_models))
-    return [r.model_uri for r in prod.select("model_uri").distinct().collect()]
-
-
-def load_models(spark: SparkSession, uris: list[str], store_root: str) -> dict[str, fc.RidgeForecaster]:
-    store = ModelStore(store_root)
-    return {u: fc.RidgeForecaster.load(store.path_for(u)) for u in uris if store.has(u)}
-
-
-def forecast_scoring_with(spark: SparkSession, tables_dir: str, store_root: str) -> DataFrame:
-    """Score temperature requests with the champions' forecasters found in a model store."""
+def forecast_scoring_with(spark: SparkSession, tables_dir: str, store_root: str, log: str | None = None) -> DataFrame:
+    """Score temperature requests with the champions' forecasters found in a model store, and log each once."""
     champions = read_table(spark, tables_dir, "champions")
     resolved = temperature_requests(read_table(spark, tables_dir, "score_requests"), champions)
-    names = [r.model_name for r in resolved.select("model_name").distinct().collect() if r.model_name]
-    models = load_models(spark, production_uris(champions, names), store_root)
-    return score_forecasts(resolved, models)
+    models = served.stored(spark, ModelStore(store_root), registry.production_uris(champions))
+    return logged(score_forecasts(resolved, models), ["forecast"], log)

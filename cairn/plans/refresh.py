@@ -49,12 +49,21 @@ def promote(
 
 
 def forecast_refresh(spark: SparkSession, tables_dir: str, threshold: float = 0.01) -> DataFrame:
-    """Ingest new pages behind the drift gate, append, rebuild windows, refit, score and promote."""
+    """Ingest new pages behind the drift gate, append, rebuild windows, refit, score and promote.
+
+    Stops after the ingest, with action 'stop', when no row was accepted: there
+    were no new ones, or the batch has drifted.
+    """
     obs = read_table(spark, tables_dir, "weather_obs")
     ingest_dir = fresh_dir(spark, "streams", "forecast_refresh")
     jobs.weather_ingest(spark, weather_plans.source_path(tables_dir, "weather_pages"), obs, ingest_dir, threshold)
     appended = jobs.ingest_appended(spark, ingest_dir)
     n_new = appended.count()
+    if not n_new:
+        set_aside = jobs.ingest_quarantine(spark, ingest_dir).groupBy("reason").count().orderBy("reason").collect()
+        why = ", ".join(f"{r['count']} rows {r['reason']}" for r in set_aside) or "no new rows"
+        stopped = ("forecast_refresh", forecast.EXPERIMENT, None, None, "mae", None, False, "stop", why)
+        return spark.createDataFrame([stopped], SUMMARY_SCHEMA)
     history_path = fresh_dir(spark, "history") + "/weather_obs"
     new_rows = appended.select(*obs.columns)
     obs.unionByName(new_rows).withColumn("day", F.to_date("time")).write.partitionBy("day").parquet(history_path)
@@ -109,7 +118,7 @@ def digit_refresh(spark: SparkSession, tables_dir: str, trials: int = 4) -> Data
     cfg = reports.where(F.col("trial_id") == best.trial_id).first()
     train = digit_models.normalized_split(spark, tables_dir, "train")
     valid = digit_models.normalized_split(spark, tables_dir, "valid")
-    model = digit_models.fit_classifier(train, cfg.l1)
+    model = digit_models.fit_classifier(train, cfg.l1, seed=cfg.seed)
     from cairn.models import digits as dm
 
     _, metrics = dm.validation_metrics(model, valid)

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cairn.models import served
+from cairn.models.store import ModelStore
 from cairn.operators import digits as dops
 from cairn.operators import registry, validation
 from cairn.plans import digit_models, digits, forecast, insurance_models
@@ -30,14 +32,10 @@ def score_requests(
     ``stores`` maps endpoint to the model-store root of its artifacts.
     """
     spark = requests.sparkSession
-    uris = [r.model_uri for r in registry.production_rows(champions).select("model_uri").distinct().collect()]
+    uris = registry.production_uris(champions)
     parts = []
     if "insurance" in stores:
-        from cairn.models.store import ModelStore
-        from pyspark.ml import PipelineModel
-
-        store = ModelStore(stores["insurance"])
-        models = {u: PipelineModel.load(store.path_for(u)) for u in uris if store.has(u)}
+        models = served.stored(spark, ModelStore(stores["insurance"]), uris)
         ins = insurance_models.score_insurance(insurance_models.insurance_requests(requests, champions), models)
         parts.append(
             ins.select(
@@ -47,7 +45,7 @@ def score_requests(
             )
         )
     if "temperature" in stores:
-        models = forecast.load_models(spark, uris, stores["temperature"])
+        models = served.stored(spark, ModelStore(stores["temperature"]), uris)
         tmp = forecast.score_forecasts(forecast.temperature_requests(requests, champions), models)
         parts.append(
             tmp.select(
@@ -97,23 +95,6 @@ def prediction_log(scored: DataFrame, class_means: DataFrame, exp_name: str = "d
     )
 
 
-def append_log(log: DataFrame, path: str) -> int:
-    """Append log rows whose request_id is not logged yet; returns the rows added."""
-    spark = log.sparkSession
-    from cairn.streaming.jobs import _exists
-
-    fresh = log
-    if _exists(path):
-        seen = spark.read.parquet(path).select("request_id")
-        fresh = log.join(seen, "request_id", "left_anti")
-    fresh = fresh.persist()
-    n = fresh.count()
-    if n:
-        fresh.write.mode("append").parquet(path)
-    fresh.unpersist()
-    return n
-
-
 def scoring_stores_log(spark: SparkSession, tables_dir: str, stores: dict[str, str]) -> DataFrame:
     """The prediction log of all requests, scored with the champions found in ``stores``."""
     champions = read_table(spark, tables_dir, "champions")

@@ -43,11 +43,12 @@ def jdbc_scan(
     return reader.load()
 
 
-def csv_scan(spark: SparkSession, uri: str | list[str], schema: T.StructType | str, header: bool = True) -> DataFrame:
+def csv_scan(spark: SparkSession, uri: str | list[str], schema: T.StructType | str, header: bool = True, sep: str = ",") -> DataFrame:
     """CSV with a declared schema; the URI scheme picks the file system (local, HDFS, object stores)."""
     return (
         spark.read.schema(schema)
         .option("header", str(header).lower())
+        .option("sep", sep)
         .option("mode", "PERMISSIVE")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
