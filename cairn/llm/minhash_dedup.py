@@ -29,6 +29,9 @@ from cairn.llm.repeats import saved
 from cairn.llm.simhash_dedup import connected, merge_labels
 
 
+BITMAP = 26
+
+
 @dataclass(frozen=True)
 class Signatures:
     """Shape of the signatures: ``chunks`` of ``width`` 16-bit symbols, with ``errors`` allowed in each.
@@ -241,7 +244,7 @@ def near_duplicates(
     loose = saved(loose.unionByName(loose.select(F.col("loose").alias("node"), "loose").distinct()))
 
     wanted = saved(loose.join(nodes.select("node", F.col("head").alias("doc_id")), "node"))
-    named = texts.join(wanted, "doc_id").where(_set_name(shingle)(F.col("text")) == F.col("node")).dropDuplicates(["node"])
+    named = texts.where(_maybe_in(wanted, "doc_id")).join(wanted, "doc_id").where(_set_name(shingle)(F.col("text")) == F.col("node")).dropDuplicates(["node"])
     named = saved(named.select("loose", "node", "text"))
     links = connected(links_within(named, "loose", by_shingles(percent, shingle), most, 1 + F.octet_length("text") / 4096))
     groups = nodes.join(links, nodes["node"] == links["id"], "left").select("node", "head", F.coalesce("component", "node").alias("group"))
@@ -252,6 +255,26 @@ def near_duplicates(
     return found.select("doc_id", "n_shingles", component.alias("component_id"))
 
 
+def _maybe_in(wanted: DataFrame, key: str) -> Column:
+    """True for every ``key`` of ``wanted`` and few others, so that a join moves few texts.
+
+    The test is a bitmap of ``2 ** BITMAP`` hashed keys, 8 MB however many keys there are.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(1 << BITMAP))
+    number = place + 1  # bitmaps count from one
+    parts = wanted.groupBy(F.bitmap_bucket_number(number).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("bits"))
+    bits = np.zeros((1 << BITMAP) // 8, np.uint8)
+    for part, found in parts.collect():
+        bits[(part - 1) * len(found) : part * len(found)] = np.frombuffer(found, np.uint8)
+    sent = wanted.sparkSession.sparkContext.broadcast(bits)
+
+    def known(at: pa.Array) -> pa.Array:
+        at = at.to_numpy(zero_copy_only=False)
+        return pa.array((sent.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
+
+    return F.arrow_udf(known, "boolean")(place)
+
+
 def _set_name(shingle: int):
     def name(text: pa.Array) -> pa.Array:
         parts = portions([pa.record_batch([text], ["text"])], 0, 1 << 21)
