@@ -1,12 +1,11 @@
 """Multi-horizon forecaster: ridge autoregression fitted from sufficient statistics.
 
 Each input window (the last ``w`` hours) predicts the next ``p`` hours with one
-linear map plus intercept.  Training never moves windows to the driver: every
-partition computes partial ``X'X``, ``X'Y`` and ``Y'Y`` with NumPy, Spark sums
-them per group (split, or split and series), and only these small matrices are
-solved.  Because the statistics for ``w`` lags contain those of every shorter
-lag count, a whole grid of penalties and lag counts costs one pass over the
-windows.
+linear map plus intercept.  Training never builds windows: every task sums
+lagged products along runs of hours, ``X'X``, ``X'Y`` and ``Y'Y`` of each part of
+the split follow from them, and only these small matrices are solved.  Because
+the statistics for ``w`` lags contain those of every shorter lag count, a whole
+grid of penalties and lag counts costs one pass over the hours.
 """
 
 from __future__ import annotations
@@ -15,103 +14,82 @@ import json
 import os
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from cairn.session import ship_package
 
-STATS_SCHEMA = "grp string, sub string, n long, xtx array<double>, xty array<double>, yty double"
-
-
-def _stats_partitions(w: int, p: int, group_col: str, count_col: str | None):
-    def run(batches: Iterable[pd.DataFrame]) -> Iterable[pd.DataFrame]:
-        acc: dict[str, list] = {}
-        counts: dict[tuple, int] = {}
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            if count_col is not None:
-                for key, n in pdf.groupby([group_col, count_col]).size().items():
-                    counts[key] = counts.get(key, 0) + int(n)
-            for g, part in pdf.groupby(group_col):
-                x = np.stack(part["features"].to_numpy()).astype(np.float64)
-                y = np.stack(part["label"].to_numpy()).astype(np.float64)
-                x1 = np.hstack([x, np.ones((len(x), 1))])
-                a = acc.setdefault(g, [0, np.zeros((w + 1, w + 1)), np.zeros((w + 1, p)), 0.0])
-                a[0] += len(x)
-                a[1] += x1.T @ x1
-                a[2] += x1.T @ y
-                a[3] += float((y * y).sum())
-        rows = {"grp": [], "sub": [], "n": [], "xtx": [], "xty": [], "yty": []}
-        for g, v in acc.items():
-            rows["grp"].append(g)
-            rows["sub"].append(None)
-            rows["n"].append(v[0])
-            rows["xtx"].append(v[1].ravel())
-            rows["xty"].append(v[2].ravel())
-            rows["yty"].append(v[3])
-        for (g, k), n in counts.items():
-            rows["grp"].append(g)
-            rows["sub"].append(str(k))
-            rows["n"].append(n)
-            rows["xtx"].append(np.zeros(0))
-            rows["xty"].append(np.zeros(0))
-            rows["yty"].append(0.0)
-        if rows["grp"]:
-            yield pd.DataFrame(rows)
+def _moments(first: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Sums of products of all window positions, from those with the first position.
+
+    Moving both positions on by one hour drops each run's first product and
+    takes in the one after its last; ``edges`` holds the sums of these changes.
+    """
+    out = np.empty((len(first), len(first)))
+    out[0] = out[:, 0] = first
+    for i in range(1, len(first)):
+        out[i, i:] = out[i - 1, i - 1 : -1] + edges[i - 1, i - 1 :]
+        out[i:, i] = out[i, i:]
+    return out
+
+
+def _sums(parts: Sequence[str], span: int):
+    """Per part of the split, the flat matrix of summed products of (window, 1) with itself."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        first, total = np.zeros((len(parts), span)), np.zeros((len(parts), span))
+        edges, moved, count = np.zeros((len(parts), span - 1, span - 1)), np.zeros((len(parts), span - 1)), np.zeros(len(parts))
+        for batch in batches:
+            for vals, bounds in zip(batch.column("vals"), batch.column("bounds"), strict=True):
+                v = vals.values.to_numpy(zero_copy_only=False)
+                cuts = bounds.as_py()
+                for k, (lo, hi) in enumerate(pairwise(cuts)):
+                    if hi > lo:
+                        head, tail = v[lo : lo + span - 1], v[hi : hi + span - 1]
+                        first[k] += v[lo:hi] @ sliding_window_view(v[lo : hi + span - 1], span)
+                        edges[k] += np.outer(tail, tail) - np.outer(head, head)
+                        total[k, 0] += v[lo:hi].sum()
+                        moved[k] += tail - head
+                        count[k] += hi - lo
+        total[:, 1:] = total[:, :1] + np.cumsum(moved, axis=1)
+        flat = []
+        for k in np.flatnonzero(count):
+            products = np.empty((span + 1, span + 1))
+            products[:span, :span] = _moments(first[k], edges[k])
+            products[span, :span] = products[:span, span] = total[k]
+            products[span, span] = count[k]
+            flat.append((parts[k], products.ravel()))
+        if flat:
+            yield pa.record_batch([pa.array(c) for c in zip(*flat, strict=True)], ["part", "products"])
 
     return run
 
 
-def sufficient_stats(windows: DataFrame, group_col: str, w: int, p: int, count_col: str | None = None):
-    """Summed statistics per group value, as NumPy arrays on the driver.
+def sufficient_stats(chunks: DataFrame, w: int, p: int, parts: Sequence[str] = ("train", "valid", "test")) -> dict[str, dict]:
+    """Least-squares statistics of each part's windows, as NumPy arrays on the driver.
 
-    Partials are one row per (input partition, group); they are summed by the
-    group key on the cluster, so the driver receives one row per group.  With
-    ``count_col`` the same pass also counts windows per (group, count_col
-    value), returned under the key ``"counts"``.
+    ``chunks`` come from :func:`cairn.operators.timeseries.split_chunks`.  No
+    window is built: the products of hours k apart are summed along each run,
+    and everything else follows from its ends.  Each task gives one matrix per
+    part; Spark adds them up cell by cell, so the driver gets one per part,
+    whatever the number of series.
     """
-    ship_package(windows.sparkSession)
-    cols = [F.col(group_col).cast("string").alias("grp"), "features", "label"]
-    if count_col is not None:
-        cols.append(F.col(count_col).cast("string").alias("_sub"))
-    partial = windows.select(*cols).mapInPandas(
-        _stats_partitions(w, p, "grp", "_sub" if count_col else None), STATS_SCHEMA
-    )
-
-    def add(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        if key[1] is not None:
-            return pd.DataFrame(
-                {"grp": [key[0]], "sub": [key[1]], "n": [int(pdf["n"].sum())],
-                 "xtx": [np.zeros(0)], "xty": [np.zeros(0)], "yty": [0.0]}
-            )
-        return pd.DataFrame(
-            {
-                "grp": [key[0]],
-                "sub": [None],
-                "n": [int(pdf["n"].sum())],
-                "xtx": [np.sum(np.stack(pdf["xtx"].to_numpy()), axis=0)],
-                "xty": [np.sum(np.stack(pdf["xty"].to_numpy()), axis=0)],
-                "yty": [float(pdf["yty"].sum())],
-            }
-        )
-
-    summed = partial.groupBy("grp", "sub").applyInPandas(add, STATS_SCHEMA)
-    out: dict = {"counts": {}}
-    for r in summed.collect():
-        if r.sub is not None:
-            out["counts"][(r.grp, r.sub)] = r.n
-            continue
-        out[r.grp] = {
-            "n": r.n,
-            "xtx": np.asarray(r.xtx).reshape(w + 1, w + 1),
-            "xty": np.asarray(r.xty).reshape(w + 1, p),
-            "yty": r.yty,
-        }
+    ship_package(chunks.sparkSession)
+    sums = chunks.select("vals", "bounds").mapInArrow(_sums(parts, w + p), "part string, products array<double>")
+    cells = sums.select("part", F.posexplode("products").alias("cell", "x")).groupBy("part", "cell").agg(F.sum("x").alias("x"))
+    found = cells.toPandas()
+    out = {}
+    for part, own in found.groupby("part"):
+        m = own.sort_values("cell")["x"].to_numpy().reshape(w + p + 1, w + p + 1)
+        x, y = np.r_[0:w, w + p], np.r_[w : w + p]
+        out[part] = {"n": int(m[-1, -1]), "xtx": m[np.ix_(x, x)], "xty": m[np.ix_(x, y)], "yty": float(np.trace(m[np.ix_(y, y)]))}
     return out
 
 

@@ -123,8 +123,8 @@ def stored(spark: SparkSession, store: ModelStore, uris: Iterable[str], most_byt
 
 
 @lru_cache(maxsize=64)
-def _kept(kind: str, content: bytes) -> Predictor:
-    """A model that this worker has unpacked before."""
+def unpacked(kind: str, content: bytes) -> Predictor:
+    """The model of an artifact; a worker unpacks it once."""
     return predictor(kind, content)
 
 
@@ -157,7 +157,7 @@ def _predictions(spark: SparkSession, models: dict[str, Artifact]):
             rows = np.flatnonzero(names == name)
             own = inputs.take(pa.array(rows))
             x = own.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(rows), -1)
-            for k, y in zip(rows.tolist(), _kept(*sent.value[name])(x), strict=True):
+            for k, y in zip(rows.tolist(), unpacked(*sent.value[name])(x), strict=True):
                 out[k] = y
         return pa.array(out, pa.list_(pa.float64()))
 

@@ -9,8 +9,8 @@ task:
   bucket summaries;
 * forecast windows are cut from bounded chunks of consecutive hours, each chunk
   holding copies of the first ``span - 1`` hours of the next one;
-* a window's position within its series comes from per-chunk counts and their
-  running sum, not from a row number over the whole series.
+* a window's position within its series follows from its hour and the series'
+  first hour with a value, not from a row number over the whole series.
 """
 
 from __future__ import annotations
@@ -116,30 +116,15 @@ def hourly_fill(
     )
 
 
-def _window_rows(
-    grid: DataFrame,
-    keys: Sequence[str],
-    value_col: str,
-    span: int,
-    drop_last: int,
-    chunk_hours: int = WINDOW_CHUNK_HOURS,
-) -> DataFrame:
-    """One row per complete window: keys, _chunk, start_time and its ``span`` values.
+def _chunks(grid: DataFrame, keys: Sequence[str], value_col: str, span: int, chunk_hours: int) -> DataFrame:
+    """Runs of consecutive hours: keys, _chunk, _first, n_hours and the run's values ``_vals``.
 
     ``grid`` has keys, time, pos, n_hours and the value column, one row per
-    hour of a complete hourly grid.  A window starting at position i covers
-    i .. i + span - 1 and exists for 0 <= i <= n - span - drop_last.  Windows
-    holding a NULL are left out.
-
-    Hours are gathered into chunks of ``chunk_hours`` consecutive positions,
-    each also holding the first ``span - 1`` hours of the next chunk, so every
-    window lies inside the chunk where it starts.  A chunk's values are sorted
-    into one array once; windows are slices of it, one per exploded start
-    offset.  Start times follow from the grid: the first hour plus the position.
+    hour of a complete hourly grid.  Each run of ``chunk_hours`` hours also
+    holds the first ``span - 1`` hours of the next one, so every window lies
+    inside the chunk where it starts.  ``_first`` is the series' first hour.
     """
     keys = list(keys)
-    if span - 1 > chunk_hours:
-        chunk_hours = span - 1
     pos = F.col("pos")
     own = F.floor(pos / chunk_hours).cast("int")
     targets = F.when(
@@ -158,13 +143,31 @@ def _window_rows(
         F.max("n_hours").alias("n_hours"),
         F.min("_first").alias("_first"),
     )
+    return chunks.select(*keys, "_chunk", "_first", "n_hours", F.col("cells.v").alias("_vals"))
+
+
+def _window_rows(
+    grid: DataFrame,
+    keys: Sequence[str],
+    value_col: str,
+    span: int,
+    drop_last: int,
+    chunk_hours: int = WINDOW_CHUNK_HOURS,
+) -> DataFrame:
+    """One row per complete window: keys, _chunk, start_time and its ``span`` values.
+
+    A window starting at position i covers i .. i + span - 1 and exists for
+    0 <= i <= n - span - drop_last.  Windows holding a NULL are left out.
+    Windows are slices of a chunk's values, one per exploded start offset.
+    """
+    keys = list(keys)
+    chunk_hours = max(chunk_hours, span - 1)
+    chunks = _chunks(grid, keys, value_col, span, chunk_hours)
     last_local = F.least(
         F.lit(chunk_hours - 1), F.col("n_hours") - span - drop_last - F.col("_chunk") * chunk_hours
     )
     starts = F.when(last_local >= 0, F.sequence(F.lit(0), last_local)).otherwise(F.array().cast("array<int>"))
-    arrays = chunks.select(
-        *keys, "_chunk", "_first", F.col("cells.v").alias("_vals"), F.explode(starts).alias("_o")
-    )
+    arrays = chunks.select(*keys, "_chunk", "_first", "_vals", F.explode(starts).alias("_o"))
     rows = arrays.select(
         *keys,
         "_chunk",
@@ -174,27 +177,6 @@ def _window_rows(
     return rows.where(F.size(F.array_compact("v")) == span)
 
 
-def _with_positions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``idx`` (0-based position of the window in its series) and ``n`` (series window count).
-
-    Positions inside a chunk come from a row number over that chunk only;
-    the offset of each chunk is a running sum of chunk counts.
-    """
-    keys = list(keys)
-    counts = rows.groupBy(*keys, "_chunk").agg(F.count(F.lit(1)).alias("_count"))
-    earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*keys)
-    offsets = counts.select(
-        *keys,
-        "_chunk",
-        F.coalesce(F.sum("_count").over(earlier), F.lit(0)).alias("_offset"),
-        F.sum("_count").over(whole).alias("n"),
-    )
-    local = F.row_number().over(Window.partitionBy(*keys, "_chunk").orderBy("start_time")) - 1
-    ranked = rows.withColumn("_local", local)
-    return ranked.join(offsets, keys + ["_chunk"]).withColumn("idx", F.col("_offset") + F.col("_local"))
-
-
 def forecast_windows(
     grid: DataFrame,
     keys: Sequence[str],
@@ -257,6 +239,50 @@ def ratio_cuts(n, ratios: Sequence[float]):
     return [F.rint(n * F.lit(f)).cast("bigint") for f in fractions]
 
 
+def split_chunks(
+    grid: DataFrame,
+    keys: Sequence[str],
+    value_col: str = "tmp",
+    w: int = 72,
+    p: int = 24,
+    ratios: Sequence[float] = (6, 3, 1),
+    include_last: bool = False,
+    chunk_hours: int = WINDOW_CHUNK_HOURS,
+) -> DataFrame:
+    """Runs of hourly values with the forecast windows that start in them, split chronologically.
+
+    A series' windows are numbered 0..n-1 in time order and cut by ``ratios``.
+    ``grid`` is forward-filled, so only leading hours can be NULL, complete
+    windows start at consecutive hours, and their numbers follow from the first
+    hour with a value.  No window is built.
+
+    Columns: keys, ``hour`` of the first value, ``vals``, ``number`` of the
+    window starting there (negative before the first one), ``n``, and
+    ``bounds``: windows of part k start at bounds[k] up to bounds[k + 1] - 1,
+    counted in hours from ``hour``.
+    """
+    keys, span = list(keys), w + p
+    chunk_hours = max(chunk_hours, span - 1)
+    at = F.col("_chunk") * chunk_hours
+    filled = F.size(F.array_compact("_vals"))
+    lead = F.when(filled > 0, at + F.size("_vals") - filled)
+    # One row per chunk reaches this window, not one per hour.
+    chunks = _chunks(grid, keys, value_col, span, chunk_hours).withColumn(
+        "_lead", F.min(lead).over(Window.partitionBy(*keys))
+    )
+    n = F.greatest(F.col("n_hours") - span + int(include_last) - F.col("_lead"), F.lit(0))
+    numbered = chunks.where(F.col("_lead").isNotNull()).select(
+        *keys,
+        F.timestamp_add("HOUR", at, F.col("_first")).alias("hour"),
+        F.col("_vals").alias("vals"),
+        (at - F.col("_lead")).alias("number"),
+        n.alias("n"),
+    )
+    cuts = [F.lit(0), *ratio_cuts(F.col("n"), list(ratios)), F.col("n")]
+    inside = [F.least(F.greatest(c - F.col("number"), F.lit(0)), F.lit(chunk_hours)).cast("int") for c in cuts]
+    return numbered.withColumn("bounds", F.array(*inside)).where(F.col("bounds")[0] < F.col("bounds")[len(cuts) - 1])
+
+
 def split_windows(
     grid: DataFrame,
     keys: Sequence[str],
@@ -272,28 +298,48 @@ def split_windows(
 
     Windows are numbered 0..n-1 in time order within their series; a window
     below the first cut is ``names[0]``, below the second ``names[1]``, and so
-    on.  Output adds ``idx``, ``n`` and ``split`` to the window columns.
+    on.  Output adds ``idx``, ``n`` and ``split`` to the window columns.  The
+    grid must be forward-filled (see :func:`split_chunks`).
     """
-    keys = list(keys)
-    rows = _with_positions(
-        _window_rows(grid, keys, value_col, w + p, 0 if include_last else 1, chunk_hours), keys
-    )
-    idx = F.col("idx")
-    cuts = ratio_cuts(F.col("n"), list(ratios))
+    keys, bounds, o = list(keys), F.col("bounds"), F.col("_o")
+    chunks = split_chunks(grid, keys, value_col, w, p, ratios, include_last, chunk_hours)
+    rows = chunks.select("*", F.explode(F.sequence(bounds[0], bounds[len(names)] - 1)).alias("_o"))
     label = F.lit(names[-1])
-    for cut, name in reversed(list(zip(cuts, names[:-1]))):
-        label = F.when(idx < cut, F.lit(name)).otherwise(label)
+    for k in range(len(names) - 1, 0, -1):
+        label = F.when(o < bounds[k], F.lit(names[k - 1])).otherwise(label)
     return rows.select(
         *keys,
-        "start_time",
-        F.slice("v", 1, w).alias("features"),
-        F.slice("v", w + 1, p).alias("label"),
-        "idx",
+        F.timestamp_add("HOUR", o, F.col("hour")).alias("start_time"),
+        F.slice("vals", o + 1, F.lit(w)).alias("features"),
+        F.slice("vals", o + 1 + w, F.lit(p)).alias("label"),
+        (F.col("number") + o).alias("idx"),
         "n",
         label.alias("split"),
     )
 
 
+def latest_hours(clean: DataFrame, keys: Sequence[str], value_col: str, hours: int) -> DataFrame:
+    """The last ``hours`` values of each series, oldest first, without building its hourly grid.
+
+    ``clean`` has one row per key and whole hour.  Missing hours and values take
+    the latest earlier value.  Series with fewer hours, or without a value for
+    the first of them, are left out.  Columns: keys, ``newest`` hour, ``values``.
+    """
+    keys = list(keys)
+    ends = clean.groupBy(*keys).agg(F.min("time").alias("_first"), F.max("time").alias("newest"))
+    ends = ends.where(F.timestamp_diff("HOUR", F.col("_first"), F.col("newest")) >= hours - 1)
+    rows = clean.select(*keys, "time", missing_to_null(value_col).alias("v")).where(F.col("v").isNotNull())
+    aged = rows.join(ends, keys).withColumn("age", F.timestamp_diff("HOUR", F.col("time"), F.col("newest")))
+    recent = F.col("age") < hours
+    gathered = aged.groupBy(*keys, "newest").agg(
+        F.array_sort(F.collect_list(F.when(recent, F.struct("age", "v")))).alias("cells"),
+        F.max_by(F.when(~recent, F.col("v")), F.when(~recent, F.col("time"))).alias("before"),
+    )
+    value = lambda age: F.coalesce(F.get(F.filter("cells", lambda c: c["age"] >= age), F.lit(0))["v"], F.col("before"))
+    values = F.transform(F.sequence(F.lit(hours - 1), F.lit(0)), value)
+    return gathered.select(*keys, "newest", values.alias("values")).where(F.size(F.array_compact("values")) == hours)
+
+
 def window_errors(pred_col: str = "prediction", label_col: str = "label"):
     """Per-window sums of absolute and squared errors and the step count."""
     diffs = F.zip_with(F.col(label_col), F.col(pred_col), lambda a, b: a - b)

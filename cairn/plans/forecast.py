@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from cairn.models import forecast as fc
 from cairn.models import served
+from cairn.models.residuals import drift_by_week, hourly_residuals
 from cairn.models.search import Choice, LogUniform, draw_trials
 from cairn.models.store import ModelStore
 from cairn.operators import registry, timeseries, validation
 from cairn.plans import weather
 from cairn.sources import runlog
-from cairn.sources.predictionlog import logged
-from cairn.sources.tables import read_table, work_dir
+from cairn.sources.io import write_snapshot
+from cairn.sources.predictionlog import append_log, logged
+from cairn.sources.tables import fresh_dir, read_table, work_dir
 
 EXPERIMENT = "forecast_main"
 W, P = weather.WINDOW, weather.HORIZON
@@ -23,16 +25,13 @@ W, P = weather.WINDOW, weather.HORIZON
 SEARCH_SPACE = {"penalty": LogUniform(1e-3, 1e3), "lags": Choice((24, 48, 72))}
 
 
-def windows_by_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return weather.split_forecast_windows(spark, tables_dir)
+def chunks_by_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weather.forecast_chunks(weather.filled_grid(spark, tables_dir))
 
 
-def fit_shared(windows: DataFrame, penalties=fc.DEFAULT_PENALTIES, lags=fc.DEFAULT_LAGS):
-    """One model for all stations: train statistics fit, valid statistics choose.
-
-    The same pass counts windows per split and station.
-    """
-    stats = fc.sufficient_stats(windows, "split", W, P, count_col="station")
+def fit_shared(chunks: DataFrame, penalties=fc.DEFAULT_PENALTIES, lags=fc.DEFAULT_LAGS):
+    """One model for all stations: train statistics fit, valid statistics choose."""
+    stats = fc.sufficient_stats(chunks, W, P)
     if "train" not in stats:
         raise ValueError("no training windows")
     valid = stats.get("valid", stats["train"])
@@ -40,28 +39,16 @@ def fit_shared(windows: DataFrame, penalties=fc.DEFAULT_PENALTIES, lags=fc.DEFAU
     return model, trials, stats
 
 
-def test_metrics(windows: DataFrame, model: fc.RidgeForecaster, stats: dict | None = None) -> DataFrame:
-    """Per station: train and test window counts, test MAE and RMSE over all 24 steps.
-
-    Counts come from ``stats`` (the fitting pass) when given, so only the test
-    windows are read again.
-    """
-    test = windows.where(F.col("split") == "test").withColumn("prediction", model.predict_column("features"))
-    m = timeseries.regression_metrics(test, ["station"])
-    if stats is not None:
-        train_n = {k[1]: n for k, n in stats["counts"].items() if k[0] == "train"}
-        spark = windows.sparkSession
-        counts = spark.createDataFrame(
-            [(st, n) for st, n in train_n.items()] or [("", 0)], "station string, train_windows long"
-        ).where(F.col("train_windows") > 0)
-        out = m.join(F.broadcast(counts), "station").withColumn("test_windows", F.col("windows"))
-    else:
-        counts = windows.groupBy("station").agg(
-            F.count_if(F.col("split") == "train").alias("train_windows"),
-            F.count_if(F.col("split") == "test").alias("test_windows"),
-        )
-        out = counts.join(m, "station").where((F.col("train_windows") > 0) & (F.col("test_windows") > 0))
-    return out.select("station", "train_windows", "test_windows", F.col("mae").alias("test_mae"), F.col("rmse").alias("test_rmse"))
+def test_metrics(chunks: DataFrame, model: fc.RidgeForecaster) -> DataFrame:
+    """Per station with train and test windows: their counts, and test MAE and RMSE over all 24 steps."""
+    errors = hourly_residuals(chunks, ["station"], served.packed(model), W, P).groupBy("station").agg(
+        (F.sum("absolute") / F.sum("residuals")).alias("test_mae"),
+        F.sqrt(F.sum(F.col("squares") + F.col("residuals") * F.col("mean") * F.col("mean")) / F.sum("residuals")).alias("test_rmse"),
+    )
+    size = lambda k: F.sum(F.col("bounds")[k + 1] - F.col("bounds")[k])
+    counts = chunks.groupBy("station").agg(size(0).alias("train_windows"), size(2).alias("test_windows"))
+    out = counts.where("train_windows > 0 and test_windows > 0").join(errors, "station")
+    return out.select("station", "train_windows", "test_windows", "test_mae", "test_rmse")
 
 
 def save_and_log(spark: SparkSession, model: fc.RidgeForecaster, metrics: dict, trial_id=None, experiment=EXPERIMENT):
@@ -80,9 +67,9 @@ def forecast_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The fitted model is saved under a model URI and the fit is logged as a run.
     """
-    windows = windows_by_split(spark, tables_dir)
-    model, trials, stats = fit_shared(windows)
-    out = test_metrics(windows, model, stats)
+    chunks = chunks_by_split(spark, tables_dir)
+    model, trials, stats = fit_shared(chunks)
+    out = test_metrics(chunks, model)
     best = min(trials, key=lambda t: t["valid_mse"])
     save_and_log(spark, model, {"valid_mse": best["valid_mse"], "train_windows": stats["train"]["n"]})
     return out
@@ -93,8 +80,7 @@ def forecast_search(spark: SparkSession, tables_dir: str, trials: int = 10, seed
 
     All trials reuse one pass of sufficient statistics; each fit is a small solve.
     """
-    windows = windows_by_split(spark, tables_dir)
-    stats = fc.sufficient_stats(windows, "split", W, P)
+    stats = fc.sufficient_stats(chunks_by_split(spark, tables_dir), W, P)
     valid = stats.get("valid", stats["train"])
     table = draw_trials(spark, SEARCH_SPACE, trials, seed).collect()
     results = []
@@ -138,3 +124,50 @@ def forecast_scoring_with(spark: SparkSession, tables_dir: str, store_root: str,
     resolved = temperature_requests(read_table(spark, tables_dir, "score_requests"), champions)
     models = served.stored(spark, ModelStore(store_root), registry.production_uris(champions))
     return logged(score_forecasts(resolved, models), ["forecast"], log)
+
+
+def champion_forecaster(spark: SparkSession, tables_dir: str, store_root: str | None = None, chunks: DataFrame | None = None) -> tuple[str, served.Artifact]:
+    """URI and artifact of the production forecaster.
+
+    While the registry's artifact isn't stored, one is fitted on the station
+    history (``chunks``, if the caller has them), saved and logged as a run.
+    """
+    champions = registry.production_rows(read_table(spark, tables_dir, "champions"))
+    uris = registry.production_uris(champions.where(F.col("model_name") == EXPERIMENT))
+    for part in served.stored(spark, ModelStore(store_root or work_dir(spark, "models")), uris):
+        return next(iter(part.items()))
+    model, trials, _ = fit_shared(chunks_by_split(spark, tables_dir) if chunks is None else chunks)
+    rec = save_and_log(spark, model, {"valid_mse": min(t["valid_mse"] for t in trials)})
+    return rec["model_uri"], served.packed(model)
+
+
+def forecast_residual_drift(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Number, mean and spread of the champion forecaster's test residuals per station and week, to see it going stale."""
+    chunks = chunks_by_split(spark, tables_dir)
+    _, model = champion_forecaster(spark, tables_dir, store_root, chunks)
+    return drift_by_week(hourly_residuals(chunks, ["station"], model, W, P), ["station"])
+
+
+def forecast_stations(history: DataFrame, uri: str, model: served.Artifact, log: str | None = None) -> DataFrame:
+    """The next 24 hours of every station, from its last 72 stored ones.
+
+    ``history`` has one row per station and hour.  Each station's forecast is
+    logged with its inputs and model, at ``log`` or in the session's log, once
+    for each newest hour and model.
+    """
+    spark = history.sparkSession
+    inputs = timeseries.latest_hours(history, ["station"], "tmp", W).withColumnRenamed("values", "inputs")
+    ready = inputs.withColumns({"model_uri": F.lit(uri), "error": F.lit(None).cast("string")})
+    made = served.predict(ready, [{uri: model}], "inputs", "forecast").drop("error")
+    kept = spark.read.parquet(write_snapshot(made, f"{fresh_dir(spark, 'scored')}/stations"))
+    append_log(kept, log or f"{work_dir(spark, 'forecast_log')}/log", ["station", "newest", "model_uri"])
+    hours = kept.select("station", "newest", F.posexplode("forecast").alias("step", "forecast"))
+    return hours.select("station", F.timestamp_add("HOUR", F.col("step") + 1, F.col("newest")).alias("time"), "forecast")
+
+
+def station_forecast(spark: SparkSession, tables_dir: str, store_root: str | None = None, log: str | None = None) -> DataFrame:
+    """The scheduled forecast: the next 24 hours of every station beside what was fetched for them since."""
+    uri, model = champion_forecaster(spark, tables_dir, store_root)
+    made = forecast_stations(weather.weather_history_clean(spark, tables_dir), uri, model, log)
+    fetched = weather.weather_pages_flatten(spark, tables_dir).select("station", "time", F.col("tmp").alias("observed"))
+    return made.join(fetched, ["station", "time"], "left")

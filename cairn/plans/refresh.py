@@ -69,9 +69,9 @@ def forecast_refresh(spark: SparkSession, tables_dir: str, threshold: float = 0.
     obs.unionByName(new_rows).withColumn("day", F.to_date("time")).write.partitionBy("day").parquet(history_path)
     history = spark.read.parquet(history_path).drop("day")
     grid = timeseries.hourly_fill(weather.clean_history(history), ["station"], weather.FEATURES)
-    windows = timeseries.split_windows(grid, ["station"], "tmp", forecast.W, forecast.P)
-    model, trials, stats = forecast.fit_shared(windows)
-    metrics = forecast.test_metrics(windows, model, stats).agg(
+    chunks = weather_plans.forecast_chunks(grid)
+    model, _, _ = forecast.fit_shared(chunks)
+    metrics = forecast.test_metrics(chunks, model).agg(
         (F.sum(F.col("test_mae") * F.col("test_windows")) / F.sum("test_windows")).alias("mae")
     ).first()
     score = float(metrics.mae)

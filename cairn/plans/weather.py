@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators import profiling, timeseries, weather
-from cairn.sources.tables import read_table
+from cairn.sources import io
+from cairn.sources.tables import fresh_dir, read_table
 
 FEATURES = weather.FEATURES
 STATION = ["station"]
@@ -139,6 +140,12 @@ def split_forecast_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeseries.split_windows(filled_grid(spark, tables_dir), STATION, "tmp", WINDOW, HORIZON, SPLIT_RATIOS)
 
 
+def forecast_chunks(grid: DataFrame) -> DataFrame:
+    """Filled temperature in runs of hours with the bounds of the chronological split, written once for several reads."""
+    chunks = timeseries.split_chunks(grid, STATION, "tmp", WINDOW, HORIZON, SPLIT_RATIOS)
+    return grid.sparkSession.read.parquet(io.write_snapshot(chunks, f"{fresh_dir(grid.sparkSession, 'forecast')}/chunks"))
+
+
 def forecast_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chronological 6:3:1 split of each station's forecast windows."""
     return split_forecast_windows(spark, tables_dir).select("station", "start_time", "split")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,13 +12,13 @@ from cairn.sources.io import write_snapshot
 from cairn.sources.tables import fresh_dir, path_exists, work_dir
 
 
-def append_log(log: DataFrame, path: str) -> int:
-    """Append log rows whose request_id is not logged yet; returns the rows added."""
+def append_log(log: DataFrame, path: str, keys: Sequence[str] = ("request_id",)) -> int:
+    """Append log rows whose ``keys`` are not logged yet; returns the rows added."""
     spark = log.sparkSession
     fresh = log
     if path_exists(spark, path):
-        seen = spark.read.parquet(path).select("request_id")
-        fresh = log.join(seen, "request_id", "left_anti")
+        seen = spark.read.parquet(path).select(*keys)
+        fresh = log.join(seen, list(keys), "left_anti")
     fresh = fresh.persist()
     n = fresh.count()
     if n:

@@ -27,7 +27,7 @@ def test_forecast_fit_beats_persistence(spark, tables_dir):
 
 
 def test_forecaster_reload_predicts_the_same(spark, tables_dir):
-    model, _, _ = forecast.fit_shared(forecast.windows_by_split(spark, tables_dir))
+    model, _, _ = forecast.fit_shared(forecast.chunks_by_split(spark, tables_dir))
     path = tempfile.mkdtemp(prefix="run-fc-") + "/m"
     model.save(path)
     again = fc.RidgeForecaster.load(path)
