@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from cairn.models.forecast import RidgeForecaster
 from cairn.models.store import ModelStore
 from cairn.operators.insurance import FEATURE_ORDER, NUMERIC
+from cairn.operators.registry import production_uris
 from cairn.session import ship_package
 from cairn.sources.tables import path_exists
 
@@ -122,6 +123,12 @@ def stored(spark: SparkSession, store: ModelStore, uris: Iterable[str], most_byt
         yield part
 
 
+def champion(spark: SparkSession, champions: DataFrame, name: str, store: ModelStore) -> tuple[str, Artifact] | None:
+    """URI and artifact of the production model ``name``, or None while it isn't stored."""
+    uris = production_uris(champions.where(F.col("model_name") == name))
+    return next((item for part in stored(spark, store, uris) for item in part.items()), None)
+
+
 @lru_cache(maxsize=64)
 def unpacked(kind: str, content: bytes) -> Predictor:
     """The model of an artifact; a worker unpacks it once."""

@@ -109,3 +109,30 @@ def load_version(images: DataFrame, catalog: DataFrame, exp_name: str, version:
     cat = complete_versions(catalog.where((F.col("exp_name") == exp_name) & (F.col("version") == version)))
     out = tag_versions(images, cat)
     return out.select("image_id", "path", "label", "pixels", "exp_name", "version", "split")
+
+
+def split_leakage(images: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Validation images that also occur among training images, for each pair of an experiment's versions.
+
+    Only valid images count, one per image_id.  They are compared by a digest of their pixels, and copies are counted
+    before the join, so an image that is everywhere is one row per version.
+    """
+    digest = F.sha2(F.concat_ws(",", F.col("pixels").cast("array<string>")), 256).alias("digest")
+    valid = images.where(image_reason().isNull()).select("image_id", "path", "label", digest).dropDuplicates(["image_id"])
+    tagged = tag_versions(valid, catalog)
+    side = lambda split: tagged.where(F.col("split") == split)
+    train = side("train").groupBy("exp_name", F.col("version").alias("train_version"), "digest").agg(
+        F.min("label").alias("lowest"), F.max("label").alias("highest")
+    )
+    held = side("valid").groupBy("exp_name", F.col("version").alias("valid_version"), "digest", "label").agg(F.count("*").alias("n"))
+    other = (F.col("lowest") != F.col("label")) | (F.col("highest") != F.col("label"))
+    found = held.join(train, ["exp_name", "digest"]).groupBy("exp_name", "valid_version", "train_version").agg(
+        F.sum("n").alias("leaked"), F.sum(F.when(other, F.col("n")).otherwise(0)).alias("relabelled")
+    )
+    sizes = held.groupBy("exp_name", "valid_version").agg(F.sum("n").alias("images"))
+    versions = lambda split: catalog.where(F.col("split") == split).select("exp_name", F.col("version").alias(f"{split}_version")).distinct()
+    pairs = versions("valid").join(versions("train"), "exp_name")
+    none = F.lit(0).cast("bigint")
+    return pairs.join(sizes, ["exp_name", "valid_version"], "left").join(found, ["exp_name", "valid_version", "train_version"], "left").select(
+        "exp_name", "valid_version", "train_version", *[F.coalesce(c, none).alias(c) for c in ("images", "leaked", "relabelled")]
+    )

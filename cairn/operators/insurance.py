@@ -56,6 +56,23 @@ def quarantine(insurance: DataFrame) -> DataFrame:
     return norm.where(F.col("reason").isNotNull())
 
 
+def slice_errors(scored: DataFrame, bands: Sequence[str] = ("age", "bmi"), width: int = 10) -> DataFrame:
+    """Errors of predicted charges per value of each feature; ``bands`` are grouped in steps of ``width``.
+
+    ``scored`` has the features, the label and ``prediction``.  ``bias`` above
+    zero means that customers are overcharged.
+    """
+    text = {c: (F.floor(F.col(c) / width) * width if c in bands else F.col(c)).cast("string") for c in FEATURE_ORDER}
+    slices = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), t.alias("slice")) for c, t in text.items()]))
+    error = F.col("prediction") - F.col(LABEL)
+    return scored.select(slices.alias("s"), LABEL, error.alias("error")).groupBy("s.feature", "s.slice").agg(
+        F.count("*").alias("policies"),
+        F.avg(LABEL).alias("mean_charges"),
+        F.avg(F.abs("error")).alias("mae"),
+        F.avg("error").alias("bias"),
+    )
+
+
 def label_encoding(clean_rows: DataFrame, cols: Sequence[str] = CATEGORICAL) -> DataFrame:
     """(column_name, value, code): sorted distinct values numbered from 0 per column."""
     long = clean_rows.select(

@@ -135,19 +135,20 @@ def page_items(pages: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return exploded.select(*cols).where(F.col("time").isNotNull())
 
 
-def flatten_pages(pages: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+def flatten_pages(pages: DataFrame, by: tuple[str, ...] = (), also: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per (station, time), from the latest fetched page holding it.
 
     Ties on fetch time go to the larger page_id.  Repeated deliveries of a page
     give identical candidates, so no separate de-duplication pass is needed.
-    ``by`` adds page columns (such as poll_id) that keep separate choices.
+    ``by`` adds page columns (such as poll_id) that keep separate choices, and
+    ``also`` names columns of the chosen page to add (such as fetched_at).
     """
     items = page_items(pages, by)
-    payload = F.struct(*FEATURES, "malformed", "page_id")
+    payload = F.struct(*FEATURES, "malformed", "page_id", *also)
     order = F.struct("fetched_at", "page_id", (-F.col("pos")).alias("neg_pos"))
     chosen = items.groupBy(*by, "station", "time").agg(F.max_by(payload, order).alias("r"))
     return chosen.select(
-        *by, "station", "time", *[F.col(f"r.{c}").alias(c) for c in FEATURES + ["malformed", "page_id"]]
+        *by, "station", "time", *[F.col(f"r.{c}").alias(c) for c in [*FEATURES, "malformed", "page_id", *also]]
     )
 
 

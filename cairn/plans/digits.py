@@ -43,6 +43,11 @@ def class_mean_intensity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return digits.class_mean_intensity(digits.valid_images(images(spark, tables_dir)), catalog(spark, tables_dir))
 
 
+def digit_split_leakage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many validation images of each dataset version also occur in the training data of each version."""
+    return digits.split_leakage(images(spark, tables_dir), catalog(spark, tables_dir))
+
+
 def dataset_version_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registered versions that lack a train or a valid file."""
     return digits.catalog_gaps(catalog(spark, tables_dir))

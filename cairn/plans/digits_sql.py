@@ -4,32 +4,22 @@ The neighbour queries are stated by brute force: every query against every
 training image.
 """
 
-from cairn.plans.requests_sql import DIGIT_REQUEST_PARSE_SQL
-
-REASON = """
-CASE WHEN label IS NULL THEN 'missing_label'
-     WHEN label < 0 OR label > 9 THEN 'bad_label'
-     WHEN len(pixels) <> 784 THEN 'wrong_length'
-     WHEN len(list_filter(pixels, lambda x: x IS NULL OR x < 0 OR x > 255)) > 0 THEN 'pixel_out_of_range'
-END
-"""
+from cairn.plans.requests_sql import DIGIT_REQUEST_PARSE_SQL, IMAGE_REASON, VALID_IMAGES
 
 DIGIT_IMAGE_VALIDATE_SQL = f"""
 SELECT image_id, any_value(path) AS path, reason IS NULL AS valid, reason, count(*) AS copies
-FROM (SELECT *, {REASON} AS reason FROM digit_images) GROUP BY image_id, reason
+FROM (SELECT *, {IMAGE_REASON} AS reason FROM digit_images) GROUP BY image_id, reason
 """
 
-VALID = f"SELECT DISTINCT ON (image_id) * FROM digit_images WHERE ({REASON}) IS NULL"
-
 DIGIT_PIXEL_NORMALIZE_SQL = f"""
 SELECT image_id, label, list_transform(pixels, lambda x: (x::DOUBLE / 255 - 0.1307) / 0.3081) AS normalized
-FROM ({VALID})
+FROM ({VALID_IMAGES})
 """
 
 CLASS_MEAN_INTENSITY_SQL = f"""
 SELECT exp_name, version, split, label, count(*) AS images,
        avg(list_sum(pixels)::DOUBLE / len(pixels)) AS mean_intensity
-FROM ({VALID}) v JOIN dataset_versions c USING (path)
+FROM ({VALID_IMAGES}) v JOIN dataset_versions c USING (path)
 GROUP BY exp_name, version, split, label
 """
 
@@ -44,8 +34,8 @@ SELECT i.image_id, i.path, i.label, i.pixels, c.exp_name, c.version, c.split
 FROM digit_images i JOIN ({_COMPLETE}) c USING (path)
 """
 
-_TRAIN = f"SELECT v.* FROM ({VALID}) v JOIN ({_COMPLETE}) c USING (path) WHERE c.split = 'train'"
-_VALID_SPLIT = f"SELECT v.* FROM ({VALID}) v JOIN ({_COMPLETE}) c USING (path) WHERE c.split = 'valid'"
+_TRAIN = f"SELECT v.* FROM ({VALID_IMAGES}) v JOIN ({_COMPLETE}) c USING (path) WHERE c.split = 'train'"
+_VALID_SPLIT = f"SELECT v.* FROM ({VALID_IMAGES}) v JOIN ({_COMPLETE}) c USING (path) WHERE c.split = 'valid'"
 
 DIGIT_KNN_ACCURACY_SQL = f"""
 WITH tr AS ({_TRAIN}), va AS ({_VALID_SPLIT}),
@@ -77,3 +67,19 @@ SELECT request_id, rank::INT AS rank, image_id, label, distance, pixels,
        min(image_id) OVER (PARTITION BY request_id) AS vote_image_id
 FROM r
 """
+
+DIGIT_SPLIT_LEAKAGE_SQL = f"""
+WITH i AS MATERIALIZED (SELECT v.image_id, v.label, v.pixels, c.exp_name, c.version, c.split FROM ({VALID_IMAGES}) v JOIN dataset_versions c USING (path)),
+p AS (
+  SELECT DISTINCT a.exp_name, a.version AS valid_version, b.version AS train_version
+  FROM dataset_versions a JOIN dataset_versions b ON a.exp_name = b.exp_name AND a.split = 'valid' AND b.split = 'train'
+),
+h AS (
+  SELECT p.*, v.image_id, count(t.image_id) AS twins, count(t.image_id) FILTER (t.label <> v.label) AS others
+  FROM p JOIN i v ON v.exp_name = p.exp_name AND v.version = p.valid_version AND v.split = 'valid'
+  LEFT JOIN i t ON t.exp_name = p.exp_name AND t.version = p.train_version AND t.split = 'train' AND t.pixels = v.pixels
+  GROUP BY ALL
+)
+SELECT p.*, count(h.image_id) AS images, count(*) FILTER (twins > 0) AS leaked, count(*) FILTER (others > 0) AS relabelled
+FROM p LEFT JOIN h USING (exp_name, valid_version, train_version) GROUP BY ALL
+"""

@@ -132,10 +132,10 @@ def champion_forecaster(spark: SparkSession, tables_dir: str, store_root: str |
     While the registry's artifact isn't stored, one is fitted on the station
     history (``chunks``, if the caller has them), saved and logged as a run.
     """
-    champions = registry.production_rows(read_table(spark, tables_dir, "champions"))
-    uris = registry.production_uris(champions.where(F.col("model_name") == EXPERIMENT))
-    for part in served.stored(spark, ModelStore(store_root or work_dir(spark, "models")), uris):
-        return next(iter(part.items()))
+    store = ModelStore(store_root or work_dir(spark, "models"))
+    found = served.champion(spark, read_table(spark, tables_dir, "champions"), EXPERIMENT, store)
+    if found:
+        return found
     model, trials, _ = fit_shared(chunks_by_split(spark, tables_dir) if chunks is None else chunks)
     rec = save_and_log(spark, model, {"valid_mse": min(t["valid_mse"] for t in trials)})
     return rec["model_uri"], served.packed(model)

@@ -1,6 +1,18 @@
 """Reference SQL (DuckDB dialect) for the request validation queries."""
 
+from cairn.plans.insurance_sql import INSURANCE_CLEAN_SQL, INSURANCE_LABEL_ENCODING_SQL
 from cairn.plans.runs_sql import CHAMPION_RESOLUTION_SQL
+from cairn.plans.weather_sql import WEATHER_HISTORY_CLEAN_SQL
+
+IMAGE_REASON = """
+CASE WHEN label IS NULL THEN 'missing_label'
+     WHEN label < 0 OR label > 9 THEN 'bad_label'
+     WHEN len(pixels) <> 784 THEN 'wrong_length'
+     WHEN len(list_filter(pixels, lambda x: x IS NULL OR x < 0 OR x > 255)) > 0 THEN 'pixel_out_of_range'
+END
+"""
+
+VALID_IMAGES = f"SELECT DISTINCT ON (image_id) * FROM digit_images WHERE ({IMAGE_REASON}) IS NULL"
 
 _NUMBER = "('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')"
 
@@ -97,3 +109,64 @@ SELECT model_name, day, count(*) AS requests, count(*) FILTER (error IS NULL) AS
        quantile_disc(latency, 0.95) AS p95_latency_ms
 FROM o GROUP BY model_name, day
 """
+
+MODEL_CACHE_PLAN_SQL = f"""
+WITH q AS (
+  SELECT c.model_name, v.request_id, v.received_at
+  FROM ({REQUEST_VALIDATION_SQL}) v JOIN ({CHAMPION_RESOLUTION_SQL}) c USING (request_id)
+  WHERE v.error IS NULL AND c.error IS NULL
+),
+g AS (
+  SELECT model_name, h, (epoch_us(received_at) - lag(epoch_us(received_at)) OVER (PARTITION BY model_name, h ORDER BY received_at, request_id)) / 1e6 AS gap
+  FROM q, (SELECT unnest([5, 30, 600]) AS h)
+)
+SELECT model_name, h AS hold_seconds, count(*) AS requests, count(*) FILTER (gap IS NULL OR gap > h) AS loads,
+       sum(CASE WHEN gap < h THEN gap ELSE h END)::DOUBLE AS loaded_seconds
+FROM g GROUP BY model_name, h
+"""
+
+_FIELDS = ["age", "sex", "bmi", "children", "smoker", "region"]
+
+_SENT = f"""
+WITH r AS (SELECT d.* FROM ({_DEDUP}) d JOIN ({REQUEST_VALIDATION_SQL}) v USING (request_id) WHERE v.valid)
+SELECT endpoint, feature, date_trunc('month', received_at)::DATE AS month, value FROM (
+  {" UNION ALL ".join(f"SELECT endpoint, received_at, '{f}' AS feature, (j->>'$.{f}')::DOUBLE AS value FROM r WHERE endpoint = 'insurance'" for f in _FIELDS)}
+  UNION ALL SELECT endpoint, received_at, 'tmp', unnest((j->'$.time_series')::DOUBLE[]) FROM r WHERE endpoint = 'temperature'
+  UNION ALL SELECT endpoint, received_at, 'intensity', list_avg(p.pixels) FROM r JOIN ({DIGIT_REQUEST_PARSE_SQL}) p USING (request_id)
+)
+"""
+
+_TRAINED = f"""
+SELECT 'insurance' AS endpoint, feature, value::DOUBLE AS value FROM (
+  {" UNION ALL ".join(f"SELECT '{f}' AS feature, {f}::DOUBLE AS value FROM ({INSURANCE_CLEAN_SQL})" for f in ["age", "bmi", "children"])}
+  UNION ALL {" UNION ALL ".join(f"SELECT '{f}', e.code FROM ({INSURANCE_CLEAN_SQL}) c JOIN ({INSURANCE_LABEL_ENCODING_SQL}) e ON e.column_name = '{f}' AND e.value = c.{f}" for f in ["sex", "smoker", "region"])}
+)
+UNION ALL SELECT 'temperature', 'tmp', tmp FROM ({WEATHER_HISTORY_CLEAN_SQL}) WHERE tmp IS NOT NULL
+UNION ALL SELECT 'digits', 'intensity', list_avg(pixels) FROM ({VALID_IMAGES}) JOIN dataset_versions USING (path)
+          WHERE exp_name = 'digits' AND version = 3 AND split = 'train'
+"""
+
+SERVING_SKEW_SQL = f"""
+WITH s AS MATERIALIZED ({_SENT}), t AS MATERIALIZED ({_TRAINED}),
+r AS (SELECT endpoint, feature, min(value) AS lo, max(value) AS hi, count(*) AS train_n FROM t GROUP BY ALL),
+b AS (
+  SELECT x.*, r.lo, r.hi, CASE WHEN feature IN ('sex', 'smoker', 'region') THEN x.value WHEN hi = lo THEN 0
+                               ELSE least(greatest(floor(10 * (x.value - lo) / (hi - lo)), 0), 9) END AS bin
+  FROM (SELECT *, NULL::DATE AS month, true AS trained FROM t UNION ALL SELECT endpoint, feature, value, month, false FROM s) x
+  LEFT JOIN r USING (endpoint, feature)
+),
+m AS (SELECT endpoint, feature, month, count(*) AS request_n, count(*) FILTER (value < lo OR value > hi) AS beyond FROM b WHERE NOT trained GROUP BY ALL),
+c AS (SELECT endpoint, feature, month, bin, count(*) AS n FROM b GROUP BY ALL),
+g AS (
+  SELECT m.endpoint, m.feature, m.month,
+         abs(coalesce(y.n, 0) / m.request_n - coalesce(x.n, 0) / r.train_n) AS gap
+  FROM m JOIN r USING (endpoint, feature)
+  JOIN (SELECT DISTINCT endpoint, feature, bin FROM c) k USING (endpoint, feature)
+  LEFT JOIN c x ON x.endpoint = m.endpoint AND x.feature = m.feature AND x.month IS NULL AND x.bin = k.bin
+  LEFT JOIN c y ON y.endpoint = m.endpoint AND y.feature = m.feature AND y.month = m.month AND y.bin = k.bin
+)
+SELECT m.endpoint, m.feature, m.month, coalesce(r.train_n, 0) AS train_n, m.request_n,
+       (SELECT max(gap) FROM g WHERE g.endpoint = m.endpoint AND g.feature = m.feature AND g.month = m.month) AS distance,
+       CASE WHEN r.train_n IS NOT NULL THEN m.beyond END AS outside
+FROM m LEFT JOIN r USING (endpoint, feature)
+"""

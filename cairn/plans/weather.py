@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.operators import profiling, timeseries, weather
+from cairn.operators import history, profiling, timeseries, weather
 from cairn.sources import io
 from cairn.sources.tables import fresh_dir, read_table
 
@@ -81,6 +81,22 @@ def weather_station_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeseries.missing_hours(observations(spark, tables_dir), STATION)
 
 
+def weather_history_repair(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Hours to insert, update or fetch again; the repaired history is written to ``target`` or a new folder."""
+    fetched = weather.flatten_pages(pages(spark, tables_dir), also=("fetched_at",))
+    stored = observations(spark, tables_dir)
+    folder = fresh_dir(spark, "repairs")
+    found = spark.read.parquet(io.write_snapshot(history.repairs(fetched, stored), f"{folder}/found"))
+    io.write_snapshot(history.repaired(stored, found), target or f"{folder}/weather_obs")
+    return found.drop("fetched_at")
+
+
+def forecast_run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history that each forecaster run could read when it started, and how much of it was corrected since."""
+    runs = read_table(spark, tables_dir, "runs").where(F.map_contains_key("params", "horizon"))
+    return history.readable_at_start(runs, observations(spark, tables_dir))
+
+
 def station_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily statistics per station from cleaned history."""
     return weather.daily_summary(weather_history_clean(spark, tables_dir))

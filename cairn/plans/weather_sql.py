@@ -319,3 +319,38 @@ SELECT station, (SELECT count(*) FROM t WHERE t.station = e.station) AS test_win
        avg(abs(y - yhat)) AS mae, avg((y - yhat) * (y - yhat)) AS mse, sqrt(avg((y - yhat) * (y - yhat))) AS rmse
 FROM e GROUP BY station
 """
+
+_MEASURES = ["tmp", "precip", "wd", "ws", "p", "mslp", "rh"]
+
+WEATHER_HISTORY_REPAIR_SQL = f"""
+WITH f AS MATERIALIZED (
+  SELECT n.*, g.fetched_at FROM ({NEW_ROWS}) n JOIN (SELECT DISTINCT page_id, fetched_at FROM weather_pages) g USING (page_id)
+),
+i AS (SELECT station, time, 'insert' AS action, {", ".join(_MEASURES)} FROM f WHERE status = 'late'),
+u AS (
+  SELECT f.station, f.time, 'update' AS action, {", ".join(f"coalesce(f.{c}, c.{c}) AS {c}" for c in _MEASURES)}
+  FROM f JOIN ({CLEAN}) c ON c.station = f.station AND c.time = f.time
+  WHERE f.fetched_at > c.loaded_at AND ({" OR ".join(f"(f.{c} IS NOT NULL AND f.{c} IS DISTINCT FROM c.{c})" for c in _MEASURES)})
+),
+m AS (SELECT station, unnest(generate_series(gap_start, gap_end, INTERVAL 1 HOUR)) AS time FROM ({WEATHER_STATION_GAPS_SQL}))
+SELECT * FROM i UNION ALL SELECT * FROM u
+UNION ALL SELECT station, time, 'request', {", ".join("NULL" for _ in _MEASURES)} FROM m
+          WHERE NOT EXISTS (FROM i WHERE i.station = m.station AND date_trunc('hour', i.time) = m.time)
+"""
+
+FORECAST_RUN_HISTORY_SQL = f"""
+WITH r AS (SELECT run_id, experiment, started_at FROM runs WHERE map_contains(params, 'horizon')),
+o AS (SELECT DISTINCT station, time, loaded_at, CASE WHEN isnan(tmp) THEN NULL ELSE tmp END AS tmp FROM weather_obs),
+l AS (SELECT station, time, loaded_at, max(tmp) AS tmp FROM o GROUP BY ALL),
+s AS (
+  SELECT r.run_id, l.station, l.time, arg_max(struct_pack(v := l.tmp), l.loaded_at).v AS tmp
+  FROM (SELECT DISTINCT ON (started_at) * FROM r) r JOIN l ON l.loaded_at <= r.started_at GROUP BY ALL
+),
+a AS (
+  SELECT d.started_at, count(DISTINCT s.station) AS stations, count(*) AS hours, max(s.time) AS newest,
+         count(*) FILTER (s.tmp IS DISTINCT FROM c.tmp) AS changed
+  FROM s JOIN r d USING (run_id) JOIN ({CLEAN}) c ON c.station = s.station AND c.time = s.time GROUP BY ALL
+)
+SELECT r.*, coalesce(stations, 0) AS stations, coalesce(hours, 0) AS hours, newest, coalesce(changed, 0) AS changed
+FROM r LEFT JOIN a USING (started_at)
+"""

@@ -11,6 +11,7 @@ CASES = [
     ("digit_image_validate", ["image_id"]),
     ("digit_pixel_normalize", ["image_id"]),
     ("class_mean_intensity", ["exp_name", "version", "split", "label"]),
+    ("digit_split_leakage", ["exp_name", "valid_version", "train_version"]),
     ("digit_knn_accuracy", ["label"]),
     ("digit_exemplar_lookup", ["request_id", "rank"]),
 ]

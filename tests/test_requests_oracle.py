@@ -12,6 +12,8 @@ CASES = [
     ("request_error_summary", ["endpoint", "day", "outcome"]),
     ("digit_request_parse", ["request_id"]),
     ("request_latency_by_model", ["model_name", "day"]),
+    ("model_cache_plan", ["model_name", "hold_seconds"]),
+    ("serving_skew", ["endpoint", "feature", "month"]),
 ]
 
 

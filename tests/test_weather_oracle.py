@@ -19,6 +19,8 @@ CASES = [
     ("weather_constraint_check", ["station", "feature", "anomaly"]),
     ("weather_drift_gate", ["station", "feature"]),
     ("weather_station_gaps", ["station", "gap_start"]),
+    ("weather_history_repair", ["station", "time"]),
+    ("forecast_run_history", ["run_id"]),
     ("weather_hourly_fill", ["station", "time"]),
     ("forecast_windows", ["station", "start_time"]),
     ("forecast_windows_one_step", ["station", "start_time"]),
