@@ -88,3 +88,13 @@ def hour_of(ts: str) -> Column:
     """The wall-clock hour of a naive timestamp, still naive."""
     c = F.col(ts)
     return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
+def merged_variance(parts: str, mean: Column) -> Column:
+    """Population variance of groups given as array<struct<n, mean, squares>>, merged around their common ``mean``.
+
+    ``squares`` is a group's sum of squares around its own mean, so no digits are lost when means are large.
+    """
+    add = lambda total, p: total + p["squares"] + p["n"] * F.pow(p["mean"] - mean, F.lit(2.0))
+    n = F.aggregate(parts, F.lit(0).cast("bigint"), lambda total, p: total + p["n"])
+    return F.aggregate(parts, F.lit(0.0), add) / n

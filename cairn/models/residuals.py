@@ -10,9 +10,10 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cairn.functions.columns import merged_variance
 from cairn.models.served import Artifact, unpacked
 from cairn.session import ship_package
 
@@ -67,11 +68,7 @@ def drift_by_week(hourly: DataFrame, keys: list[str]) -> DataFrame:
     parts = hourly.groupBy(*keys, week).agg(
         F.sum("residuals").alias("residuals"),
         (F.sum(F.col("mean") * F.col("residuals")) / F.sum("residuals")).alias("mean_residual"),
-        F.collect_list(F.struct("residuals", "mean", "squares")).alias("_parts"),
+        F.collect_list(F.struct(F.col("residuals").alias("n"), "mean", "squares")).alias("_parts"),
     )
-
-    def add(total: Column, part: Column) -> Column:
-        return total + part["squares"] + part["residuals"] * F.pow(part["mean"] - F.col("mean_residual"), F.lit(2.0))
-
-    squares = F.aggregate("_parts", F.lit(0.0), add)
-    return parts.select(*keys, "week", "residuals", "mean_residual", F.sqrt(squares / F.col("residuals")).alias("sd_residual"))
+    spread = F.sqrt(merged_variance("_parts", F.col("mean_residual")))
+    return parts.select(*keys, "week", "residuals", "mean_residual", spread.alias("sd_residual"))

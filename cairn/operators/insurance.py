@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cairn.functions.columns import first_error, seeded_hash, seeded_uniform, strip
+from cairn.functions.columns import first_error, merged_variance, seeded_hash, seeded_uniform, strip
 
 KEY = "policy_id"
 NUMERIC = ["age", "bmi", "children"]
@@ -110,26 +110,21 @@ def fold_transform(
         "role", F.when(F.col("fold") == F.col("f"), F.lit("valid")).otherwise(F.lit("train"))
     )
 
-    # Sums per own fold, summed again over the folds each one trains.
-    sums = folded.groupBy("fold").agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.sum(F.col(c).cast("double")).alias(f"s_{c}") for c in numeric],
-        *[F.sum(F.col(c).cast("double") * F.col(c).cast("double")).alias(f"q_{c}") for c in numeric],
+    # Moments per own fold, merged again over the folds each one trains.
+    moment = lambda c: F.struct(
+        F.count(F.lit(1)).alias("n"), F.avg(c).alias("mean"), (F.var_pop(c) * F.count(F.lit(1))).alias("squares")
     )
+    moments = folded.groupBy("fold").agg(F.count(F.lit(1)).alias("n"), *[moment(c).alias(c) for c in numeric])
     stats = (
-        sums.select("*", targets)
+        moments.select("*", targets)
         .where(F.col("f") != F.col("fold"))
         .groupBy("f")
-        .agg(F.sum("n").alias("n"), *[F.sum(x).alias(x) for c in numeric for x in (f"s_{c}", f"q_{c}")])
+        .agg(
+            *[(F.sum(F.col(f"{c}.mean") * F.col("n")) / F.sum("n")).alias(f"m_{c}") for c in numeric],
+            *[F.collect_list(c).alias(c) for c in numeric],
+        )
+        .select("f", *[f"m_{c}" for c in numeric], *[F.sqrt(merged_variance(c, F.col(f"m_{c}"))).alias(f"d_{c}") for c in numeric])
     )
-    scaled = []
-    for c in numeric:
-        mean = F.col(f"s_{c}") / F.col("n")
-        var = F.greatest(F.col(f"q_{c}") / F.col("n") - mean * mean, F.lit(0.0))
-        sd = F.sqrt(var)
-        stats = stats.withColumn(f"m_{c}", mean).withColumn(f"d_{c}", sd)
-        scaled.append(c)
-    stats = stats.select("f", *[x for c in numeric for x in (f"m_{c}", f"d_{c}")])
     # k rows: the fitted statistics of each fold.
     out = rows.join(F.broadcast(stats), "f")
 

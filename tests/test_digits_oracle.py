@@ -85,3 +85,30 @@ def test_approximate_exemplar_is_close_to_exact(spark, tables_dir):
     same = sum(1 for k in exact if approx[k] == pytest.approx(exact[k], abs=1e-9))
     assert same >= 0.9 * len(exact)
     assert all(approx[k] <= 1.5 * exact[k] + 1e-9 for k in exact)
+
+
+def test_index_finds_most_neighbours_in_few_cells(spark, tmp_path):
+    """Made-up clustered vectors, a third of them in one cluster, with queries near them and a few equal to them."""
+    r = np.random.default_rng(3)
+    middle = r.normal(0, 4, (60, 24))
+    corpus = middle[np.where(r.random(9000) < 0.33, 0, r.integers(0, 60, 9000))] + r.normal(0, 1, (9000, 24))
+    wanted = np.concatenate([corpus[:50], corpus[r.integers(0, 9000, 350)] + r.normal(0, 0.5, (350, 24))])
+    c = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(corpus)], "cid long, vec array<double>, label int")
+    q = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(wanted)], "qid long, vec array<double>")
+    got = {row.qid: (row.cid, row.distance) for row in neighbors.approx_nearest(q, c, block_rows=300).collect()}
+    exact = ((wanted[:, None] - corpus[None]) ** 2).sum(axis=2)
+    assert len(got) == 400
+    assert np.mean([got[i][0] == exact[i].argmin() for i in range(400)]) >= 0.9
+    assert all(got[i] == (i, 0.0) for i in range(50))
+    assert all(got[i][1] == pytest.approx(np.sqrt(exact[i, got[i][0]])) for i in range(400))
+    centres = neighbors.cell_centres(c, 95)
+    cells = np.arange(len(centres))
+    sizes = neighbors.with_cells(c, centres, cells, 1, str(tmp_path / "index")).groupBy("cell").count()
+    read = neighbors.with_cells(q, centres, cells, 8, str(tmp_path / "queries")).join(sizes, "cell").agg({"count": "sum"}).first()[0]
+    assert read < 0.25 * 400 * 9000
+
+
+def test_nearest_of_nothing(spark):
+    c = spark.createDataFrame([], "cid long, vec array<double>, label int")
+    q = spark.createDataFrame([(1, [0.0])], "qid long, vec array<double>")
+    assert neighbors.approx_nearest(q, c).count() == 0
