@@ -138,11 +138,12 @@ def repeated_spans(docs: DataFrame, read: Reader, length: int, core: int, within
     runs = saved(runs.join(shared, "core", "left_semi"))
     heads = runs.groupBy("core", "content").agg(F.min(F.struct("doc_id", "start")).alias("head"))
     mixed = heads.groupBy("core").agg((F.count("*") > 1).alias("mixed"))
-    marked = runs.join(heads, ["core", "content"])
-    copied = marked.where(later(F.col("head"))).select("doc_id", "start", (F.col("start") + F.col("windows") + length - 1).alias("stop"))
+    marked = runs.join(heads.join(mixed, "core"), ["core", "content"])
+    # Written before any text moves, so that their shuffles never lie on disk together.
+    marked = saved(marked.select("doc_id", "start", "windows", later(F.col("head")).alias("copied"), "mixed").where("copied or mixed"))
+    copied = marked.where("copied").select("doc_id", "start", (F.col("start") + F.col("windows") + length - 1).alias("stop"))
 
-    unsure = marked.where(~later(F.col("head"))).join(mixed.where("mixed"), "core", "left_semi")
-    unsure = unsure.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
+    unsure = marked.where("not copied").groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
     windows = docs.join(unsure, "doc_id").select("doc_id", "text", "runs").mapInArrow(_windows(read, length), "doc_id long, window long, start long")
     windows = saved(windows)
     heads = windows.groupBy("window").agg(F.min(F.struct("doc_id", "start")).alias("head"), F.count("*").alias("n")).where("n > 1")
