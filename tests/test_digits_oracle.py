@@ -65,6 +65,21 @@ def test_blocked_search_equals_brute_force(spark):
             assert got_map[(qi, rank)][1] == pytest.approx(float(np.sqrt(d2[ci])))
 
 
+def test_search_shuffles_no_vectors(spark):
+    """Made-up vectors, two thirds of them equal: the answer is exact, and only ids and distances are shuffled."""
+    r = np.random.default_rng(5)
+    corpus = np.where(r.random(900)[:, None] < 0.66, 1.5, r.normal(0, 1, (900, 6)))
+    wanted = np.concatenate([corpus[:30], r.normal(0, 1, (90, 6))])
+    c = spark.createDataFrame([(i, v.tolist(), i % 10) for i, v in enumerate(corpus)], "cid long, vec array<double>, label int")
+    q = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(wanted)], "qid long, vec array<double>")
+    found = neighbors.exact_knn(q, c, k=4, block_rows=50)
+    squared = ((wanted[:, None] - corpus[None]) ** 2).sum(axis=2)
+    want = {(i, k + 1): int(at) for i, row in enumerate(squared) for k, at in enumerate(np.lexsort((np.arange(900), row))[:4])}
+    assert {(x.qid, x.rank): x.cid for x in found.collect()} == want
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "CoGroup" not in plan
+
+
 def test_vote_takes_the_smallest_of_the_three_ids(spark, tables_dir):
     rows = digits.digit_exemplar_lookup(spark, tables_dir).collect()
     by_request = {}
