@@ -163,12 +163,6 @@ def value_counts(df: DataFrame, keys: Sequence[str], features: Sequence[str]) ->
     return to_long(df, keys, features).groupBy(*keys, "feature", "value").agg(F.count("value").alias("c"))
 
 
-def add_counts(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sum two value-count tables."""
-    keys = list(keys)
-    return a.unionByName(b).groupBy(*keys, "feature", "value").agg(F.sum("c").alias("c"))
-
-
 def drift_distances(
     batch: DataFrame,
     baseline: DataFrame,

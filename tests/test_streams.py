@@ -1,5 +1,6 @@
 """Streams equal their batch results, over many small files and across a restart."""
 
+import json
 import os
 import tempfile
 
@@ -123,3 +124,35 @@ def test_ingest_equals_sequential_replay(spark, small_dir, threshold):
     assert got == {(s, pd.Timestamp(t).to_pydatetime()) for s, t in want}
     again = streams.weather_ingest(spark, small_dir, out, threshold)
     assert again.count() == got_df.count()
+
+
+def test_polls_of_all_stations_are_gated_in_few_jobs(spark, tmp_path):
+    """Made-up hourly readings; the number of Spark jobs doesn't grow with the polls, and distances equal the batch operator's."""
+    from cairn.operators import profiling, weather
+
+    first = pd.Timestamp("2024-01-01")
+    reading = lambda h: {"tmp": float(h % 24), "rh": float(h * 7 % 31)}
+    blank = dict.fromkeys(weather.FEATURES)
+    at = lambda h: (first + pd.Timedelta(hours=h)).to_pydatetime()
+    stored = [(s, at(h), *{**blank, **reading(h)}.values()) for s in ("a", "b") for h in range(240)]
+    obs = spark.createDataFrame(stored, "station string, time timestamp_ntz, " + ", ".join(f"{c} double" for c in weather.FEATURES))
+
+    def body(h):
+        item = {"tm": f"{at(h):%Y-%m-%d %H:%M}", "ta": str(reading(h)["tmp"]), "hm": str(reading(h)["rh"])}
+        return json.dumps({"response": {"header": {"resultCode": "00"}, "body": {"items": {"item": [item]}}}})
+
+    used = {}
+    for polls in (1, 6):
+        rows = [(2 * p + i, p, s, "20240111", "00", at(240 + p), 200, body(240 + p)) for p in range(polls) for i, s in enumerate("ab")]
+        spark.createDataFrame(rows, jobs.PAGE_SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/pages{polls}")
+        spark.sparkContext.setJobGroup(f"gate{polls}", "gate")
+        jobs.weather_ingest(spark, f"{tmp_path}/pages{polls}", obs, f"{tmp_path}/out{polls}", 1.0)
+        used[polls] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"gate{polls}"))
+        assert jobs.ingest_result(spark, f"{tmp_path}/out{polls}").count() == 2 * polls
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert used[6] <= used[1] + 2
+    flat = weather.flatten_pages(spark.read.parquet(f"{tmp_path}/pages1"))
+    base = profiling.below_mark(obs, ["station"]).withColumn("day", F.to_date("time"))
+    want = profiling.drift_gate(profiling.drift_distances(flat, base, ["station"], weather.FEATURES), ["station"], 1.0)
+    got = spark.read.parquet(f"{tmp_path}/out1/drift/gate=0").select(*want.columns)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())) and got.count() == 14
