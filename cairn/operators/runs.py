@@ -255,7 +255,7 @@ def top_k_runs(runs: DataFrame, k: int = 3, metric: str = "mae") -> DataFrame:
     return ranked.select("experiment", "rank", "run_id", "score")
 
 
-def param_effects(runs: DataFrame) -> DataFrame:
+def param_effects(runs: DataFrame, rows_per_task: int = 250_000) -> DataFrame:
     """Spearman rank correlation of each numeric parameter with each metric, over an experiment's trials.
 
     Only parameters tried with at least two values are listed.  ``effect`` is
@@ -271,6 +271,9 @@ def param_effects(runs: DataFrame) -> DataFrame:
         .where(F.col("y").isNotNull() & ~F.isnan("y"))
     )
     grp = ["experiment", "param", "metric"]
+    # Names repeat so much that shuffled rows look small, though sorting them isn't.  So their number, not their size, gives the tasks.
+    rows = runs.agg(F.sum(F.size("params") * F.size("metrics"))).first()[0] or 0
+    trials = trials.repartition(rows // rows_per_task + 1, *grp)
 
     def mean_rank(c: str) -> Column:
         ties = F.count("*").over(Window.partitionBy(*grp, c))

@@ -185,3 +185,12 @@ def test_successive_halving_replay(spark):
     df = spark.createDataFrame(rows, "experiment string, trial_id long, step int, reported_at timestamp_ntz, metrics map<string,double>")
     got = {(r.rung, r.trial_id): r.kept for r in runs.successive_halving(df).collect()}
     assert got == {(1, 0): True, (1, 1): True, (1, 2): False, (1, 3): False, (2, 1): True, (2, 0): False, (4, 1): True}
+
+
+def test_param_effect_tasks_follow_the_rows(spark):
+    rows = [("e", i, {"eta": str(i), "depth": str(i % 3)}, {"mae": float(-i), "rmse": 1.0}) for i in range(40)]
+    df = spark.createDataFrame(rows, "experiment string, trial_id long, params map<string,string>, metrics map<string,double>")
+    out = runs.param_effects(df, rows_per_task=20)
+    assert out.rdd.getNumPartitions() == 9
+    got = {(r.param, r.metric): (r.runs, r.effect) for r in out.collect()}
+    assert got["eta", "mae"] == (40, -1.0) and got["eta", "rmse"] == (40, None) and len(got) == 4
