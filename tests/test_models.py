@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cairn.models import digits as dm
 from cairn.models import forecast as fc
+from cairn.models import tabular
 from cairn.models.store import ModelStore
 from cairn.operators import insurance as ins
 from cairn.plans import digit_models, digits, forecast, insurance, insurance_models, weather
@@ -145,3 +146,8 @@ def test_classify_explain_laws(spark, tables_dir, digit_model):
 def test_model_store_paths_are_distinct():
     s = ModelStore("/tmp/x")
     assert s.path_for("runs:/a/model") != s.path_for("runs:/b/model")
+
+
+def test_boosting_rows_are_gathered_by_their_number(spark):
+    rows = tabular.gathered(spark.range(0, 100, 1, 16), rows_per_task=30)
+    assert rows.rdd.getNumPartitions() == 4 and rows.count() == 100
