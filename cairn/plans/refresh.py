@@ -66,7 +66,7 @@ def forecast_refresh(spark: SparkSession, tables_dir: str, threshold: float = 0.
         return spark.createDataFrame([stopped], SUMMARY_SCHEMA)
     history_path = fresh_dir(spark, "history") + "/weather_obs"
     new_rows = appended.select(*obs.columns)
-    obs.unionByName(new_rows).withColumn("day", F.to_date("time")).write.partitionBy("day").parquet(history_path)
+    obs.unionByName(new_rows).withColumn("day", F.to_date("time")).hint("rebalance", "day").write.partitionBy("day").parquet(history_path)
     history = spark.read.parquet(history_path).drop("day")
     grid = timeseries.hourly_fill(weather.clean_history(history), ["station"], weather.FEATURES)
     chunks = weather_plans.forecast_chunks(grid)
