@@ -26,32 +26,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairn.llm.arrays import flat, pair, portions, stretches
-from cairn.sources.tables import fresh_dir
+from cairn.sources.io import saved
 
 #: For symbols lo to hi: names of all cores, and a function that names the windows at given places.
 Names = Callable[[int, int], tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]]
 #: From a column's bytes and offsets to its symbols' offsets and names.
 Reader = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, Names]]
 
-CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LOW = np.uint64(0xFFFFFFFF)
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back, cutting its lineage.
-
-    Its shuffle files are no longer needed then, and Spark is told to remove them.
-    """
-    spark, path = df.sparkSession, fresh_dir(df.sparkSession, "llm")
-    before = spark.conf.get(CLEANUP)
-    spark.conf.set(CLEANUP, "true")
-    try:
-        df.write.mode("overwrite").parquet(path)
-    finally:
-        spark.conf.set(CLEANUP, before)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def sampled(key: Column | str, share: float) -> Column:
     """True for about ``share`` of all values of ``key``, however small the share is."""
     return F.xxhash64(key).cast("double") / 2.0**64 < share - 0.5

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel
 from pyspark.sql import DataFrame, SparkSession
@@ -11,27 +12,39 @@ from pyspark.sql import functions as F
 from cairn.models import digits as dm
 from cairn.models.search import Choice, draw_trials
 from cairn.models.store import ModelStore
+from cairn.models.tabular import gathered
 from cairn.operators import digits as dops
 from cairn.operators import neighbors, registry, validation
 from cairn.plans import digits as dplans
 from cairn.sources import runlog
+from cairn.sources.io import saved
 from cairn.sources.predictionlog import logged
-from cairn.sources.tables import read_table, work_dir
+from cairn.sources.tables import path_exists, read_table, work_dir
 
 EXPERIMENT = "digits_main"
 CLASSIFIER_DIR = "classifier"
 NEIGHBOURS_DIR = "neighbours"
+# Names the URI whose neighbour table a model shares.
+SHARED_DIR = "neighbours_of"
 
 SEARCH_SPACE = {"l1": Choice((128, 256)), "seed": Choice((1, 2, 3, 4, 5, 6, 7, 8))}
 
 
 def normalized_split(spark: SparkSession, tables_dir: str, split: str) -> DataFrame:
-    v = dplans.version_split(spark, tables_dir, split)
+    """Valid images of one split with their normalised pixels, saved once, since every pass of a fit reads them."""
+    v = saved(dplans.version_split(spark, tables_dir, split))
     return v.select("image_id", "label", "pixels", dops.normalized().alias("normalized"))
 
 
 def fit_classifier(train: DataFrame, l1: int = 128, max_iter: int = 100, seed: int = 42, initial=None):
-    return dm.classifier(l1, max_iter, seed, initial=initial).fit(dm.training_frame(train))
+    """The perceptron fitted on normalised images.
+
+    In every iteration each partition gives a gradient as large as the model.
+    Spark writes them to disk to add them up, unless there are five or fewer, so
+    images are gathered in few partitions.
+    """
+    rows = gathered(train, rows_per_task=50_000, least=5)
+    return dm.classifier(l1, max_iter, seed, initial=initial).fit(dm.training_frame(rows))
 
 
 def save_classifier(spark: SparkSession, model, neighbours: DataFrame | None, experiment: str, params, metrics, trial_id=None):
@@ -130,10 +143,15 @@ def classify_explain(resolved: DataFrame, models: dict, train_pixels: DataFrame)
     ``models`` maps a model URI to (classifier, neighbour table).  Each model
     scores only the requests resolved to it; the explanation is an exact
     nearest-neighbour search of the request's vector over that model's table.
+    The parsed requests are saved first, and only models that they ask for are run.
     """
+    resolved = saved(resolved)
     ok = F.col("error").isNull()
+    asked = {row["model_uri"] for row in resolved.where(ok).select("model_uri").distinct().toLocalIterator()}
     parts = []
     for uri, (model, table) in models.items():
+        if uri not in asked:
+            continue
         sel = resolved.where(ok & (F.col("model_uri") == uri)).withColumn("normalized", dops.normalized())
         scored = sel.withColumn("z", dm.logits_column(model)).withColumn("vec", dm.embedding_column(model))
         scored = scored.withColumn("percentage", dm.percentages(F.col("z"))).withColumn("answer", dm.answer(F.col("percentage")))
@@ -163,15 +181,28 @@ def classify_explain(resolved: DataFrame, models: dict, train_pixels: DataFrame)
     return out
 
 
+def publish(spark: SparkSession, store: ModelStore, uris: Sequence[str], model, neighbours: DataFrame) -> None:
+    """Save a classifier under each of its URIs; its neighbour table is saved once, under the first, and shared."""
+    for uri in uris:
+        base = store.path_for(uri)
+        model.write().overwrite().save(f"{base}/{CLASSIFIER_DIR}")
+        if uri == uris[0]:
+            neighbours.write.mode("overwrite").parquet(f"{base}/{NEIGHBOURS_DIR}")
+        else:
+            spark.createDataFrame([(uris[0],)], "uri string").coalesce(1).write.mode("overwrite").parquet(f"{base}/{SHARED_DIR}")
+
+
 def load_digit_models(spark: SparkSession, uris, store_root: str) -> dict:
+    """Classifier and neighbour table of each URI that has a stored model."""
     store = ModelStore(store_root)
     out = {}
     for u in uris:
         if store.has(spark, u):
-            base = store.path_for(u)
+            base, shared = store.path_for(u), f"{store.path_for(u)}/{SHARED_DIR}"
+            owner = store.path_for(spark.read.parquet(shared).first()["uri"]) if path_exists(spark, shared) else base
             out[u] = (
                 MultilayerPerceptronClassificationModel.load(f"{base}/{CLASSIFIER_DIR}"),
-                spark.read.parquet(f"{base}/{NEIGHBOURS_DIR}"),
+                spark.read.parquet(f"{owner}/{NEIGHBOURS_DIR}"),
             )
     return out
 

@@ -15,7 +15,7 @@ from cairn.models.store import ModelStore
 from cairn.operators import registry, timeseries, validation
 from cairn.plans import weather
 from cairn.sources import runlog
-from cairn.sources.io import write_snapshot
+from cairn.sources.io import saved, write_snapshot
 from cairn.sources.predictionlog import append_log, logged
 from cairn.sources.tables import fresh_dir, read_table, work_dir
 
@@ -26,7 +26,8 @@ SEARCH_SPACE = {"penalty": LogUniform(1e-3, 1e3), "lags": Choice((24, 48, 72))}
 
 
 def chunks_by_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return weather.forecast_chunks(weather.filled_grid(spark, tables_dir))
+    """Runs of hours with the bounds of their train, valid and test windows, saved, since fits and tests both read them."""
+    return saved(weather.forecast_chunks(weather.filled_grid(spark, tables_dir)))
 
 
 def fit_shared(chunks: DataFrame, penalties=fc.DEFAULT_PENALTIES, lags=fc.DEFAULT_LAGS):

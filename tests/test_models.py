@@ -2,6 +2,7 @@
 
 import math
 import tempfile
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -151,3 +152,34 @@ def test_model_store_paths_are_distinct():
 def test_boosting_rows_are_gathered_by_their_number(spark):
     rows = tabular.gathered(spark.range(0, 100, 1, 16), rows_per_task=30)
     assert rows.rdd.getNumPartitions() == 4 and rows.count() == 100
+
+
+def test_rows_that_many_passes_read_are_saved_once(spark, tables_dir):
+    """No pass over them repeats the shuffle that removes copies."""
+    read = [
+        digit_models.normalized_split(spark, tables_dir, "train"),
+        forecast.chunks_by_split(spark, tables_dir),
+        insurance.fitted_features(spark, tables_dir, save=False)[1],
+    ]
+    for rows in read:
+        assert rows.count() and "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_digit_model_of_several_uris_has_one_neighbour_table(spark, digit_model, tmp_path):
+    model, train = digit_model
+    uris = ["uri:a", "uri:b", "uri:c"]
+    digit_models.publish(spark, ModelStore(str(tmp_path)), uris, model, digit_models.neighbour_table(model, train))
+    assert len(list(tmp_path.glob(f"*/{digit_models.NEIGHBOURS_DIR}"))) == 1
+    found = digit_models.load_digit_models(spark, [*uris, "uri:none"], str(tmp_path))
+    assert list(found) == uris
+    for classifier, table in found.values():
+        assert classifier.weights == model.weights and table.count() == train.count()
+
+
+def test_classifier_is_fitted_without_writing_gradients(spark, monkeypatch):
+    """Spark adds up the gradients of five partitions or fewer in memory."""
+    seen = []
+    monkeypatch.setattr(digit_models.dm, "classifier", lambda *a, **b: SimpleNamespace(fit=lambda rows: seen.append(rows.rdd.getNumPartitions())))
+    train = spark.range(0, 64, 1, 16).selectExpr("array(id * 0.1D) AS normalized", "1 AS label")
+    digit_models.fit_classifier(train)
+    assert seen == [5]
