@@ -156,3 +156,16 @@ def test_polls_of_all_stations_are_gated_in_few_jobs(spark, tmp_path):
     want = profiling.drift_gate(profiling.drift_distances(flat, base, ["station"], weather.FEATURES), ["station"], 1.0)
     got = spark.read.parquet(f"{tmp_path}/out1/drift/gate=0").select(*want.columns)
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())) and got.count() == 14
+
+
+def test_scored_micro_batches_leave_no_shuffle_files(spark, tables_dir, tmp_path):
+    def files():
+        found = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for i in range(found.size()) if "shuffle_" in (name := found.apply(i).getName())}
+
+    before = files()
+    source = os.path.join(tables_dir, "score_requests.parquet")
+    jobs.stream_scoring(spark, source, str(tmp_path), lambda batch: batch.dropDuplicates(["request_id"]))
+    assert not files() - before
+    rows = spark.read.parquet(f"{tmp_path}/scored")
+    assert rows.count() == spark.read.parquet(source).select("request_id").distinct().count()
