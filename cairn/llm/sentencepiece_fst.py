@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from math import inf
 
 import numpy as np
@@ -22,6 +22,29 @@ from pyspark.sql import functions as F
 
 MARK = "▁"
 NORMAL, UNKNOWN, BYTE, MERGES = 1, 2, 6, 2
+#: Pieces at a place are looked up by so many characters at once.
+HEAD = 4
+
+
+def _units(pieces: Iterable[str], most: int = 8) -> str:
+    """Pattern of the parts of a text that can be encoded one by one, since no piece reaches from one into the next.
+
+    Characters that stand side by side in a piece are of one kind, such as the
+    letters of an alphabet.  A part has characters of one kind, with the marks
+    before them.  All but the ``most`` largest kinds count as one.
+    """
+    kinds: dict[str, set[str]] = {}
+    for piece in pieces:
+        signs = set(piece.lstrip(MARK))
+        if MARK in signs:
+            return ".+"
+        whole = signs.union(*(kinds[c] for c in signs if c in kinds))
+        if any(kinds.get(c) is None or len(kinds[c]) < len(whole) for c in signs):
+            kinds.update(dict.fromkeys(whole, whole))
+    largest = sorted({id(k): k for k in kinds.values()}.values(), key=len, reverse=True)[:most]
+    classes = [re.escape("".join(sorted(k))) for k in largest]
+    runs = "|".join([*(f"[{c}]+" for c in classes), f"[^{MARK}{''.join(classes)}]+"])
+    return f"{MARK}*(?:{runs})|{MARK}+"
 
 
 class Transducer:
@@ -47,11 +70,11 @@ class Transducer:
         self.text[self.unknown] = " ⁇ ".encode()
         for value, i in self.bytes.items():
             self.text[i] = bytes([value])
-        inner = any(MARK in p.lstrip(MARK) for p in self.ids)
-        self.units = re.compile(".+" if inner else f"{MARK}*[^{MARK}]+|{MARK}+", re.DOTALL)
+        self.units = re.compile(_units(self.ids), re.DOTALL)
         self.names = {i: p for p, i in self.ids.items()}
         self._edges: dict[int, tuple[list, list] | None] = {}
         self._fits: dict[tuple[int, int], bool] = {}
+        self._heads: dict[str, tuple[list[tuple[int, int]], bool]] = {}
         self._known: dict[str, bytes] = {}
 
     def _sides(self, piece: int) -> tuple[list, list] | None:
@@ -123,22 +146,36 @@ class Transducer:
             n = i
         return [x for part in reversed(out) for x in part]
 
+    def _pieces(self, unit: str, i: int, size: int = 1) -> list[tuple[int, int]]:
+        """Sizes and ids of the pieces at place ``i`` with ``size`` characters or more."""
+        found, n, starts = [], len(unit) - i, self.starts
+        while size <= n and (piece := starts.get(unit[i : i + size])) is not None:
+            if piece >= 0:
+                found.append((size, piece))
+            size += 1
+        return found
+
+    def _begun(self, head: str) -> tuple[list[tuple[int, int]], bool]:
+        """The pieces that ``head`` begins with, and whether longer ones may begin with all of it."""
+        if len(self._heads) > 200_000:
+            self._heads.clear()
+        self._heads[head] = found = self._pieces(head, 0), len(head) == HEAD and head in self.starts
+        return found
+
     def _only(self, unit: str) -> list[int]:
         """The only path of free arcs, searched depth first with the longest pieces first.
 
         One sequence of fitting pieces at most leads to each place, so a place
         that led nowhere once need not be tried again.
         """
-        n, starts, fits = len(unit), self.starts, self._fits
+        n, heads, fits = len(unit), self._heads, self._fits
         out: list[int] = []
         i, before, dead, taken, left = 0, -1, set(), [], []
         while i < n:
             if len(left) == len(taken):
-                options, j = [], i + 1
-                while j <= n and (piece := starts.get(unit[i:j])) is not None:
-                    if piece >= 0:
-                        options.append((j, piece))
-                    j += 1
+                head = unit[i : i + HEAD]
+                short, longer = heads.get(head) or self._begun(head)
+                options = [*short, *self._pieces(unit, i, HEAD + 1)] if longer else [*short]
                 if not options:  # no piece has this character, so nothing merges across it
                     out += [piece for _, piece in taken] + self._spell(unit[i])
                     i, before, taken, left = i + 1, -1, [], []
@@ -146,7 +183,8 @@ class Transducer:
                 left.append(options)
             options = left[-1]
             while options:
-                j, piece = options.pop()
+                size, piece = options.pop()
+                j = i + size
                 if j not in dead and (before < 0 or (fit if (fit := fits.get((before, piece))) is not None else self._fit(before, piece))):
                     taken.append((i, piece))
                     i, before = j, piece
@@ -168,7 +206,7 @@ class Transducer:
             if found is None:
                 found = array("i", self._only(unit) if self.merges else self._cheapest(unit)).tobytes()
                 if len(unit) <= 40:
-                    if len(known) > 50_000:
+                    if len(known) > 300_000:
                         known.clear()
                     known[unit] = found
             out.append(found)

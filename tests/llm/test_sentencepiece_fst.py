@@ -38,3 +38,10 @@ def test_table(path, spark):
     assert got[None]["n_pieces"] == got[2]["n_pieces"] == 0
     assert all(r["round_trip"] for r in got.values()) and len(got[3]["piece_ids"]) == got[3]["n_pieces"] > 9000
     assert encode_texts(docs.limit(0), open(path, "rb").read()).count() == 0
+
+
+def test_texts_are_cut_where_no_piece_reaches_across(path):
+    machine = Transducer(open(path, "rb").read())
+    assert machine.units.findall("▁the.\nAnd▁▁дом,▁x1") == ["▁the", ".", "\n", "And", "▁▁дом", ",", "▁x", "1"]
+    for piece in machine.ids:
+        assert machine.units.findall(piece) == [piece]
